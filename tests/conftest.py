@@ -46,7 +46,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -67,11 +67,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return repr(round(v, 4) + 0.0)
+    if isinstance(v, tuple):
+        return "(" + ",".join(_sort_key(x) for x in v) + ")"
+    return repr(v)
+
+
 def rows_of(records, columns):
     out = []
     for r in records:
         out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda row: tuple(_sort_key(x) for x in row))
 
 
 def spark_rows(df):
@@ -89,9 +97,12 @@ def duck_rows(con, sql, columns):
 def assert_same_rows(left, right, tol=1e-6):
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
     for a, b in zip(left, right):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert _close(a, b, tol), (a, b)
+
+
+def _close(x, y, tol):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, tol) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return x is not None and y is not None and abs(x - y) <= tol * max(1.0, abs(y))
+    return x == y
