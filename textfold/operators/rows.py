@@ -19,3 +19,15 @@ def distinct_by_id(df: DataFrame, id_col: str = "discourse_id") -> DataFrame:
                            F.raise_error(F.concat(F.lit("different rows share the id "), F.col(id_col))))
                     .otherwise(F.lit(True)))
             .drop("_tf_rows_per_id"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Heavy row-local work (tokenizing whole essays) then runs on every core even when
+    the input is a few large files; a scan that is already split is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -15,7 +15,7 @@ from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, label_index
 from textfold.functions.text import CLS_ID, PAD_ID, SEP_ID, first_segment, hashed_tokens
 from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
 from textfold.operators.ranking import global_rank
-from textfold.operators.rows import distinct_by_id
+from textfold.operators.rows import distinct_by_id, spread
 
 MAX_LEN = 1024
 
@@ -53,7 +53,8 @@ def attach_essay(passages: DataFrame, essays: DataFrame, split: str = "train",
 
 
 def _essay_tokens(essays: DataFrame, split: str, keep: int | None) -> DataFrame:
-    tokens = essays_of(essays, split).select("essay_id", hashed_tokens("essay_text").alias("_essay_ids"))
+    tokens = spread(essays_of(essays, split)).select(
+        "essay_id", hashed_tokens("essay_text").alias("_essay_ids"))
     tokens = tokens.withColumn("_essay_n", F.size("_essay_ids"))
     if keep is not None:
         tokens = tokens.withColumn("_essay_ids", F.slice("_essay_ids", 1, keep))

@@ -11,16 +11,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textfold.functions.vectors import clipped_log_loss, logsumexp, softmax
 from textfold.operators.joins import broadcast_if_small
 
 # A vocabulary table is broadcast only up to this many rows.
 MAX_BROADCAST_VOCAB = 200_000
-# exp() stays finite and non-zero over this shift window.
-_SAFE_SHIFT = 300.0
 
 
 def vector_dim(token_vectors: DataFrame, col: str = "vector") -> int:
@@ -47,14 +48,70 @@ def _weighted_sums(df: DataFrame, keys: Sequence[str], ids_col: str, vocab: Data
     return joined.groupBy(*keys).agg(F.sum(w).alias("_w"), *sums)
 
 
+def vocabulary_matrix(token_vectors: DataFrame, max_rows: int = MAX_BROADCAST_VOCAB) -> np.ndarray:
+    """The vocabulary as a dense ``[max_id + 1, dim]`` matrix; absent ids are zero rows.
+
+    The table is a model parameter of bounded size: more than ``max_rows`` rows is
+    refused rather than shipped to every task.
+    """
+    rows = token_vectors.select("token_id", "vector").limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"vocabulary has more than {max_rows} rows")
+    size = max(r[0] for r in rows) + 1
+    dim = max(len(r[1]) for r in rows)
+    matrix = np.zeros((size, dim), dtype=np.float64)
+    for token_id, vector in rows:
+        matrix[token_id, : len(vector)] = vector
+    return matrix
+
+
+def _pool_udf(spark, vectors: np.ndarray, weights: np.ndarray, unknown_weight: float = 1.0):
+    """Arrow-batched pooling: ``(C @ (w * V)) / max(C @ w, 1e-9)`` with C the id counts per row."""
+    weighted = vectors * weights[:, None]
+    bc = spark.sparkContext.broadcast((weighted, weights))
+    vocab = vectors.shape[0]
+    chunk = max(1, 4_000_000 // vocab)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def pool(ids: pd.Series) -> pd.Series:
+        wv, w = bc.value
+        n = len(ids)
+        out = np.zeros((n, wv.shape[1]))
+        for start in range(0, n, chunk):
+            part = ids.iloc[start:start + chunk]
+            lens = part.map(len).to_numpy()
+            flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in part]) if lens.sum() else \
+                np.zeros(0, dtype=np.int64)
+            known = (flat >= 0) & (flat < vocab)
+            rows = np.repeat(np.arange(len(part)), lens)
+            counts = np.bincount(rows[known] * vocab + flat[known],
+                                 minlength=len(part) * vocab).reshape(len(part), vocab).astype(np.float64)
+            total = counts @ wv
+            # Unknown ids have no vector: they add nothing to the sum but still weigh 1.
+            mass = counts @ w + unknown_weight * (lens - counts.sum(axis=1))
+            out[start:start + len(part)] = total / np.maximum(mass, 1e-9)[:, None]
+        return pd.Series(list(out))
+
+    return pool
+
+
 def mean_pool(df: DataFrame, token_vectors: DataFrame, keys: Sequence[str] = ("discourse_id",),
-              ids_col: str = "ids", out: str = "pooled", dim: int | None = None) -> DataFrame:
+              ids_col: str = "ids", out: str = "pooled", method: str = "counts") -> DataFrame:
     """Masked mean of the token vectors over all framed positions (mask 1 everywhere).
 
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
     of ``ids`` and so play no part. Ids without a vector count as zero vectors.
+
+    ``method="counts"`` counts ids per row inside each Arrow batch and multiplies by
+    the (size-checked, broadcast) vocabulary matrix, a row-local map with no
+    shuffle. ``method="explode"`` does the same with built-in operators: explode,
+    broadcast join and a map-side combined aggregation per key.
     """
-    dim = dim or vector_dim(token_vectors)
+    if method == "counts":
+        matrix = vocabulary_matrix(token_vectors)
+        pool = _pool_udf(df.sparkSession, matrix, np.ones(matrix.shape[0]))
+        return df.select(*keys, pool(F.col(ids_col)).alias(out))
+    dim = vector_dim(token_vectors)
     vocab = broadcast_if_small(token_vectors.select("token_id", "vector"), MAX_BROADCAST_VOCAB)
     sums = _weighted_sums(df, list(keys), ids_col, vocab, dim, None)
     denom = F.greatest(F.col("_w"), F.lit(1e-9))
@@ -83,37 +140,35 @@ def _head_rows(head: DataFrame, cols: Sequence[str], max_rows: int) -> list:
 
 def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: DataFrame,
                    keys: Sequence[str] = ("essay_id", "split"), ids_col: str = "ids",
-                   out: str = "pooled", max_units: int = 4096) -> DataFrame:
+                   out: str = "pooled", max_units: int = 4096, method: str = "counts") -> DataFrame:
     """Attention pooling: ``sum_t softmax_t(s_t) h_t`` with ``s = sum_u v_u tanh(w_u.h + b_u)``.
 
     The score depends only on the token, so it is computed once per vocabulary
-    entry. Since ``|s| <= sum |v_u|``, shifting by that bound keeps ``exp`` finite
-    and the pooled vector is one weighted aggregation; a larger bound falls back to
-    shifting by each row's own maximum.
+    entry; softmax ignores a constant shift, so ``exp(s - max over the vocabulary)``
+    serves as every row's weight and the pooled vector is one weighted sum.
     """
     units = _head_rows(attention_weights, ["w", "b", "v"], max_units)
+    if method == "counts":
+        matrix = vocabulary_matrix(token_vectors)
+        w = np.array([u["w"] for u in units], dtype=np.float64)
+        b = np.array([u["b"] for u in units], dtype=np.float64)
+        v = np.array([u["v"] for u in units], dtype=np.float64)
+        scores = np.tanh(matrix[:, : w.shape[1]] @ w.T + b) @ v
+        weights = np.exp(scores - scores.max())
+        pool = _pool_udf(df.sparkSession, matrix, weights, unknown_weight=0.0)
+        return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)
     bound = sum(abs(u["v"]) for u in units)
     score = F.lit(0.0)
     for u in units:
-        w = F.array(*(F.lit(float(x)) for x in u["w"]))
-        dotp = F.aggregate(F.zip_with(F.col("vector"), w, lambda h, a: h.cast("double") * a),
+        wu = F.array(*(F.lit(float(x)) for x in u["w"]))
+        dotp = F.aggregate(F.zip_with(F.col("vector"), wu, lambda h, a: h.cast("double") * a),
                            F.lit(0.0), lambda acc, x: acc + x)
         score = score + F.lit(float(u["v"])) * F.tanh(dotp + F.lit(float(u["b"])))
-    scored = token_vectors.select("token_id", "vector", score.alias("_score"))
-    keys = list(keys)
-    if bound <= _SAFE_SHIFT:
-        vocab = broadcast_if_small(scored.withColumn("_e", F.exp(F.col("_score") - F.lit(bound))),
-                                   MAX_BROADCAST_VOCAB)
-        sums = _weighted_sums(df, keys, ids_col, vocab, dim, "_e")
-    else:
-        vocab = broadcast_if_small(scored, MAX_BROADCAST_VOCAB)
-        exploded = df.select(*keys, F.explode(ids_col).alias("token_id")).join(vocab, "token_id", "left")
-        top = exploded.groupBy(*keys).agg(F.max("_score").alias("_top"))
-        shifted = exploded.join(top, keys).withColumn("_e", F.exp(F.col("_score") - F.col("_top")))
-        sums = shifted.groupBy(*keys).agg(
-            F.sum("_e").alias("_w"),
-            *(F.sum(F.col("vector")[d].cast("double") * F.col("_e")).alias(f"_s{d}") for d in range(dim)))
+    # |s| <= sum |v_u|, so shifting by that bound keeps exp() finite.
+    scored = token_vectors.select("token_id", "vector", F.exp(score - F.lit(bound)).alias("_e"))
+    vocab = broadcast_if_small(scored, MAX_BROADCAST_VOCAB)
+    sums = _weighted_sums(df, list(keys), ids_col, vocab, dim, "_e")
     return sums.select(*keys, F.array(*(F.col(f"_s{d}") / F.col("_w") for d in range(dim))).alias(out))
 
 

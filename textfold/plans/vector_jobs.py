@@ -9,7 +9,7 @@ from textfold.functions.text import hashed_tokens
 from textfold.functions.vectors import argmax
 from textfold.operators import sequences as seq
 from textfold.operators import vectors as vec
-from textfold.operators.joins import salted_join
+from textfold.operators.rows import spread
 from textfold.plans.sample_jobs import MAX_LEN, test_framed, train_framed
 from textfold.sources import files
 from textfold.sources.tables import essays, table
@@ -28,7 +28,7 @@ def head_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def essay_framed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every essays row framed on its own: ``[1] + first 1,022 ids + [2]``."""
-    e = essays(spark, data_dir)
+    e = spread(essays(spark, data_dir))
     return e.select("essay_id", "split", seq.frame_ids(hashed_tokens("essay_text"), MAX_LEN).alias("ids"))
 
 
@@ -123,5 +123,3 @@ def score_with_fixed_head(spark: SparkSession, data_dir: str, output: str | None
         files.write_csv(filled, output)
     return filled
 
-
-__all__ = ["salted_join"]
