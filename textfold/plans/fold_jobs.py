@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from textfold.functions.text import seeded_hash
 from textfold.operators import folds
 from textfold.operators.ranking import global_rank
+from textfold.operators.models import workspace
 from textfold.operators.rows import distinct_by_id
+from textfold.session import materialize
 from textfold.sources import files
 from textfold.sources.tables import PASSAGE_COLUMNS, train_passages
 
@@ -92,6 +95,18 @@ def create_folds_file(spark: SparkSession, data_dir: str, output: str | None = N
     return folded
 
 
+def write_folds_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the folded passages as CSV (header, no index, nothing trimmed) and read them back.
+
+    A rerun replaces the earlier file. Without ``output`` a fresh folder under the
+    checkpoint folder is used.
+    """
+    path = output or os.path.join(workspace(spark, "folds"), "train_folds")
+    folded = materialize(create_folds_file(spark, data_dir))
+    files.write_folds(folded, path)
+    return files.read_folds(spark, path)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Entry point: read a passages CSV, assign stratified folds, write the folded CSV."""
     parser = argparse.ArgumentParser(description="Assign stratified grouped folds to passages")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textfold.operators import scores as sc
+from textfold.operators.models import workspace
 from textfold.sources import files
 from textfold.sources.tables import table
 
@@ -53,7 +54,13 @@ def validate_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.validate_fold_scores(fold_scores(spark, data_dir), template(spark, data_dir))
 
 
-def write_fold_predictions(kept: DataFrame, root: str) -> DataFrame:
+def write_fold_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each fold's latest usable scores written to its own ``preds_<fold>`` folder, read back."""
+    out = root or workspace(spark, "predictions")
+    return write_folds_of(sc.latest_scores(fold_scores(spark, data_dir)), out)
+
+
+def write_folds_of(kept: DataFrame, root: str) -> DataFrame:
     """Write each fold's kept scores to ``<root>/preds_<fold>`` and read all folders back.
 
     Each fold is its own write, so rewriting one fold replaces only its folder.

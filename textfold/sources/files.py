@@ -45,19 +45,33 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("discourse_id"), *(F.col(c).cast("double").alias(c) for c in CLASS_COLUMNS))
 
 
+def _empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of zero-byte files matching ``pattern``; file scans produce no row for them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path) or []
+    return [st.getPath().toString() for st in statuses if st.isFile() and st.getLen() == 0]
+
+
 def read_essays(spark: SparkSession, root: str, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """One row per ``<root>/<split>/<essay_id>.txt``: id, folder and the whole text.
 
-    CR LF and lone CR become LF, as in text-mode reading; all else is kept.
+    CR LF and lone CR become LF, as in text-mode reading; all else is kept. Ids
+    come from file names and stay text. A zero-byte file gives a row with an empty
+    text (file scans skip such files, so they are found from the listing).
     """
     frames = []
+    name = F.regexp_extract(F.col("path"), r"([^/]+)\.txt$", 1)
     for split in splits:
-        df = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
-              .load(f"{root.rstrip('/')}/{split}"))
-        frames.append(df.select(
-            F.regexp_extract(F.col("path"), r"([^/]+)\.txt$", 1).alias("essay_id"),
-            F.lit(split).alias("split"),
-            normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("essay_text")))
+        folder = f"{root.rstrip('/')}/{split}"
+        df = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+        frames.append(df.select(name.alias("essay_id"), F.lit(split).alias("split"),
+                                normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("essay_text")))
+        empty = _empty_files(spark, f"{folder}/*.txt")
+        if empty:
+            frames.append(spark.createDataFrame([(p,) for p in empty], "path string").select(
+                name.alias("essay_id"), F.lit(split).alias("split"), F.lit("").alias("essay_text")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
