@@ -10,9 +10,9 @@ from textfold.functions.vectors import argmax
 from textfold.operators import sequences as seq
 from textfold.operators import vectors as vec
 from textfold.operators.rows import spread
-from textfold.plans.sample_jobs import MAX_LEN, test_framed, train_framed
+from textfold.plans.sample_jobs import MAX_LEN, train_framed
 from textfold.sources import files
-from textfold.sources.tables import essays, table
+from textfold.sources.tables import essays, table, test_passages
 
 PROBS = ["p_ineffective", "p_adequate", "p_effective"]
 CLASS_COLUMNS = ["Ineffective", "Adequate", "Effective"]
@@ -95,15 +95,25 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.log_loss(_head_scores(spark, data_dir))
 
 
-def score_test_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Head probabilities of every usable test passage, and the quarantined passages."""
-    framed, quarantined = test_framed(spark, data_dir)
-    pooled = vec.mean_pool(framed, token_vectors(spark, data_dir), keys=("discourse_id",))
-    probs = vec.class_probabilities(vec.linear_logits(pooled, head_weights(spark, data_dir)))
+def score_passages(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame, head: DataFrame
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Head probabilities of every usable test passage, and the quarantined passages.
+
+    Framing, mean pooling of the framed token vectors, head logits and softmax.
+    """
+    framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN)
+    pooled = vec.mean_pool(framed, vectors, keys=("discourse_id",))
+    probs = vec.class_probabilities(vec.linear_logits(pooled, head))
     scores = probs.select("discourse_id", *(F.col("probs")[i].alias(c) for i, c in enumerate(CLASS_COLUMNS)))
     return scores, quarantined
 
 
+def score_test_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Head probabilities of every usable test passage, and the quarantined passages."""
+    return score_passages(test_passages(spark, data_dir), essays(spark, data_dir),
+                          token_vectors(spark, data_dir), head_weights(spark, data_dir))
+
+
 def fill_template(scores: DataFrame, template: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Template ids with scores (placeholders discarded), and template ids without any."""
     ids = template.select("discourse_id")
