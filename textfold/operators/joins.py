@@ -54,7 +54,9 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     right = (small.join(heavy, keys, "left")
              .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - 1)))
              .drop(_SPLITS))
-    return left.join(right, keys + [_SALT], how).drop(_SALT)
+    joined = left.join(right, keys + [_SALT], how)
+    extra = [] if how in ("left_semi", "left_anti") else [c for c in small.columns if c not in keys]
+    return joined.select(*big.columns, *extra)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
