@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from textfold.functions.text import normalize_newlines
 from textfold.sources.tables import CLASS_COLUMNS, PASSAGE_COLUMNS
 
-# Reader options that keep CSV fields byte for byte.
+# Reader options that keep CSV fields byte for byte. The parser reports an empty
+# unquoted field as ``nullValue`` and a quoted "" as ``emptyValue``; a marker that
+# cannot occur in text keeps the two apart, so only the unquoted one becomes null.
+_NULL_MARK = "\u0000null\u0000"
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
             "inferSchema": "false", "mode": "FAILFAST", "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "nullValue": "", "emptyValue": ""}
+            "nullValue": _NULL_MARK, "emptyValue": ""}
 # Writer options: quote where needed, double inner quotes, never trim.
 CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
