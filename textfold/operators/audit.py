@@ -57,22 +57,26 @@ def conflicting_rows(df: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
 def label_audit(df: DataFrame) -> DataFrame:
     """Per type: rows, repeated-text rows, conflict groups and rows caught in conflicts.
 
-    Everything is counted at the (type, text) level, which is already aggregated,
-    so no row-level join is needed. Unknown labels fail the job.
+    Rows are first counted per (text, type, label), which a hot text collapses to
+    a handful of rows map-side. Windows over each text then give the text's row
+    count and whether any of its type groups carries two labels, so no row-level
+    join is needed. Unknown labels fail the job.
     """
     checked = df.filter(label_index(LABEL).isNotNull())
-    groups = (checked.groupBy(TYPE, _null_safe_text().alias("_text_key"))
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_distinct(F.col(LABEL)).alias("labels")))
-    is_group = (F.col("labels") > 1) & (F.col("_text_key") != "") & F.col(TYPE).isNotNull()
-    groups = groups.withColumn("is_conflict", is_group)
-    per_text = groups.groupBy("_text_key").agg(
-        F.sum("rows").alias("text_rows"), F.max("is_conflict").alias("conflict_text"))
-    joined = groups.join(per_text, "_text_key")
-    return (joined.groupBy(TYPE).agg(
+    cells = (checked.groupBy(_null_safe_text().alias("_text_key"), TYPE, LABEL)
+             .agg(F.count(F.lit(1)).alias("rows")))
+    by_text = Window.partitionBy("_text_key")
+    by_group = Window.partitionBy("_text_key", TYPE)
+    is_conflict = ((F.count(F.col(LABEL)).over(by_group) > 1) & (F.col("_text_key") != "")
+                   & F.col(TYPE).isNotNull())
+    marked = (cells.withColumn("text_rows", F.sum("rows").over(by_text))
+              .withColumn("is_conflict", is_conflict)
+              .withColumn("conflict_text", F.max("is_conflict").over(by_text))
+              .withColumn("group_head", F.row_number().over(by_group.orderBy(F.col(LABEL).asc_nulls_last())) == 1))
+    return (marked.groupBy(TYPE).agg(
         F.sum("rows").alias("n_rows"),
         F.sum(F.when(F.col("text_rows") > 1, F.col("rows")).otherwise(0)).alias("n_duplicate_rows"),
-        F.count_if(F.col("is_conflict")).alias("n_conflict_groups"),
+        F.count_if(F.col("is_conflict") & F.col("group_head")).alias("n_conflict_groups"),
         F.sum(F.when(F.col("conflict_text"), F.col("rows")).otherwise(0)).alias("n_conflicting_rows"))
         .select(TYPE, *(F.col(c).cast("bigint").alias(c) for c in
                         ["n_rows", "n_duplicate_rows", "n_conflict_groups", "n_conflicting_rows"])))

@@ -37,15 +37,18 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int,
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
                 rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-                salt_by: Sequence[str] | None = None) -> DataFrame:
+                salt_by: Sequence[str] | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` with ``small`` on non-null ``keys``, splitting hot keys of ``big``.
 
     ``small`` should hold few rows per key (a lookup side); ``how`` is one of
     inner, left, left_semi or left_anti. ``salt_by`` names the columns of ``big``
     that spread a hot key's rows over its splits (all columns by default).
+    ``key_source`` is a cheaper frame with at least ``big``'s rows per key (such
+    as the raw input ``big`` was derived from) to find the heavy keys on.
     """
     keys = list(keys)
-    heavy = F.broadcast(heavy_keys(big.select(*keys), keys, rows_per_split))
+    source = (key_source if key_source is not None else big).select(*keys)
+    heavy = F.broadcast(heavy_keys(source, keys, rows_per_split))
     spread = [F.col(c) for c in (salt_by or big.columns)]
     left = (big.join(heavy, keys, "left")
             .withColumn(_SALT, F.when(F.col(_SPLITS).isNull(), F.lit(0))

@@ -45,7 +45,8 @@ def attach_essay(passages: DataFrame, essays: DataFrame, split: str = "train",
     """
     rows = distinct_by_id(passages)
     lookup = essays_of(essays, split).withColumn("_has_essay", F.lit(True))
-    joined = salted_join(rows, lookup, ["essay_id"], "left", rows_per_split, salt_by=["discourse_id"])
+    joined = salted_join(rows, lookup, ["essay_id"], "left", rows_per_split, salt_by=["discourse_id"],
+                         key_source=passages)
     attached = joined.filter(F.col("_has_essay")).drop("_has_essay")
     quarantined = (joined.filter(F.col("_has_essay").isNull())
                    .select("discourse_id", "essay_id", F.lit("missing_essay").alias("reason")))
@@ -66,7 +67,7 @@ def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled
     rows = passage_rows(passages, labelled)
     tokens = _essay_tokens(essays, split, keep)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
-                         rows_per_split, salt_by=["discourse_id"])
+                         rows_per_split, salt_by=["discourse_id"], key_source=passages)
     usable = joined.filter(F.col("_has_essay") & F.col("discourse_text").isNotNull())
     quarantined = joined.filter(F.col("_has_essay").isNull() | F.col("discourse_text").isNull()).select(
         "discourse_id", "essay_id",
