@@ -97,6 +97,33 @@ def prepare_samples(passages: DataFrame, essays: DataFrame, split: str = "train"
     return samples, quarantined
 
 
+def subword_samples(passages: DataFrame, essays: DataFrame, factory, split: str = "train",
+                    labelled: bool = True,
+                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, DataFrame]:
+    """Samples with a caller-supplied subword tokenizer, each essay encoded once before the join.
+
+    Encoding a pair as two segments equals encoding the segments apart for
+    byte-level tokenizers, which is what makes tokenize-before-join exact.
+    """
+    from textfold.functions.subword import subword_ids
+    rows = passage_rows(passages, labelled)
+    tokens = spread(essays_of(essays, split)).select(
+        "essay_id", subword_ids("essay_text", factory).alias("_essay_ids"), F.lit(True).alias("_has_essay"))
+    joined = salted_join(rows, tokens, ["essay_id"], "left", rows_per_split, salt_by=["discourse_id"],
+                         key_source=passages)
+    usable = joined.filter(F.col("_has_essay") & F.col("discourse_text").isNotNull())
+    quarantined = joined.filter(F.col("_has_essay").isNull() | F.col("discourse_text").isNull()).select(
+        "discourse_id", "essay_id",
+        F.when(F.col("discourse_text").isNull(), F.lit("null_text")).otherwise(F.lit("missing_essay")).alias("reason"))
+    first = usable.withColumn("_first_ids", subword_ids(first_segment(), factory))
+    samples = first.select(
+        "discourse_id", F.concat("_first_ids", "_essay_ids").alias("input_ids"),
+        F.concat(F.array_repeat(F.lit(0), F.size("_first_ids")),
+                 F.array_repeat(F.lit(1), F.size("_essay_ids"))).alias("token_type_ids"),
+        "label", (F.size("_first_ids") + F.size("_essay_ids")).cast("int").alias("n_tokens"))
+    return samples, quarantined
+
+
 def frame_ids(ids: str | Column, max_len: int = MAX_LEN) -> Column:
     """``[CLS] + ids[:max_len - 2] + [SEP]``; framed length is ``min(n + 2, max_len)``."""
     if max_len < 2:

@@ -56,6 +56,21 @@ def tokenize_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.drop("label")
 
 
+def tokenize_pairs_subword(spark: SparkSession, data_dir: str, factory=None) -> DataFrame:
+    """Subword token ids of every usable passage pair, labelled and test, with segment ids.
+
+    ``factory`` builds the tokenizer (default: the public 50k byte-level BPE);
+    ``split`` tells which file and essay folder a sample came from.
+    """
+    from textfold.functions.subword import byte_level_bpe
+    factory = factory or byte_level_bpe()
+    e = essays(spark, data_dir)
+    train, _ = seq.subword_samples(train_passages(spark, data_dir), e, factory, "train", True)
+    test, _ = seq.subword_samples(test_passages(spark, data_dir), e, factory, "test", False)
+    return (train.select(F.lit("train").alias("split"), "*")
+            .unionByName(test.select(F.lit("test").alias("split"), "*")))
+
+
 def frame_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training samples framed to 1,024 ids with an all-ones mask."""
     framed, _ = train_framed(spark, data_dir)
