@@ -37,7 +37,7 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 def _classifier(max_iter: int, reg: float) -> LogisticRegression:
     return LogisticRegression(featuresCol="fv", labelCol="label_idx", family="multinomial",
-                              maxIter=max_iter, regParam=reg, elasticNetParam=0.0, tol=1e-9,
+                              maxIter=max_iter, regParam=reg, elasticNetParam=0.0, tol=1e-7,
                               standardization=True)
 
 
