@@ -12,6 +12,7 @@ from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, is_known_label,
 from textfold.functions.text import normalize_newlines, words
 from textfold.operators import audit, sketches
 from textfold.operators.joins import salted_join
+from textfold.session import materialize
 from textfold.sources.tables import essays, test_passages, train_passages
 
 # The literal the notebook highlights for review: a stock passage with one trailing space.
@@ -199,8 +200,22 @@ def quarantine_reasons(passages: DataFrame, e: DataFrame, split: str, labelled:
             .select("file", "discourse_id", "reason", F.col("n_rows").cast("bigint")))
 
 
-def validate_discourses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage row of either file unfit for training or scoring, with the reason."""
+def validate_discourses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every passage row of either file unfit for training or scoring, with the reason.
+
+    With ``output``, the quarantine list is written to ``<output>/quarantine`` and
+    beside it the clean passages of each file (distinct rows with no reason) to
+    ``<output>/clean_<file>``.
+    """
     e = essays(spark, data_dir)
-    return (quarantine_reasons(train_passages(spark, data_dir), e, "train", True)
-            .unionByName(quarantine_reasons(test_passages(spark, data_dir), e, "test", False)))
+    inputs = {"train": (train_passages(spark, data_dir), True), "test": (test_passages(spark, data_dir), False)}
+    reasons = {name: quarantine_reasons(df, e, name, labelled) for name, (df, labelled) in inputs.items()}
+    result = reasons["train"].unionByName(reasons["test"])
+    if output:
+        result = materialize(result)
+        result.write.mode("overwrite").parquet(f"{output.rstrip('/')}/quarantine")
+        for name, (df, _) in inputs.items():
+            flagged = result.filter(F.col("file") == F.lit(name)).select("discourse_id").distinct()
+            clean = df.dropDuplicates().join(flagged, "discourse_id", "left_anti")
+            clean.write.mode("overwrite").parquet(f"{output.rstrip('/')}/clean_{name}")
+    return result

@@ -125,11 +125,14 @@ def fill_template(scores: DataFrame, template: DataFrame) -> tuple[DataFrame, Da
 def score_with_fixed_head(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every test passage scored end to end with the fixed vectors and head, by template id.
 
-    With ``output`` the prediction table is also written there as CSV with a header.
+    With ``output`` the prediction table is written to ``<output>/predictions`` as CSV
+    with a header, and the template ids without a usable passage to
+    ``<output>/unmatched``.
     """
     scores, _ = score_test_passages(spark, data_dir)
-    filled, _ = fill_template(scores, table(spark, data_dir, "submission_template"))
+    filled, unmatched = fill_template(scores, table(spark, data_dir, "submission_template"))
     if output:
-        files.write_csv(filled, output)
+        files.write_csv(filled, f"{output.rstrip('/')}/predictions")
+        files.write_csv(unmatched, f"{output.rstrip('/')}/unmatched")
     return filled
 
