@@ -9,7 +9,6 @@ import pytest
 from textfold.operators import checkpoints as ck
 from textfold.streaming.state_functions import early_stopping_row
 
-import pandas as pd
 
 
 def _log(spark, runs):
@@ -40,11 +39,10 @@ def test_agrees_with_plain_python(spark, seed):
         runs[f"r{i}"] = losses
     got = {r["run_id"]: r for r in ck.select_checkpoint(_log(spark, runs)).collect()}
     for run, losses in runs.items():
-        pdf = pd.DataFrame({"step": [(i + 1) * 1500 for i in range(len(losses))],
-                            "valid_loss": [float("nan") if v is None else v for v in losses],
-                            "logged_at": pd.date_range("2026-03-01", periods=len(losses), freq="min"),
-                            "fold": [0] * len(losses)})
-        want = early_stopping_row(run, pdf)
+        t0 = dt.datetime(2026, 3, 1)
+        plain = [((i + 1) * 1500, float("nan") if v is None else v, v is None, t0 + dt.timedelta(minutes=i), 0)
+                 for i, v in enumerate(losses)]
+        want = early_stopping_row(run, plain)
         g = got[run]
         assert g["n_evals"] == want["n_evals"] and g["stop_step"] == want["stop_step"]
         assert g["best_step"] == want["best_step"]

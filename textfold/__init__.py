@@ -7,3 +7,11 @@ Structured Streaming jobs (``textfold.streaming``).
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (pandas UDFs, streaming state
+# functions) are shipped by value, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

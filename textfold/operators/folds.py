@@ -23,7 +23,7 @@ from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
 from textfold.operators.ranking import global_rank
 
 # Upper bound on distinct strata collected to the driver to fix the vector order.
-MAX_STRATA = 100_000
+MAX_STRATA = 1_000
 
 
 def hash_folds(df: DataFrame, k: int = 5, group: str = "essay_id") -> DataFrame:

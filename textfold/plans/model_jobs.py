@@ -244,3 +244,16 @@ def main_predict(argv: list[str] | None = None) -> None:
 
 __all__ = ["cross_validate", "cross_validated_training", "hashed_bow_classifier", "main_predict",
            "main_train", "out_of_fold_predictions", "predict_proba", "predict_test_set", "train_classifier"]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m textfold.plans.model_jobs train|predict ...``"""
+    import sys
+    args = list(sys.argv[1:] if argv is None else argv)
+    if not args or args[0] not in ("train", "predict"):
+        raise SystemExit("usage: python -m textfold.plans.model_jobs train|predict [options]")
+    (main_train if args[0] == "train" else main_predict)(args[1:])
+
+
+if __name__ == "__main__":
+    main()

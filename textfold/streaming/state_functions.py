@@ -24,67 +24,74 @@ SUMMARY_SCHEMA = ("run_id string, fold int, n_rows long, n_steps long, n_repeate
                   "last_logged_at timestamp")
 
 
-def _merge_state(pdfs: Iterator[pd.DataFrame], state) -> pd.DataFrame:
+def _merge_state(pdfs: Iterator[pd.DataFrame], state) -> list[tuple]:
     """Append newly arrived rows to the run's stored rows and save them back.
 
-    ``is_null`` travels beside ``valid_loss`` because pandas shows both a null and
-    a NaN loss as NaN.
+    Rows are ``(step, loss, is_null, logged_at, fold)``; ``is_null`` travels beside
+    the loss because pandas shows both a null and a NaN loss as NaN.
     """
-    cols = ["step", "valid_loss", "is_null", "logged_at", "fold"]
-    frames = [p[cols] for p in pdfs]
     if state.exists:
         steps, losses, nulls, logged, folds = state.get
-        frames.insert(0, pd.DataFrame({"step": list(steps), "valid_loss": list(losses), "is_null": list(nulls),
-                                       "logged_at": list(logged), "fold": list(folds)}))
-    rows = pd.concat(frames, ignore_index=True)
-    rows["valid_loss"] = rows["valid_loss"].astype("float64")
-    rows["is_null"] = rows["is_null"].astype(bool)
-    rows["logged_at"] = pd.to_datetime(rows["logged_at"])
-    state.update((rows["step"].astype("int64").tolist(), rows["valid_loss"].tolist(),
-                  rows["is_null"].tolist(), [t.to_pydatetime() for t in rows["logged_at"]],
-                  rows["fold"].astype("int64").tolist()))
+        rows = list(zip(steps, losses, nulls, logged, folds))
+    else:
+        rows = []
+    for p in pdfs:
+        stamps = [t.to_pydatetime() for t in pd.to_datetime(p["logged_at"])]
+        losses = [float(x) for x in p["valid_loss"].astype("float64")]
+        rows.extend(zip(p["step"].astype("int64").tolist(), losses, p["is_null"].astype(bool).tolist(),
+                        stamps, p["fold"].astype("int64").tolist()))
+    state.update(tuple(list(col) for col in zip(*rows)) if rows else ([], [], [], [], []))
     return rows
 
 
-def _fold_mode(rows: pd.DataFrame) -> int:
-    counts = rows["fold"].value_counts()
-    best = counts.max()
-    return int(min(f for f, n in counts.items() if n == best))
+def _fold_mode(rows: list[tuple]) -> int:
+    counts: dict[int, int] = {}
+    for r in rows:
+        counts[r[4]] = counts.get(r[4], 0) + 1
+    best = max(counts.values())
+    return min(f for f, n in counts.items() if n == best)
 
 
-def early_stopping_row(run_id: str, rows: pd.DataFrame, patience: int = PATIENCE,
+def early_stopping_row(run_id: str, rows: list[tuple], patience: int = PATIENCE,
                        delta: float = DELTA) -> dict:
-    """The early-stopping choice over a run's rows (one evaluation per step, in step order)."""
-    broken = rows["valid_loss"].isna()
-    ordered = rows.assign(_broken=broken, _loss=rows["valid_loss"])
-    ordered = ordered.sort_values(["step", "logged_at", "_broken", "_loss"], na_position="last", kind="stable")
-    evals = ordered.drop_duplicates("step", keep="first")
+    """The early-stopping choice over a run's rows (one evaluation per step, in step order).
+
+    Per step the earliest row wins, then a usable loss before a broken one, then
+    the smaller loss.
+    """
+    kept: dict[int, tuple] = {}
+    for step, loss, _, logged, _ in rows:
+        broken = math.isnan(loss)
+        rank = (logged, broken, 0.0 if broken else loss)
+        if step not in kept or rank < kept[step][0]:
+            kept[step] = (rank, loss)
     best = best_step = stop = None
     misses = n = 0
-    for step, value in zip(evals["step"], evals["valid_loss"]):
+    for step in sorted(kept):
+        value = kept[step][1]
         n += 1
         if not math.isnan(value) and (best is None or value <= best - delta):
-            best, best_step, misses = float(value), int(step), 0
+            best, best_step, misses = value, step, 0
         else:
             misses += 1
             if misses >= patience:
-                stop = int(step)
+                stop = step
                 break
     return {"run_id": run_id, "fold": _fold_mode(rows), "n_evals": n, "best_step": best_step,
             "best_loss": best, "stop_step": stop}
 
 
-def summary_row(run_id: str, rows: pd.DataFrame) -> dict:
+def summary_row(run_id: str, rows: list[tuple]) -> dict:
     """The log summary of a run's rows, repeats included."""
-    loss = rows["valid_loss"]
-    usable = loss.dropna()
+    steps = {r[0] for r in rows}
+    usable = [r[1] for r in rows if not math.isnan(r[1])]
+    n_null = sum(1 for r in rows if r[2])
+    n_broken = sum(1 for r in rows if math.isnan(r[1]))
     return {
-        "run_id": run_id, "fold": _fold_mode(rows), "n_rows": len(rows), "n_steps": rows["step"].nunique(),
-        "n_repeated": len(rows) - rows["step"].nunique(), "n_null": int(rows["is_null"].sum()),
-        "n_nan": int((loss.isna() & ~rows["is_null"]).sum()),
-        "min_loss": None if usable.empty else float(usable.min()),
-        "last_step": int(rows["step"].max()), "first_logged_at": rows["logged_at"].min(),
-        "last_logged_at": rows["logged_at"].max()}
+        "run_id": run_id, "fold": _fold_mode(rows), "n_rows": len(rows), "n_steps": len(steps),
+        "n_repeated": len(rows) - len(steps), "n_null": n_null, "n_nan": n_broken - n_null,
+        "min_loss": min(usable) if usable else None, "last_step": max(steps),
+        "first_logged_at": min(r[3] for r in rows), "last_logged_at": max(r[3] for r in rows)}
 
 
 def checkpoint_updates(key, pdfs, state):
