@@ -77,3 +77,27 @@ def test_vocabulary_matrix_is_size_checked(spark):
     import pytest
     with pytest.raises(ValueError):
         vec.vocabulary_matrix(table(spark, data_dir("sf0.001"), "token_vectors"), max_rows=10)
+
+
+def test_heads_are_averaged(spark):
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [3.0, 2.0, 1.0], 2)],
+                               "a array<double>, b array<double>, c array<double>, y int")
+    r = vec.class_probabilities(df, "a", "b").first()["probs"]
+    assert np.allclose(r, [0.090031, 0.244728, 0.665241], atol=1e-6)
+    two = df.select(vec.cross_entropy("a", "y", "c").alias("l")).first()["l"]
+    assert abs(two - (0.407606 + 2.407606) / 2) < 1e-6
+
+
+def test_callable_encoder_pools_like_the_vector_table(spark):
+    def _lookup_encoder():
+        table = np.array([[0.0, 0.0], [1.0, 2.0], [3.0, 6.0], [9.0, 9.0]])
+        return lambda ids: [table[x] for x in ids]
+
+    vocab = _toy_vocab(spark)
+    df = spark.createDataFrame([("a", [1, 2, 3]), ("b", [3]), ("c", [1, 1, 2, 3, 3, 3])],
+                               "discourse_id string, ids array<int>")
+    want = {r[0]: r[1] for r in vec.mean_pool(df, vocab).collect()}
+    got = {r[0]: r[1] for r in vec.encode_and_pool(df, _lookup_encoder, 2).collect()}
+    assert want.keys() == got.keys()
+    for k in want:
+        assert np.allclose(want[k], got[k])

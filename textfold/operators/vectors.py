@@ -184,16 +184,63 @@ def linear_logits(df: DataFrame, head: DataFrame, vec: str = "pooled", out: str
     return df.withColumn(out, F.array(*logits))
 
 
-def class_probabilities(df: DataFrame, logits: str = "logits", out: str = "probs") -> DataFrame:
-    """Stable softmax of a logits array."""
-    return df.withColumn(out, softmax(logits))
+def average_logits(*logits: str | Column) -> Column:
+    """Element-wise mean of several equally long logit arrays (one per head)."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in logits]
+    if len(cols) == 1:
+        return cols[0]
+    total = cols[0]
+    for c in cols[1:]:
+        total = F.zip_with(total, c, lambda a, b: a + b)
+    return F.transform(total, lambda x: x / F.lit(float(len(cols))))
 
 
-def cross_entropy(logits: str | Column, label: str | Column) -> Column:
-    """``logsumexp(z) - z[label]``, natural log."""
-    z = F.col(logits) if isinstance(logits, str) else logits
+def class_probabilities(df: DataFrame, *logits: str, out: str = "probs") -> DataFrame:
+    """Average the logit arrays of all heads, then one stable softmax."""
+    return df.withColumn(out, softmax(average_logits(*(logits or ("logits",)))))
+
+
+def cross_entropy(logits: str | Column, label: str | Column, *more_logits: str | Column) -> Column:
+    """``logsumexp(z) - z[label]`` (natural log), averaged over heads when several are given."""
     y = F.col(label) if isinstance(label, str) else label
-    return logsumexp(z) - F.element_at(z, y + 1)
+    heads = [logits, *more_logits]
+    losses = []
+    for h in heads:
+        z = F.col(h) if isinstance(h, str) else h
+        losses.append(logsumexp(z) - F.element_at(z, y + 1))
+    total = losses[0]
+    for extra in losses[1:]:
+        total = total + extra
+    return total / F.lit(float(len(losses)))
+
+
+def encode_and_pool(df: DataFrame, encoder_factory, dim: int, key: str = "discourse_id",
+                    ids_col: str = "ids", mask_col: str | None = None, out: str = "pooled") -> DataFrame:
+    """Run a caller-supplied frozen encoder over framed ids and mean-pool its token states.
+
+    ``encoder_factory()`` builds (once per Python worker) a callable that maps a
+    list of id arrays to a list of ``[length, dim]`` state arrays. States are pooled
+    in the task that made them, so only ``dim`` numbers per row leave it.
+    """
+    cache: dict = {}
+
+    def run(batches):
+        encoder = cache.get("encoder")
+        if encoder is None:
+            encoder = cache["encoder"] = encoder_factory()
+        for pdf in batches:
+            ids = [np.asarray(x, dtype=np.int64) for x in pdf[ids_col]]
+            states = encoder(ids)
+            pooled = []
+            for i, h in enumerate(states):
+                h = np.asarray(h, dtype=np.float64).reshape(len(ids[i]), dim)
+                m = (np.asarray(pdf[mask_col].iloc[i], dtype=np.float64) if mask_col
+                     else np.ones(len(ids[i])))
+                pooled.append((h * m[:, None]).sum(axis=0) / max(m.sum(), 1e-9))
+            yield pd.DataFrame({key: pdf[key], out: pooled})
+
+    cols = [key, ids_col] + ([mask_col] if mask_col else [])
+    return df.select(*cols).mapInPandas(run, f"{key} string, {out} array<double>")
 
 
 def true_class_log_loss(probs: str | Column, label: str | Column) -> Column:
