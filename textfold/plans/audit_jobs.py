@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, is_known_label, label_index, stratum
 from textfold.functions.text import normalize_newlines, words
 from textfold.operators import audit, sketches
-from textfold.operators.joins import salted_join
+from textfold.operators.joins import broadcast_if_small, salted_join
 from textfold.session import materialize
 from textfold.sources.tables import essays, test_passages, train_passages
 
@@ -139,13 +139,21 @@ def _passage_counts(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("essay_id").agg(F.count(F.lit(1)).alias(name))
 
 
-def essays_in_both_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Essay ids filed in both folders, whether the texts agree, and passages on each side."""
+def essays_in_both_splits(spark: SparkSession, data_dir: str, max_broadcast_ids: int = 1_000_000) -> DataFrame:
+    """Essay ids filed in both folders, whether the texts agree, and passages on each side.
+
+    Ids are intersected first, so only the texts of essays in both folders travel
+    to the comparison; when that id list is small (checked) it is broadcast and
+    no essay text is shuffled at all.
+    """
     e = essays(spark, data_dir)
-    train_e = e.filter(F.col("split") == "train").select("essay_id", F.col("essay_text").alias("t1"))
-    test_e = e.filter(F.col("split") == "test").select("essay_id", F.col("essay_text").alias("t2"))
-    both = train_e.join(test_e, "essay_id").select(
-        "essay_id", (F.col("t1") == F.col("t2")).alias("same_text"))
+    train_e = e.filter(F.col("split") == "train")
+    test_e = e.filter(F.col("split") == "test")
+    both_ids = broadcast_if_small(
+        train_e.select("essay_id").intersect(test_e.select("essay_id")), max_broadcast_ids)
+    t1 = train_e.join(both_ids, "essay_id", "left_semi").select("essay_id", F.col("essay_text").alias("t1"))
+    t2 = test_e.join(both_ids, "essay_id", "left_semi").select("essay_id", F.col("essay_text").alias("t2"))
+    both = t1.join(t2, "essay_id").select("essay_id", (F.col("t1") == F.col("t2")).alias("same_text"))
     counts = (both.join(_passage_counts(train_passages(spark, data_dir), "train_rows"), "essay_id", "left")
               .join(_passage_counts(test_passages(spark, data_dir), "test_rows"), "essay_id", "left"))
     return counts.select("essay_id", "same_text",
