@@ -21,6 +21,7 @@ from textfold.functions.labels import stratum
 from textfold.functions.text import portable_hash, seeded_hash
 from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
 from textfold.operators.ranking import global_rank
+from textfold.session import materialize
 
 # Upper bound on distinct strata collected to the driver to fix the vector order.
 MAX_STRATA = 1_000
@@ -94,7 +95,8 @@ def group_kfold(rows: DataFrame, k: int = 5, group: str = "essay_id", seed: int
     Fewer groups than folds is an error.
     """
     spark = rows.sparkSession
-    sizes = essay_sizes(rows, group)
+    # One row per essay, written once: the histogram and the rank both read it.
+    sizes = materialize(essay_sizes(rows, group))
     histogram = [(r["group_size"], r["n_essays"]) for r in
                  sizes.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
     if sum(n for _, n in histogram) < k:
@@ -155,9 +157,9 @@ def stratified_group_kfold(rows: DataFrame, k: int = 5, seed: int = 42, group: s
         raise ValueError("too many strata for stratified folds")
     order = [r["_stratum"] for r in strata]
     per_essay = keyed.groupBy(group, "_stratum").agg(F.count(F.lit(1)).alias("n"))
-    vectors = per_essay.groupBy(group).agg(
+    vectors = materialize(per_essay.groupBy(group).agg(
         *(F.sum(F.when(F.col("_stratum") == F.lit(s), F.col("n")).otherwise(0)).alias(f"_c{i}")
-          for i, s in enumerate(order)))
+          for i, s in enumerate(order))))
     n_groups = vectors.count()
     if n_groups < k:
         raise ValueError(f"cannot split {n_groups} groups into {k} folds")

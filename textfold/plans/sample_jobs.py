@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textfold.functions.text import first_segment, hashed_tokens
 from textfold.operators import sequences as seq
 from textfold.operators.rows import distinct_by_id
+from textfold.session import materialize
 from textfold.sources.tables import essays, test_passages, train_passages
 
 MAX_LEN = seq.MAX_LEN
@@ -91,6 +92,8 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _padded(framed: DataFrame) -> DataFrame:
+    # Framed once: the rank reads its keys and the batches its ids.
+    framed = materialize(framed)
     ranked = seq.assign_batches(seq.sort_by_length(framed), BATCH_SIZE)
     return seq.pad_batches(ranked.join(framed.select("discourse_id", "ids", "label"), "discourse_id"))
 
@@ -116,7 +119,8 @@ def build_padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def padding_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padding of length-sorted batches of eight against batches in id order."""
     framed, _ = train_framed(spark, data_dir)
-    return seq.padding_overhead(framed, BATCH_SIZE)
+    lengths = materialize(framed.select("discourse_id", "n_tokens", "ids"))
+    return seq.padding_overhead(lengths, BATCH_SIZE)
 
 
 def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
