@@ -1,6 +1,5 @@
 """Fold assignment: loads of the greedy rule, whole essays, stratum balance."""
 
-import heapq
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Framing, padding, ranks and the salted join on small rows built here."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from textfold.operators import sequences as seq
 from textfold.operators.joins import salted_join

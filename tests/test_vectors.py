@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from textfold.functions import vectors as fv
