@@ -6,8 +6,9 @@ on the histogram of essay sizes, which has at most ``sqrt(2N)`` entries: the
 quota of every (size, fold) pair is computed from it on the driver, broadcast,
 and essays are handed out by a distributed rank within their size.
 
-``stratified_group_kfold`` deals essays round-robin in snake order after sorting
-them by their per-stratum count vectors, so every stratum is spread evenly.
+``stratified_group_kfold`` keeps those fold loads and, within each essay size,
+spreads each fold's quota evenly over the essays sorted by their per-stratum
+count vectors, so every stratum is spread evenly as well.
 """
 
 from __future__ import annotations
@@ -140,16 +141,30 @@ def balance_score(folded: DataFrame, k: int = 5) -> DataFrame:
     return std.agg(F.avg("std").alias("balance_score"))
 
 
+def _stride(n: int) -> int:
+    """A step near ``n / golden ratio`` that is coprime with ``n`` (so stepping visits all)."""
+    import math
+    if n <= 2:
+        return 1
+    c = max(1, int(round(n * 0.6180339887498949)))
+    while math.gcd(c, n) != 1:
+        c += 1
+    return c
+
+
 def stratified_group_kfold(rows: DataFrame, k: int = 5, seed: int = 42, group: str = "essay_id",
                            id_col: str = "discourse_id",
                            rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Add ``kfold`` keeping groups whole and spreading each type-and-label stratum.
 
-    Essays are ordered by their count vector over the strata (rarest stratum first,
-    most rows first), ties by a seeded hash, and dealt to folds in snake order
-    0..k-1, k-1..0, so neighbours in that order, which look alike, go to
-    different folds.
+    Fold loads follow the greedy size rule of ``group_kfold`` (so every fold holds
+    nearly the same number of rows, which already spreads most strata). Within
+    each group size, essays are ordered by their count vector over the strata
+    (rarest stratum first, most rows first, ties by a seeded hash); each fold's
+    quota of that size is then drawn evenly from the whole order (a golden-ratio
+    stride permutation), so look-alike essays land in different folds.
     """
+    spark = rows.sparkSession
     keyed = rows.withColumn("_stratum", F.coalesce(stratum(), F.lit("")))
     strata_counts = keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n"))
     strata = strata_counts.orderBy("n", "_stratum").limit(MAX_STRATA + 1).collect()
@@ -158,19 +173,41 @@ def stratified_group_kfold(rows: DataFrame, k: int = 5, seed: int = 42, group: s
     order = [r["_stratum"] for r in strata]
     per_essay = keyed.groupBy(group, "_stratum").agg(F.count(F.lit(1)).alias("n"))
     vectors = materialize(per_essay.groupBy(group).agg(
+        F.sum("n").alias("group_size"),
         *(F.sum(F.when(F.col("_stratum") == F.lit(s), F.col("n")).otherwise(0)).alias(f"_c{i}")
           for i, s in enumerate(order))))
-    n_groups = vectors.count()
-    if n_groups < k:
-        raise ValueError(f"cannot split {n_groups} groups into {k} folds")
+    histogram = [(r["group_size"], r["n_essays"]) for r in
+                 vectors.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
+    if sum(n for _, n in histogram) < k:
+        raise ValueError(f"cannot split {sum(n for _, n in histogram)} groups into {k} folds")
+    quotas, _ = greedy_quotas(histogram, k)
+    starts, total = {}, 0
+    for w, n in sorted(histogram):
+        starts[w] = total
+        total += n
+    # Per size: where its ranks start and a stride coprime with its essay count.
+    strides = [(w, starts[w], n, _stride(n)) for w, n in histogram]
+    # Per (size, fold): the fold's range of positions after the stride permutation.
+    ranges, seen = [], {}
+    for w, f, q in sorted(quotas):
+        lo = seen.get(w, 0)
+        seen[w] = lo + q
+        if q:
+            ranges.append((w, f, lo, lo + q))
+    stride_table = spark.createDataFrame(strides, "group_size long, start long, n long, stride long")
+    range_table = spark.createDataFrame(ranges, "group_size long, kfold int, lo long, hi long")
     ranked = global_rank(
-        vectors.select(group, *(F.col(f"_c{i}") for i in range(len(order))),
-                       seeded_hash(group, seed).alias("_h")),
-        [F.col(f"_c{i}").desc() for i in range(len(order))] + [F.col("_h"), F.col(group)])
-    cycle = F.floor(F.col("rank") / F.lit(k))
-    pos = F.pmod(F.col("rank"), F.lit(k))
-    assigned = ranked.select(group, F.when(F.pmod(cycle, F.lit(2)) == 0, pos)
-                             .otherwise(F.lit(k - 1) - pos).cast("int").alias("kfold"))
+        vectors.withColumn("_h", seeded_hash(group, seed)),
+        [F.col("group_size")] + [F.col(f"_c{i}").desc() for i in range(len(order))] + [F.col("_h"), F.col(group)])
+    # Position r of a size class moves to (r * stride) mod n, a bijection that spreads
+    # any contiguous block of positions evenly over the look-alike order, so every
+    # fold's quota takes essays from the whole range of stratum vectors.
+    # Both tables have one row per size or (size, fold): bounded by the histogram.
+    assigned = (ranked.join(F.broadcast(stride_table), "group_size")
+                .withColumn("_p", F.pmod((F.col("rank") - F.col("start")) * F.col("stride"), F.col("n")))
+                .join(F.broadcast(range_table), "group_size")
+                .filter((F.col("_p") >= F.col("lo")) & (F.col("_p") < F.col("hi")))
+                .select(group, "kfold"))
     return salted_join(rows, assigned, [group], "inner", rows_per_split, salt_by=[id_col])
 
 
