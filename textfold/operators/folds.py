@@ -14,6 +14,7 @@ count vectors, so every stratum is spread evenly as well.
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,7 +144,6 @@ def balance_score(folded: DataFrame, k: int = 5) -> DataFrame:
 
 def _stride(n: int) -> int:
     """A step near ``n / golden ratio`` that is coprime with ``n`` (so stepping visits all)."""
-    import math
     if n <= 2:
         return 1
     c = max(1, int(round(n * 0.6180339887498949)))
