@@ -166,12 +166,14 @@ def stratified_group_kfold(rows: DataFrame, k: int = 5, seed: int = 42, group: s
     """
     spark = rows.sparkSession
     keyed = rows.withColumn("_stratum", F.coalesce(stratum(), F.lit("")))
-    strata_counts = keyed.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n"))
+    # Rows per (essay, stratum), written once: both the strata list and the
+    # per-essay vectors are read from it instead of from the passages again.
+    per_essay = materialize(keyed.groupBy(group, "_stratum").agg(F.count(F.lit(1)).alias("n")))
+    strata_counts = per_essay.groupBy("_stratum").agg(F.sum("n").alias("n"))
     strata = strata_counts.orderBy("n", "_stratum").limit(MAX_STRATA + 1).collect()
     if len(strata) > MAX_STRATA:
         raise ValueError("too many strata for stratified folds")
     order = [r["_stratum"] for r in strata]
-    per_essay = keyed.groupBy(group, "_stratum").agg(F.count(F.lit(1)).alias("n"))
     vectors = materialize(per_essay.groupBy(group).agg(
         F.sum("n").alias("group_size"),
         *(F.sum(F.when(F.col("_stratum") == F.lit(s), F.col("n")).otherwise(0)).alias(f"_c{i}")
