@@ -68,3 +68,14 @@ def test_unknown_label_fails(spark):
     bad = spark.createDataFrame([("effective",)], "l string").select(label_index("l"))
     with pytest.raises(Exception, match="unknown effectiveness label"):
         bad.collect()
+
+
+def test_hot_essay_split_gives_same_samples(spark):
+    # Force every essay with more than 5 passages through the salted path.
+    from conftest import data_dir
+    from textfold.sources.tables import essays, train_passages
+    d = data_dir("sf0.01")
+    plain, _ = seq.prepare_samples(train_passages(spark, d), essays(spark, d), "train", True)
+    salted, _ = seq.prepare_samples(train_passages(spark, d), essays(spark, d), "train", True, rows_per_split=5)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    assert salted.count() == plain.count()
