@@ -103,3 +103,12 @@ def test_create_folds_file_keeps_rows(spark):
     out = fold_jobs.create_folds_file(spark, d)
     base = distinct_by_id(train_passages(spark, d))
     assert out.drop("kfold").exceptAll(base).count() == 0 and base.exceptAll(out.drop("kfold")).count() == 0
+
+
+def test_salted_fold_join_keeps_every_row(spark):
+    # Force essays with more than 5 passages through the salted join back to rows.
+    rows = distinct_by_id(train_passages(spark, data_dir("sf0.01")))
+    folded = folds.group_kfold(rows, 5, rows_per_split=5)
+    assert folded.count() == rows.count()
+    assert folded.drop("kfold").exceptAll(rows).count() == 0
+    assert folded.groupBy("essay_id").agg(F.count_distinct("kfold").alias("n")).filter("n > 1").count() == 0

@@ -79,3 +79,13 @@ def test_hot_essay_split_gives_same_samples(spark):
     salted, _ = seq.prepare_samples(train_passages(spark, d), essays(spark, d), "train", True, rows_per_split=5)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
     assert salted.count() == plain.count()
+
+
+def test_hot_text_split_gives_same_audit(spark):
+    # Force every text with more than 2 rows through the salted semi-join.
+    from conftest import data_dir
+    from textfold.sources.tables import train_passages
+    df = train_passages(spark, data_dir("sf0.01"))
+    for f in (audit.duplicate_rows, audit.conflicting_rows):
+        a, b = f(df), f(df, rows_per_split=2)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
