@@ -81,3 +81,13 @@ def test_keyed_table_first_write_wins(spark):
     t.write_batch(spark.createDataFrame([("a", 2), ("b", 3)], "k string, v int"), 1)
     assert sorted(map(tuple, t.current(spark, latest=False).collect())) == [("a", 1), ("b", 3)]
     assert sorted(map(tuple, t.current(spark).collect())) == [("a", 2), ("b", 3)]
+
+
+def test_keyed_table_compaction_keeps_the_current_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tf-keyed-"), "t")
+    t = KeyedTable(path, ["k"], "k string, v int")
+    t.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    t.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    before = sorted(map(tuple, t.current(spark).collect()))
+    t.compact(spark, 2)
+    assert sorted(map(tuple, t.current(spark).collect())) == before == [("a", 2), ("b", 1)]
