@@ -95,8 +95,9 @@ def _pool_udf(spark, vectors: np.ndarray, weights: np.ndarray, unknown_weight: f
     return pool
 
 
-def mean_pool(df: DataFrame, token_vectors: DataFrame, keys: Sequence[str] = ("discourse_id",),
-              ids_col: str = "ids", out: str = "pooled", method: str = "counts") -> DataFrame:
+def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str] = ("discourse_id",),
+              ids_col: str = "ids", out: str = "pooled", method: str = "counts",
+              matrix: np.ndarray | None = None) -> DataFrame:
     """Masked mean of the token vectors over all framed positions (mask 1 everywhere).
 
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
@@ -105,10 +106,12 @@ def mean_pool(df: DataFrame, token_vectors: DataFrame, keys: Sequence[str] = ("d
     ``method="counts"`` counts ids per row inside each Arrow batch and multiplies by
     the (size-checked, broadcast) vocabulary matrix, a row-local map with no
     shuffle. ``method="explode"`` does the same with built-in operators: explode,
-    broadcast join and a map-side combined aggregation per key.
+    broadcast join and a map-side combined aggregation per key. A ``matrix`` from
+    ``vocabulary_matrix`` can be passed in to reuse it across many calls.
     """
     if method == "counts":
-        matrix = vocabulary_matrix(token_vectors)
+        if matrix is None:
+            matrix = vocabulary_matrix(token_vectors)
         pool = _pool_udf(df.sparkSession, matrix, np.ones(matrix.shape[0]))
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)

@@ -95,14 +95,15 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.log_loss(_head_scores(spark, data_dir))
 
 
-def score_passages(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame, head: DataFrame
-                   ) -> tuple[DataFrame, DataFrame]:
+def score_passages(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame, head: DataFrame,
+                   matrix=None) -> tuple[DataFrame, DataFrame]:
     """Head probabilities of every usable test passage, and the quarantined passages.
 
-    Framing, mean pooling of the framed token vectors, head logits and softmax.
+    Framing, mean pooling of the framed token vectors, head logits and softmax;
+    ``matrix`` is the vocabulary matrix when the caller already holds it.
     """
     framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN)
-    pooled = vec.mean_pool(framed, vectors, keys=("discourse_id",))
+    pooled = vec.mean_pool(framed, vectors, keys=("discourse_id",), matrix=matrix)
     probs = vec.class_probabilities(vec.linear_logits(pooled, head))
     scores = probs.select("discourse_id", *(F.col("probs")[i].alias(c) for i, c in enumerate(CLASS_COLUMNS)))
     return scores, quarantined
