@@ -205,7 +205,8 @@ def repeated_spans(texts: DataFrame, unit: Unit, resolver: Callable) -> DataFram
     """
     kind = texts.schema["id"].dataType.simpleString()
     blocks = _blocks(texts, unit, kind)
-    shared = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join below shuffles both sides and can split a hot anchor's rows over tasks.
+    shared = stored(blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     mine = stored(blocks.join(shared, "anchor", "left_semi"))
     alike = stored(mine.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "mark", "start", "count")).alias("first")))

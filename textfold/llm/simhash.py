@@ -100,9 +100,12 @@ def _expand(marks: DataFrame, points, name: str) -> DataFrame:
 
 
 def _shared(df: DataFrame, key: str) -> DataFrame:
-    """Keys held by more than one fingerprint, with the smallest of them."""
-    return (df.groupBy(key).agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-            .where("least != most").select(key, "least"))
+    """Keys held by more than one fingerprint, with the smallest of them.
+
+    Stored, so that a join with them shuffles both sides and can split a hot key's rows over tasks.
+    """
+    return stored(df.groupBy(key).agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
+                  .where("least != most").select(key, "least"))
 
 
 def fingerprint_links(marks: DataFrame) -> DataFrame:
