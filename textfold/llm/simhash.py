@@ -1,7 +1,8 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints.
 
 Fingerprints that differ in at most two bits are linked. Each fingerprint is embedded as
-the numbers of set bits in its sixteen 4-bit segments. The Manhattan distance of two such
+the numbers of set bits in its thirty-two 2-bit segments (wider ones let through chance
+partners, whose number grows with the square of the corpus). The Manhattan distance of two such
 vectors never exceeds the fingerprints' distance in bits, so a grid join of the vectors
 finds every possible partner: vectors within distance 2 have a grid point within distance 1
 of both. The survivors are verified exactly on the finest grid, of single bits: two
@@ -61,19 +62,19 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(id_col, F.col(text_col).cast("binary")).mapInArrow(run, f"`{id_col}` {kind}, fingerprint bigint")
 
 
-_SEGMENTS = np.arange(0, 64, 4, dtype=np.uint64)
+_SEGMENTS = np.arange(0, 64, 2, dtype=np.uint64)
 
 
 def grid_points(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Grid points within distance 1 of each fingerprint's segment counts.
 
-    Returns the fingerprints' positions and the points, sixteen counts packed in 64 bits.
+    Returns the fingerprints' positions and the points, all counts packed in 64 bits.
     """
-    counts = np.bitwise_count(marks[:, None] >> _SEGMENTS & np.uint64(15)).astype(np.uint64)
+    counts = np.bitwise_count(marks[:, None] >> _SEGMENTS & np.uint64(3)).astype(np.uint64)
     points = [(counts << _SEGMENTS).sum(axis=1, dtype=np.uint64)]
     rows = [np.arange(len(marks))]
     for i, shift in enumerate(_SEGMENTS):
-        for inside, by in ((counts[:, i] < 4, 1), (counts[:, i] > 0, -1)):
+        for inside, by in ((counts[:, i] < 2, 1), (counts[:, i] > 0, -1)):
             rows.append(np.flatnonzero(inside))
             points.append(points[0][inside] + (np.uint64(by % (1 << 64)) << shift))
     return np.concatenate(rows), np.concatenate(points)
