@@ -43,3 +43,13 @@ def test_submission_reads_doubles_by_header(spark):
         fh.write("Effective,discourse_id,Adequate,Ineffective\n1.0,00ab,6.0,3.0\n")
     r = files.read_submission(spark, path).first()
     assert (r["discourse_id"], r["Ineffective"], r["Adequate"], r["Effective"]) == ("00ab", 3.0, 6.0, 1.0)
+
+
+def test_each_file_binds_its_own_header(spark):
+    root = tempfile.mkdtemp(prefix="tf-two-")
+    with open(os.path.join(root, "a.csv"), "w") as fh:
+        fh.write("discourse_id,essay_id,discourse_text,discourse_type,discourse_effectiveness\n1,E,one,Reason,Adequate\n")
+    with open(os.path.join(root, "b.csv"), "w") as fh:
+        fh.write("discourse_effectiveness,discourse_text,discourse_id,discourse_type,essay_id\nEffective,\"two\nlines\",2,Stance,F\n")
+    got = sorted(tuple(r) for r in files.read_discourses(spark, root).collect())
+    assert got == [("1", "E", "one", "Reason", "Adequate"), ("2", "F", "two\nlines", "Stance", "Effective")]

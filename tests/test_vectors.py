@@ -28,7 +28,7 @@ def test_attention_with_zero_v_is_plain_mean(spark):
     heads = spark.createDataFrame([(0, [0.5, -0.2], 0.1, 0.0), (1, [0.3, 0.9], -0.4, 0.0)],
                                   "unit int, w array<double>, b double, v double")
     df = spark.createDataFrame([("e", "train", [1, 2, 3])], "essay_id string, split string, ids array<int>")
-    for method in ("counts", "explode"):
+    for method in ("lookup", "explode"):
         got = vec.attention_pool(df, vocab, heads, method=method).first()["pooled"]
         assert np.allclose(got, [4.333333, 5.666667], atol=1e-6)
 
@@ -37,7 +37,7 @@ def test_mean_pool_methods_agree_and_ignore_padding(spark):
     vocab = _toy_vocab(spark)
     df = spark.createDataFrame([("a", [1, 2, 3]), ("b", [3]), ("c", [1, 1, 2, 3, 3, 3])],
                                "discourse_id string, ids array<int>")
-    a = {r[0]: r[1] for r in vec.mean_pool(df, vocab, method="counts").collect()}
+    a = {r[0]: r[1] for r in vec.mean_pool(df, vocab, method="lookup").collect()}
     b = {r[0]: r[1] for r in vec.mean_pool(df, vocab, method="explode").collect()}
     for k in a:
         assert np.allclose(a[k], b[k])
@@ -100,3 +100,14 @@ def test_callable_encoder_pools_like_the_vector_table(spark):
     assert want.keys() == got.keys()
     for k in want:
         assert np.allclose(want[k], got[k])
+
+
+def test_attention_weights_are_relative_to_the_row(spark):
+    # Token 9 scores 40 above the others; a row without it must still get a full softmax.
+    vocab = spark.createDataFrame([(1, [-0.5, 1.0]), (2, [-0.5, 3.0]), (2_000_000_000, [50.0, 0.0])],
+                                  "token_id int, vector array<float>")
+    head = spark.createDataFrame([([1.0, 0.0], 0.0, 40.0)], "w array<double>, b double, v double")
+    df = spark.createDataFrame([("a", [1, 2, 7]), ("b", [1, 2_000_000_000]), ("c", [7]), ("d", [])], "essay_id string, ids array<int>")
+    got = {r[0]: r[1] for r in vec.attention_pool(df, vocab, head, keys=("essay_id",)).collect()}
+    assert np.allclose(got["a"], [-0.5, 2.0]) and np.allclose(got["b"], [50.0, 0.0])
+    assert got["c"] == got["d"] == [0.0, 0.0]

@@ -119,12 +119,12 @@ def describe_all(df: DataFrame, numeric: tuple[str, ...] = ("label",)) -> DataFr
     text_cols = [c for c in df.columns if c not in numeric]
     pairs = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"),
                                                   F.col(c).alias("value")) for c in text_cols))))
-    per_value = pairs.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    # Nulls form a group too, so a column without any value keeps its row.
+    per_value = pairs.groupBy("column_name", "value").agg(F.count("value").alias("cnt"))
     text_stats = per_value.groupBy("column_name").agg(
-        F.sum("cnt").alias("n_non_null"), F.count(F.lit(1)).alias("n_unique"),
+        F.sum("cnt").alias("n_non_null"), F.count("value").alias("n_unique"),
         F.min_by(F.struct(F.col("value"), F.col("cnt")),
-                 F.struct((-F.col("cnt")).alias("neg"), F.col("value"))).alias("top"))
+                 F.when(F.col("value").isNotNull(), F.struct((-F.col("cnt")).alias("neg"), F.col("value")))).alias("top"))
     text_rows = text_stats.select(
         "column_name", F.col("n_non_null").cast("bigint").alias("n_non_null"),
         F.col("n_unique").cast("bigint").alias("n_unique"), F.col("top.value").alias("top"),

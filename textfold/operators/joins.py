@@ -3,9 +3,8 @@
 ``salted_join`` finds the heaviest keys of the large side with a partial
 aggregation, spreads each of their rows over several salt values and copies the
 small side's row for that key once per salt, so no task receives all rows of a
-hot key. Keys below the threshold keep salt 0 and join as usual. The list of
-heavy keys is capped, so broadcasting it is bounded; keys past the cap still join
-exactly, only less evenly.
+hot key. Keys below the threshold keep salt 0 and join as usual. Every key above it
+is split; Spark broadcasts their list only while it is small.
 """
 
 from __future__ import annotations
@@ -17,21 +16,17 @@ from pyspark.sql import functions as F
 
 # Rows of one key that one task should receive at most, before the key is split.
 DEFAULT_ROWS_PER_SPLIT = 500_000
-# At most this many keys are split; the list of them is broadcast.
-MAX_HEAVY_KEYS = 2_000
 _SALT = "_tf_salt"
 _SPLITS = "_tf_splits"
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int,
-               max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
+def heavy_keys(df: DataFrame, keys: Sequence[str], rows_per_split: int) -> DataFrame:
     """Keys of ``df`` with more than ``rows_per_split`` rows and the number of splits for each.
 
-    At most ``max_keys`` rows (the heaviest), so it is safe to broadcast.
+    One row for each ``rows_per_split`` rows of ``df`` at most.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tf_n"))
     return (counts.filter(F.col("_tf_n") > rows_per_split)
-            .orderBy(F.col("_tf_n").desc(), *keys).limit(max_keys)
             .select(*keys, F.ceil(F.col("_tf_n") / F.lit(rows_per_split)).cast("int").alias(_SPLITS)))
 
 
@@ -48,7 +43,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     """
     keys = list(keys)
     source = (key_source if key_source is not None else big).select(*keys)
-    heavy = F.broadcast(heavy_keys(source, keys, rows_per_split))
+    heavy = heavy_keys(source, keys, rows_per_split)
     spread = [F.col(c) for c in (salt_by or big.columns)]
     left = (big.join(heavy, keys, "left")
             .withColumn(_SALT, F.when(F.col(_SPLITS).isNull(), F.lit(0))

@@ -24,7 +24,8 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     Rows tying on ``scored_at`` keep the smallest (Ineffective, Adequate, Effective);
     exact repeats are the same row. Groups are (passage, fold) pairs, which are tiny.
     """
-    rank = F.struct(F.col("scored_at"), *(-F.col(c) for c in CLASSES))
+    # NaN is Spark's largest double, negated or not; as minus infinity it loses a tie.
+    rank = F.struct(F.col("scored_at"), *(F.when(F.isnan(c), F.lit(float("-inf"))).otherwise(-F.col(c)) for c in CLASSES))
     payload = F.struct(*(F.col(c) for c in CLASSES), F.col("scored_at"))
     kept = usable(scores).groupBy("discourse_id", "fold").agg(F.max_by(payload, rank).alias("k"))
     return kept.select("discourse_id", "fold", *(F.col(f"k.{c}").alias(c) for c in CLASSES),

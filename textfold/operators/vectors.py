@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -48,71 +49,82 @@ def _weighted_sums(df: DataFrame, keys: Sequence[str], ids_col: str, vocab: Data
     return joined.groupBy(*keys).agg(F.sum(w).alias("_w"), *sums)
 
 
-def vocabulary_matrix(token_vectors: DataFrame, max_rows: int = MAX_BROADCAST_VOCAB) -> np.ndarray:
-    """The vocabulary as a dense ``[max_id + 1, dim]`` matrix; absent ids are zero rows.
+class Vocabulary(NamedTuple):
+    """Token ids in order and their vectors, one row each."""
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
+def vocabulary_matrix(token_vectors: DataFrame, max_rows: int = MAX_BROADCAST_VOCAB) -> Vocabulary:
+    """The vocabulary's ids and vectors as arrays; its size follows its rows, not its largest id.
 
     The table is a model parameter of bounded size: more than ``max_rows`` rows is
     refused rather than shipped to every task.
     """
-    rows = token_vectors.select("token_id", "vector").limit(max_rows + 1).collect()
+    rows = sorted(token_vectors.select("token_id", "vector").limit(max_rows + 1).collect())
     if len(rows) > max_rows:
         raise ValueError(f"vocabulary has more than {max_rows} rows")
-    size = max(r[0] for r in rows) + 1
-    dim = max(len(r[1]) for r in rows)
-    matrix = np.zeros((size, dim), dtype=np.float64)
-    for token_id, vector in rows:
-        matrix[token_id, : len(vector)] = vector
-    return matrix
+    matrix = np.zeros((len(rows), max(len(r[1]) for r in rows)), dtype=np.float64)
+    for i, (_, vector) in enumerate(rows):
+        matrix[i, : len(vector)] = vector
+    return Vocabulary(np.array([r[0] for r in rows], dtype=np.int64), matrix)
 
 
-def _pool_udf(spark, vectors: np.ndarray, weights: np.ndarray, unknown_weight: float = 1.0):
-    """Arrow-batched pooling: ``(C @ (w * V)) / max(C @ w, 1e-9)`` with C the id counts per row."""
-    weighted = vectors * weights[:, None]
-    bc = spark.sparkContext.broadcast((weighted, weights))
-    vocab = vectors.shape[0]
-    chunk = max(1, 4_000_000 // vocab)
+def _pool_udf(spark, vocabulary: Vocabulary, scores: np.ndarray | None = None):
+    """Arrow-batched pooling of each row's looked-up vectors.
+
+    Without ``scores`` it is their mean, and ids without a vector count as zero vectors; with a
+    score per vocabulary row it is their softmax-weighted sum, and such ids are left out.
+    """
+    bc = spark.sparkContext.broadcast((vocabulary.ids, vocabulary.vectors, scores))
+
+    def part(rows: list) -> np.ndarray:
+        known_ids, vectors, own = bc.value
+        lens = np.array([len(x) for x in rows])
+        out = np.zeros((len(rows), vectors.shape[1]))
+        full = np.flatnonzero(lens)
+        if not len(full):
+            return out
+        flat = np.concatenate([np.asarray(rows[i], dtype=np.int64) for i in full])
+        firsts = np.cumsum(lens[full]) - lens[full]
+        at = np.minimum(np.searchsorted(known_ids, flat), len(known_ids) - 1)
+        known = known_ids[at] == flat
+        if own is None:
+            weight, mass = known.astype(np.float64), lens[full].astype(np.float64)
+        else:
+            score = np.where(known, own[at], -np.inf)
+            top = np.maximum.reduceat(score, firsts)
+            top[np.isinf(top)] = 0.0
+            weight = np.exp(score - np.repeat(top, lens[full]))
+            mass = np.add.reduceat(weight, firsts)
+            mass[mass == 0] = 1.0
+        out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0) / mass[:, None]
+        return out
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def pool(ids: pd.Series) -> pd.Series:
-        wv, w = bc.value
-        n = len(ids)
-        out = np.zeros((n, wv.shape[1]))
-        for start in range(0, n, chunk):
-            part = ids.iloc[start:start + chunk]
-            lens = part.map(len).to_numpy()
-            flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in part]) if lens.sum() else \
-                np.zeros(0, dtype=np.int64)
-            known = (flat >= 0) & (flat < vocab)
-            rows = np.repeat(np.arange(len(part)), lens)
-            counts = np.bincount(rows[known] * vocab + flat[known],
-                                 minlength=len(part) * vocab).reshape(len(part), vocab).astype(np.float64)
-            total = counts @ wv
-            # Unknown ids have no vector: they add nothing to the sum but still weigh 1.
-            mass = counts @ w + unknown_weight * (lens - counts.sum(axis=1))
-            out[start:start + len(part)] = total / np.maximum(mass, 1e-9)[:, None]
-        return pd.Series(list(out))
+        return pd.Series([v for i in range(0, len(ids), 128) for v in part(ids.iloc[i:i + 128].tolist())])
 
     return pool
 
 
 def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str] = ("discourse_id",),
-              ids_col: str = "ids", out: str = "pooled", method: str = "counts",
-              matrix: np.ndarray | None = None) -> DataFrame:
+              ids_col: str = "ids", out: str = "pooled", method: str = "lookup",
+              matrix: Vocabulary | None = None) -> DataFrame:
     """Masked mean of the token vectors over all framed positions (mask 1 everywhere).
 
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
     of ``ids`` and so play no part. Ids without a vector count as zero vectors.
 
-    ``method="counts"`` counts ids per row inside each Arrow batch and multiplies by
-    the (size-checked, broadcast) vocabulary matrix, a row-local map with no
-    shuffle. ``method="explode"`` does the same with built-in operators: explode,
+    ``method="lookup"`` sums each row's vectors inside Arrow batches, from the
+    (size-checked, broadcast) vocabulary: a row-local map with no shuffle. ``method="explode"`` does the same with built-in operators: explode,
     broadcast join and a map-side combined aggregation per key. A ``matrix`` from
     ``vocabulary_matrix`` can be passed in to reuse it across many calls.
     """
-    if method == "counts":
+    if method == "lookup":
         if matrix is None:
             matrix = vocabulary_matrix(token_vectors)
-        pool = _pool_udf(df.sparkSession, matrix, np.ones(matrix.shape[0]))
+        pool = _pool_udf(df.sparkSession, matrix)
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)
     vocab = broadcast_if_small(token_vectors.select("token_id", "vector"), MAX_BROADCAST_VOCAB)
@@ -134,31 +146,22 @@ def masked_mean(states: str | Column, mask: str | Column) -> Column:
     return F.transform(summed, lambda x: x / total)
 
 
-def _head_rows(head: DataFrame, cols: Sequence[str], max_rows: int) -> list:
-    rows = head.select(*cols).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"a head table must have at most {max_rows} rows")
-    return rows
-
-
 def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: DataFrame,
                    keys: Sequence[str] = ("essay_id", "split"), ids_col: str = "ids",
-                   out: str = "pooled", max_units: int = 4096, method: str = "counts") -> DataFrame:
+                   out: str = "pooled", method: str = "lookup") -> DataFrame:
     """Attention pooling: ``sum_t softmax_t(s_t) h_t`` with ``s = sum_u v_u tanh(w_u.h + b_u)``.
 
     The score depends only on the token, so it is computed once per vocabulary
-    entry; softmax ignores a constant shift, so ``exp(s - max over the vocabulary)``
-    serves as every row's weight and the pooled vector is one weighted sum.
+    entry; each row's softmax is taken against its own largest score.
     """
-    units = _head_rows(attention_weights, ["w", "b", "v"], max_units)
-    if method == "counts":
+    units = attention_weights.select("w", "b", "v").collect()
+    if method == "lookup":
         matrix = vocabulary_matrix(token_vectors)
         w = np.array([u["w"] for u in units], dtype=np.float64)
         b = np.array([u["b"] for u in units], dtype=np.float64)
         v = np.array([u["v"] for u in units], dtype=np.float64)
-        scores = np.tanh(matrix[:, : w.shape[1]] @ w.T + b) @ v
-        weights = np.exp(scores - scores.max())
-        pool = _pool_udf(df.sparkSession, matrix, weights, unknown_weight=0.0)
+        scores = np.tanh(matrix.vectors[:, : w.shape[1]] @ w.T + b) @ v
+        pool = _pool_udf(df.sparkSession, matrix, scores)
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)
     bound = sum(abs(u["v"]) for u in units)
@@ -175,10 +178,9 @@ def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: D
     return sums.select(*keys, F.array(*(F.col(f"_s{d}") / F.col("_w") for d in range(dim))).alias(out))
 
 
-def linear_logits(df: DataFrame, head: DataFrame, vec: str = "pooled", out: str = "logits",
-                  max_classes: int = 1024) -> DataFrame:
+def linear_logits(df: DataFrame, head: DataFrame, vec: str = "pooled", out: str = "logits") -> DataFrame:
     """``z_c = dot(weight_c, vec) + bias_c`` for each head row in ``class_idx`` order."""
-    rows = sorted(_head_rows(head, ["class_idx", "weight", "bias"], max_classes), key=lambda r: r[0])
+    rows = sorted(head.select("class_idx", "weight", "bias").collect(), key=lambda r: r[0])
     logits = []
     for r in rows:
         w = F.array(*(F.lit(float(x)) for x in r["weight"]))

@@ -38,8 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="labelled passages CSV (file or folder)")
     parser.add_argument("--output", required=True, help="folder for the audit tables")
     args = parser.parse_args(argv)
-    from textfold.session import local_session
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.builder.getOrCreate()
     for name, df in audit_tables(files.read_discourses(spark, args.input)).items():
         df.write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/{name}")
 

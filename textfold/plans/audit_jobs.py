@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, is_known_label, label_index, stratum
-from textfold.functions.text import normalize_newlines, words
+from textfold.functions.text import words
 from textfold.operators import audit, sketches
 from textfold.operators.joins import broadcast_if_small, salted_join
 from textfold.session import materialize
@@ -121,7 +121,7 @@ def essay_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = e.select(
         "split", F.octet_length(text).alias("b"), F.size(words(text)).alias("w"),
         (text == F.lit("")).alias("empty"), (F.instr(text, "\r") > 0).alias("cr"),
-        normalize_newlines(text).rlike("\n[ \t]*\n").alias("blank"),
+        F.replace(text, F.lit("\r\n"), F.lit("\n")).rlike("\n[ \t]*\n").alias("blank"),
         text.rlike("[ \\t\\r\\n\\u00a0]\\z").alias("trail"), (F.instr(text, '"') > 0).alias("dq"),
         text.rlike("[^\\x00-\\x7F]").alias("nonascii"), (F.instr(text, "\u00a0") > 0).alias("nbsp"))
     return prof.groupBy("split").agg(
@@ -212,8 +212,8 @@ def validate_discourses(spark: SparkSession, data_dir: str, output: str | None =
     """Every passage row of either file unfit for training or scoring, with the reason.
 
     With ``output``, the quarantine list is written to ``<output>/quarantine`` and
-    beside it the clean passages of each file (distinct rows with no reason) to
-    ``<output>/clean_<file>``.
+    beside it the clean passages of each file to ``<output>/clean_<file>``: one copy of
+    every row with no reason but that it is repeated.
     """
     e = essays(spark, data_dir)
     inputs = {"train": (train_passages(spark, data_dir), True), "test": (test_passages(spark, data_dir), False)}
@@ -223,7 +223,7 @@ def validate_discourses(spark: SparkSession, data_dir: str, output: str | None =
         result = materialize(result)
         result.write.mode("overwrite").parquet(f"{output.rstrip('/')}/quarantine")
         for name, (df, _) in inputs.items():
-            flagged = result.filter(F.col("file") == F.lit(name)).select("discourse_id").distinct()
+            flagged = result.filter((F.col("file") == F.lit(name)) & (F.col("reason") != "repeated_row")).select("discourse_id").distinct()
             clean = df.dropDuplicates().join(flagged, "discourse_id", "left_anti")
             clean.write.mode("overwrite").parquet(f"{output.rstrip('/')}/clean_{name}")
     return result

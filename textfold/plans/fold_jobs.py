@@ -113,8 +113,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="labelled passages CSV (file or folder)")
     parser.add_argument("--output", required=True, help="folder for the folded CSV")
     args = parser.parse_args(argv)
-    from textfold.session import local_session
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.builder.getOrCreate()
     folded = stratified_folds(files.read_discourses(spark, args.input)).select(*PASSAGE_COLUMNS, "kfold")
     files.write_folds(folded, args.output)
 

@@ -213,8 +213,7 @@ def main_train(argv: list[str] | None = None) -> None:
     p.add_argument("--vectors", required=True, help="token vector table (Parquet)")
     p.add_argument("--output", required=True, help="folder for fold models and loss histories")
     args = p.parse_args(argv)
-    from textfold.session import local_session
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.builder.getOrCreate()
     result = cross_validate(spark, files.read_discourses(spark, args.passages),
                             files.read_essays(spark, args.essays, ("train",)),
                             spark.read.parquet(args.vectors), args.output)
@@ -232,8 +231,7 @@ def main_predict(argv: list[str] | None = None) -> None:
     p.add_argument("--models", required=True, help="folder with model_f<fold>")
     p.add_argument("--output", required=True, help="folder for preds_<fold>")
     args = p.parse_args(argv)
-    from textfold.session import local_session
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.builder.getOrCreate()
     _, unmatched = predict_fold(
         spark, files.read_discourses(spark, args.passages, labelled=False),
         files.read_essays(spark, args.essays, ("test",)), files.read_submission(spark, args.template),

@@ -75,6 +75,6 @@ def write_folds_of(kept: DataFrame, root: str) -> DataFrame:
 
 def read_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """All ``preds_<fold>`` folders under ``root``: ``discourse_id, fold`` and the class columns."""
-    df = files.read_csv_text(spark, f"{root.rstrip('/')}/preds_*")
-    fold = F.regexp_extract(F.col("_metadata.file_path"), r"/preds_(\d+)/", 1).cast("int")
+    df = files.read_csv_text(spark, f"{root.rstrip('/')}/preds_*", ["discourse_id", *CLASSES])
+    fold = F.regexp_extract(F.col("file"), r"/preds_(\d+)/", 1).cast("int")
     return df.select("discourse_id", fold.alias("fold"), *(F.col(c).cast("double").alias(c) for c in CLASSES))

@@ -27,24 +27,33 @@ CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
              "nullValue": "", "emptyValue": '""', "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as a string, bound by header name."""
-    return spark.read.options(**CSV_READ).csv(path)
+def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``columns`` as strings, bound by the header of the ``file`` that each row is in.
+
+    Files read together may order their columns differently, so they are read without a
+    header, and the row that holds all names of ``columns`` is taken as its file's header.
+    """
+    raw = spark.read.options(**CSV_READ).option("header", "false").csv(path)
+    values = F.array(*raw.columns)
+    rows = raw.select(F.col("_metadata.file_path").alias("file"), values.alias("values"))
+    is_header = F.forall(F.array(*map(F.lit, columns)), lambda name: F.array_contains("values", name))
+    headers = rows.where(F.coalesce(is_header, F.lit(False))).groupBy("file").agg(F.first("values").alias("names"))
+    lacking = rows.select("file").distinct().join(headers, "file", "left_anti").first()
+    if lacking:
+        raise ValueError(f"{lacking['file']} lacks some of the columns {columns}")
+    return rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file").select(
+        "file", *(F.get("values", (F.array_position("names", c) - 1).cast("int")).alias(c) for c in columns))
 
 
 def read_discourses(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """A passages CSV as ``discourse_id, essay_id, discourse_text, discourse_type[, label]``."""
     cols = PASSAGE_COLUMNS if labelled else PASSAGE_COLUMNS[:4]
-    df = read_csv_text(spark, path)
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"passages file lacks columns {missing}")
-    return df.select(*cols)
+    return read_csv_text(spark, path, cols).select(*cols)
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """A prediction table or its template: id as text, class columns as doubles."""
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, ["discourse_id", *CLASS_COLUMNS])
     return df.select(F.col("discourse_id"), *(F.col(c).cast("double").alias(c) for c in CLASS_COLUMNS))
 
 
@@ -93,7 +102,7 @@ def write_folds(folded: DataFrame, path: str) -> None:
 
 
 def read_folds(spark: SparkSession, path: str) -> DataFrame:
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, [*PASSAGE_COLUMNS, "kfold"])
     return df.select(*PASSAGE_COLUMNS, F.col("kfold").cast("int"))
 
 
