@@ -1,5 +1,9 @@
 """Fold assignment: loads of the greedy rule, whole essays, stratum balance."""
 
+import hashlib
+import random
+import statistics
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +85,108 @@ def test_stratified_folds_balance(spark, scale):
     assert folds.balance_score(folded, 5).first()[0] <= hash_score(rows)
 
 
+def h(text):
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
+
+
+def plain_stratified_folds(rows, k, bucket_essays):
+    """The placement written out plainly over ``(essay, stratum)`` rows, whole score each time."""
+    counts = defaultdict(Counter)
+    for essay, stratum in rows:
+        counts[essay][stratum] += 1
+    strata = sorted({s for _, s in rows})
+
+    def spread(e):
+        n = [counts[e][s] for s in strata]
+        return len(n) * sum(x * x for x in n) - sum(n) ** 2
+
+    def place(essays, start, weight):
+        folds_now = [Counter(f) for f in start]
+        totals = sum(folds_now, Counter())
+        for e in essays:
+            for s, n in counts[e].items():
+                totals[s] += n * weight
+        chosen = {}
+        for e in essays:
+            scores = []
+            for f in range(k):
+                shares = [[(folds_now[g][s] + (counts[e][s] * weight if g == f else 0)) / totals[s]
+                           for g in range(k)] for s in strata if totals[s]]
+                scores.append(sum(statistics.pstdev(x) for x in shares) / len(strata))
+            tied = [f for f in range(k) if scores[f] <= min(scores) + 1e-12]
+            f = min(tied, key=lambda i: (sum(folds_now[i].values()), i))
+            for s, n in counts[e].items():
+                folds_now[f][s] += n * weight
+            chosen[e] = f
+        return chosen, folds_now
+
+    order = sorted(counts, key=lambda e: (-spread(e), h("42:" + e), e))
+    head, others = order[:bucket_essays], order[bucket_essays:]
+    chosen, start = place(head, [Counter() for _ in range(k)], 1)
+    n_buckets = -(-len(others) // bucket_essays)
+    for b in range(n_buckets):
+        chosen |= place([e for e in others if h(e) % n_buckets == b], start, n_buckets)[0]
+    return chosen
+
+
+@pytest.mark.parametrize("bucket_essays", [15, 1000])
+def test_stratified_folds_follow_the_rule(spark, bucket_essays):
+    rows = train_passages(spark, data_dir("sf0.001")).dropDuplicates()
+    folded = folds.stratified_group_kfold(rows, 5, 42, bucket_essays=bucket_essays).collect()
+    want = plain_stratified_folds(
+        [(r["essay_id"], f"{r['discourse_type']}_{r['discourse_effectiveness']}") for r in folded], 5, bucket_essays)
+    assert {r["essay_id"]: r["kfold"] for r in folded} == want
+
+
+@pytest.mark.parametrize("n_essays", [5, 10, 60, 300])
+def test_stratified_folds_balance_random_essays(spark, n_essays):
+    every = train_passages(spark, data_dir("sf0.01")).dropDuplicates().toPandas()
+    for seed in range(3):
+        chosen = random.Random(seed).sample(sorted(every["essay_id"].unique()), n_essays)
+        rows = spark.createDataFrame(every[every["essay_id"].isin(chosen)].dropna())
+        folded = folds.stratified_group_kfold(rows, 5, 42)
+        assert folded.select("kfold").distinct().count() == 5
+        assert folds.balance_score(folded, 5).first()[0] <= hash_score(rows) + 1e-12
+
+
+def test_stratified_folds_take_any_number_of_strata(spark):
+    rows = spark.range(2400).selectExpr("cast(id as string) discourse_id", "cast(id div 8 as string) essay_id",
+                                        "cast(id % 1200 as string) discourse_type", "'Adequate' discourse_effectiveness")
+    folded = folds.stratified_group_kfold(rows, 5, 42, bucket_essays=100)
+    assert folded.count() == 2400 and folded.select("essay_id", "kfold").distinct().count() == 300
+
+
+def test_stratified_folds_of_nothing(spark):
+    rows = train_passages(spark, data_dir("sf0.001")).limit(0)
+    assert folds.stratified_group_kfold(rows).count() == 0
+
+
+def test_new_essays_join_without_moving_old_ones(spark):
+    old = [("old1", 0)] * 4 + [("old2", 1)] * 1 + [("old3", 2)] * 3
+    folded = spark.createDataFrame([(f"o{i}", e, f) for i, (e, f) in enumerate(old)],
+                                   "discourse_id string, essay_id string, kfold int")
+    new = ["big"] * 3 + ["mid"] * 2 + ["small"] + ["old2"]
+    added = folds.extend_folds(folded, spark.createDataFrame(
+        [(f"n{i}", e) for i, e in enumerate(new)], "discourse_id string, essay_id string"), 3).collect()
+    # Loads start at 4, 2 (with the late row of old2) and 3: big goes to 1, mid to 2, small to 0.
+    assert len(added) == 7
+    assert {r["essay_id"]: r["kfold"] for r in added} == {"old2": 1, "big": 1, "mid": 2, "small": 0}
+
+
+def test_extend_folds_keeps_every_row(spark):
+    rows = fold_jobs.extend_folds(spark, data_dir("sf0.01"))
+    base = train_passages(spark, data_dir("sf0.01")).dropDuplicates()
+    assert rows.count() == base.count() and rows.select("is_new").distinct().count() == 2
+    assert rows.select("essay_id", "kfold").distinct().count() == base.select("essay_id").distinct().count()
+    sizes = {}
+    for r in rows.groupBy("is_new", "essay_id", "kfold").count().collect():
+        sizes.setdefault(r["is_new"], []).append((r["count"], r["kfold"]))
+    loads = [sum(n for n, f in sizes[False] if f == i) for i in range(5)]
+    for n in sorted((n for n, _ in sizes[True]), reverse=True):
+        loads[loads.index(min(loads))] += n
+    assert [sum(n for n, f in sizes[False] + sizes[True] if f == i) for i in range(5)] == loads
+
+
 def test_step_budget_example(spark):
     # 21 training rows outside fold 0; folds 1-4 hold them.
     rows = spark.createDataFrame([(f"{i}", 0 if i < 4 else 1 + i % 4) for i in range(25)],

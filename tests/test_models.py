@@ -12,6 +12,8 @@ from conftest import data_dir
 from textfold.operators import models
 from textfold.operators.vectors import share_log_loss
 from textfold.plans import model_jobs
+from textfold.plans.score_jobs import read_fold_predictions
+from textfold.sources.tables import table, train_passages
 
 
 def test_planted_signal_is_learned(spark):
@@ -78,3 +80,74 @@ def test_hashed_bow_scores_identical_texts_identically(spark):
     scored = model_jobs.hashed_bow_classifier(spark, d)
     rows = scored.collect()
     assert all(abs(r["p_ineffective"] + r["p_adequate"] + r["p_effective"] - 1) < 1e-9 for r in rows)
+
+
+def made_up_features(spark, flipped_fold=None):
+    """Made-up samples in five folds; ``flipped_fold`` gets other labels."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        fold, label = i % 5, rnd.randrange(3)
+        x = [rnd.gauss(label, 1), rnd.gauss(0, 1)]
+        rows.append((f"d{i}", (label + 1) % 3 if fold == flipped_fold else label, x, fold))
+    return spark.createDataFrame(rows, "discourse_id string, label int, features array<double>, kfold int")
+
+
+def coefficients(path):
+    return PipelineModel.load(path).stages[-1].coefficientMatrix.toArray().tolist()
+
+
+def test_held_out_labels_do_not_touch_their_model(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    passages, essays, vectors = (table(spark, d, t) for t in ("train_discourses", "essays", "token_vectors"))
+    found = []
+    for flipped in (None, 2):
+        monkeypatch.setattr(model_jobs, "_folded_features", lambda *_: made_up_features(spark, flipped))
+        out = tempfile.mkdtemp(prefix="tf-cv-")
+        model_jobs.cross_validate(spark, passages, essays, vectors, out, max_iter=30)
+        found.append([coefficients(model_jobs.saved_model(spark, out, f)) for f in range(5)])
+    assert found[0][2] == found[1][2]
+    assert found[0][0] != found[1][0]
+
+
+def test_half_written_model_is_fitted_again(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    passages, essays, vectors = (table(spark, d, t) for t in ("train_discourses", "essays", "token_vectors"))
+    monkeypatch.setattr(model_jobs, "_folded_features", lambda *_: made_up_features(spark))
+    out = tempfile.mkdtemp(prefix="tf-cv-")
+    # What a run leaves that stopped while it saved its first model.
+    os.makedirs(os.path.join(out, "model_f0-stopped", "metadata"))
+    assert model_jobs.saved_model(spark, out, 0) is None
+    assert model_jobs.cross_validate(spark, passages, essays, vectors, out, max_iter=10).count() == 5
+    assert "stopped" not in model_jobs.saved_model(spark, out, 0)
+
+
+def test_submission_is_the_mean_of_the_fold_tables(spark):
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="tf-submit-")
+    got = {r[0]: r[1:] for r in model_jobs.train_and_submit(spark, d, out).collect()}
+    per_fold = read_fold_predictions(spark, out).collect()
+    assert got and len(per_fold) == 5 * len(got)
+    for name, probs in got.items():
+        assert abs(sum(probs) - 1) < 1e-9
+        own = [r for r in per_fold if r["discourse_id"] == name]
+        for c, p in zip(model_jobs.CLASS_COLUMNS, probs):
+            assert math.isclose(p, sum(r[c] for r in own) / 5, rel_tol=1e-12)
+    unmatched = spark.read.parquet(os.path.join(out, "unmatched_ids")).count()
+    assert unmatched + len(got) == table(spark, d, "submission_template").count()
+    left_out = spark.read.parquet(os.path.join(out, "left_out")).count()
+    losses = spark.read.parquet(os.path.join(out, "fold_losses")).collect()
+    distinct = train_passages(spark, d).dropDuplicates().count()
+    assert all(r["n_train"] + r["n_valid"] + left_out == distinct for r in losses)
+
+
+def test_out_of_fold_report_adds_up(spark):
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="tf-oof-")
+    rows = model_jobs.out_of_fold_report(spark, d, out).collect()
+    assert all(r["pred_ineffective"] + r["pred_adequate"] + r["pred_effective"] == r["n_samples"] for r in rows)
+    folds = spark.read.parquet(os.path.join(out, "fold_losses")).collect()
+    n = sum(r["n_samples"] for r in rows)
+    assert n == sum(r["n_samples"] for r in folds)
+    assert math.isclose(sum(r["n_samples"] * r["mean_loss"] for r in rows),
+                        sum(r["n_samples"] * r["log_loss"] for r in folds), rel_tol=1e-9)

@@ -223,3 +223,28 @@ __all__ = ["CLASS_NAMES", "approx_distinct_texts_by_type", "column_info", "confl
            "describe_all", "duplicate_rows", "flag_text", "label_audit", "label_conflicts",
            "preview", "stratum_counts", "text_counts", "text_length_by_type", "top_duplicates",
            "top_words", "value_counts", "with_label"]
+
+
+def repeated_text_leakage(folded: DataFrame, test: DataFrame) -> DataFrame:
+    """Per held-out fold, and for the test file: passages whose type and text the model was trained on.
+
+    Rows are first counted per (type, text, label, fold), so a text repeated any number of times
+    is a few rows when its folds are compared. Passages without a text count nowhere.
+    """
+    text = ["discourse_type", "discourse_text"]
+    rows = folded.select(*text, F.col("discourse_effectiveness").alias("label"), "kfold").unionByName(
+        test.select(*text, F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("kfold")))
+    counts = rows.groupBy(*text, "label", "kfold").agg(F.count(F.lit(1)).alias("n"))
+    places = counts.groupBy(*text).agg(F.collect_list(F.struct("label", "kfold", "n")).alias("places"))
+    one = places.select("discourse_text", "places", F.explode("places").alias("own"))
+
+    def trained_on(other: Column) -> Column:
+        return other["kfold"].isNotNull() & ~other["kfold"].eqNullSafe(F.col("own.kfold"))
+
+    n = F.when(F.col("discourse_text").isNotNull(), F.col("own.n")).otherwise(0)
+    seen = F.exists("places", trained_on)
+    same = F.exists("places", lambda o: trained_on(o) & o["label"].eqNullSafe(F.col("own.label")))
+    is_test = F.col("own.kfold").isNull()
+    return one.groupBy(F.coalesce(F.col("own.kfold").cast("string"), F.lit("test")).alias("held_out")).agg(
+        F.sum(n).alias("n_passages"), F.sum(F.when(seen, n).otherwise(0)).alias("n_seen"),
+        F.sum(F.when(is_test, None).when(same, n).otherwise(0)).alias("n_seen_same_label"))

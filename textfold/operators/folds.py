@@ -6,9 +6,9 @@ on the histogram of essay sizes, which has at most ``sqrt(2N)`` entries: the
 quota of every (size, fold) pair is computed from it on the driver, broadcast,
 and essays are handed out by a distributed rank within their size.
 
-``stratified_group_kfold`` keeps those fold loads and, within each essay size,
-spreads each fold's quota evenly over the essays sorted by their per-stratum
-count vectors, so every stratum is spread evenly as well.
+``stratified_group_kfold`` places essays one at a time where the stratum balance
+suffers least, side by side in hash buckets that all start from the folds of the
+essays that weigh most.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from __future__ import annotations
 import heapq
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textfold.functions.labels import stratum
@@ -25,8 +27,10 @@ from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
 from textfold.operators.ranking import global_rank
 from textfold.session import materialize
 
-# Upper bound on distinct strata collected to the driver to fix the vector order.
-MAX_STRATA = 1_000
+# Essays that one task places one after the other.
+BUCKET_ESSAYS = 1_000
+# Balance scores this close count as equal, so rounding never decides.
+SCORE_TIE = 1e-12
 
 
 def hash_folds(df: DataFrame, k: int = 5, group: str = "essay_id") -> DataFrame:
@@ -76,9 +80,13 @@ def _picks_for_size(loads: list[int], w: int, n: int) -> list[int]:
     return taken(lo)
 
 
-def greedy_quotas(histogram: list[tuple[int, int]], k: int) -> tuple[list[tuple[int, int, int]], list[int]]:
-    """Per (size, fold) the number of essays the greedy rule puts there, and the loads."""
-    loads = [0] * k
+def greedy_quotas(histogram: list[tuple[int, int]], k: int, loads: list[int] | None = None
+                  ) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """Per (size, fold) the number of essays the greedy rule puts there, and the loads.
+
+    ``loads`` are the rows already in each fold (none by default).
+    """
+    loads = list(loads or [0] * k)
     quotas = []
     for w, n in sorted(histogram, reverse=True):
         picks = _picks_for_size(loads, w, n)
@@ -88,22 +96,15 @@ def greedy_quotas(histogram: list[tuple[int, int]], k: int) -> tuple[list[tuple[
     return quotas, loads
 
 
-def group_kfold(rows: DataFrame, k: int = 5, group: str = "essay_id", seed: int = 42,
-                id_col: str = "discourse_id",
-                rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Add ``kfold``: every group in one fold, fold loads equal to the greedy rule's.
-
-    Which of several equal-sized groups lands where follows a seeded hash.
-    Fewer groups than folds is an error.
-    """
-    spark = rows.sparkSession
+def _essay_folds(rows: DataFrame, k: int, group: str, seed: int, loads: list[int] | None = None) -> DataFrame:
+    """``group, kfold`` by the greedy rule, starting from ``loads`` rows in each fold."""
     # One row per essay, written once: the histogram and the rank both read it.
     sizes = materialize(essay_sizes(rows, group))
     histogram = [(r["group_size"], r["n_essays"]) for r in
                  sizes.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
-    if sum(n for _, n in histogram) < k:
+    if loads is None and sum(n for _, n in histogram) < k:
         raise ValueError(f"cannot split {sum(n for _, n in histogram)} groups into {k} folds")
-    quotas, _ = greedy_quotas(histogram, k)
+    quotas, _ = greedy_quotas(histogram, k, loads)
     # Rank ranges in (size ascending, fold) order; ranks below follow the same order.
     starts, total = {}, 0
     for w, n in sorted(histogram):
@@ -116,13 +117,41 @@ def group_kfold(rows: DataFrame, k: int = 5, group: str = "essay_id", seed: int
         if q:
             ranges.append((w, f, lo, lo + q))
     # One row per (size, fold): bounded by the histogram, so safe to broadcast.
-    table = spark.createDataFrame(ranges, "group_size long, kfold int, lo long, hi long")
+    table = rows.sparkSession.createDataFrame(ranges, "group_size long, kfold int, lo long, hi long")
     ranked = global_rank(
         sizes.withColumn("_h", seeded_hash(group, seed)), ["group_size", "_h", group])
-    assigned = (ranked.join(F.broadcast(table), "group_size")
-                .filter((F.col("rank") >= F.col("lo")) & (F.col("rank") < F.col("hi")))
-                .select(group, "kfold"))
-    return salted_join(rows, assigned, [group], "inner", rows_per_split, salt_by=[id_col])
+    return (ranked.join(F.broadcast(table), "group_size")
+            .filter((F.col("rank") >= F.col("lo")) & (F.col("rank") < F.col("hi")))
+            .select(group, "kfold"))
+
+
+def group_kfold(rows: DataFrame, k: int = 5, group: str = "essay_id", seed: int = 42,
+                id_col: str = "discourse_id",
+                rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Add ``kfold``: every group in one fold, fold loads equal to the greedy rule's.
+
+    Which of several equal-sized groups lands where follows a seeded hash.
+    Fewer groups than folds is an error.
+    """
+    return salted_join(rows, _essay_folds(rows, k, group, seed), [group], "inner", rows_per_split,
+                       salt_by=[id_col])
+
+
+def extend_folds(folded: DataFrame, new_rows: DataFrame, k: int = 5, group: str = "essay_id", seed: int = 42,
+                 id_col: str = "discourse_id",
+                 rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Folds for ``new_rows``, whose groups join the folds of ``folded`` without moving any of them.
+
+    Rows of a group that ``folded`` already holds follow it there. The other groups join by
+    the rule of ``group_kfold``, starting from the rows that each fold then has.
+    """
+    known = folded.select(group, "kfold").distinct()
+    late = salted_join(new_rows, known, [group], "inner", rows_per_split, salt_by=[id_col])
+    fresh = salted_join(new_rows, known, [group], "left_anti", rows_per_split, salt_by=[id_col])
+    sizes = dict(folded.select("kfold").unionByName(late.select("kfold"))
+                 .groupBy("kfold").agg(F.count(F.lit(1))).collect())
+    joined = _essay_folds(fresh, k, group, seed, [sizes.get(f, 0) for f in range(k)])
+    return late.unionByName(salted_join(fresh, joined, [group], "inner", rows_per_split, salt_by=[id_col]))
 
 
 def balance_score(folded: DataFrame, k: int = 5) -> DataFrame:
@@ -142,75 +171,79 @@ def balance_score(folded: DataFrame, k: int = 5) -> DataFrame:
     return std.agg(F.avg("std").alias("balance_score"))
 
 
-def _stride(n: int) -> int:
-    """A step near ``n / golden ratio`` that is coprime with ``n`` (so stepping visits all)."""
-    if n <= 2:
-        return 1
-    c = max(1, int(round(n * 0.6180339887498949)))
-    while math.gcd(c, n) != 1:
-        c += 1
-    return c
+def _place_essays(rows: pd.DataFrame, k: int, n_strata: int, weight: int, head_rows: list[int]) -> pd.DataFrame:
+    """Place one bucket's essays, each into the fold where the stratum balance suffers least.
+
+    ``rows`` holds ``_essay, _spread, _h, _stratum, n`` and, in ``_head``, the rows of that
+    stratum already in each fold (``head_rows``: of all strata). A row stands for ``weight`` rows.
+    """
+    rows = rows.sort_values(["_spread", "_h", "_essay"], ascending=[False, True, True], kind="stable")
+    strata, first_rows = np.unique(rows["_stratum"].to_numpy(dtype=str), return_index=True)
+    stratum_of = np.searchsorted(strata, rows["_stratum"].to_numpy(dtype=str))
+    counts = rows["n"].to_numpy(dtype=float) * weight
+    placed = np.stack(rows["_head"].to_numpy()[first_rows]).astype(float).T
+    totals = placed.sum(axis=0) + np.bincount(stratum_of, counts, len(strata))
+    loads = np.array(head_rows, dtype=float)
+    starts = np.flatnonzero(rows["_essay"].ne(rows["_essay"].shift()))
+    chosen = []
+    for lo, hi in zip(starts, [*starts[1:], len(rows)]):
+        s, n = stratum_of[lo:hi], counts[lo:hi]
+        # after[f]: shares of the essay's strata if it went to fold f; other strata don't change.
+        after = (placed[:, s] + np.eye(k)[:, :, None] * n) / totals[s]
+        score = after.std(axis=1).sum(axis=1) / n_strata
+        tied = np.flatnonzero(score <= score.min() + SCORE_TIE)
+        fold = tied[np.argmin(loads[tied])]
+        placed[fold, s] += n
+        loads[fold] += n.sum()
+        chosen.append(fold)
+    return pd.DataFrame({"_essay": rows["_essay"].to_numpy()[starts], "kfold": np.array(chosen, dtype="int32")})
 
 
 def stratified_group_kfold(rows: DataFrame, k: int = 5, seed: int = 42, group: str = "essay_id",
-                           id_col: str = "discourse_id",
+                           id_col: str = "discourse_id", bucket_essays: int = BUCKET_ESSAYS,
                            rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Add ``kfold`` keeping groups whole and spreading each type-and-label stratum.
 
-    Fold loads follow the greedy size rule of ``group_kfold`` (so every fold holds
-    nearly the same number of rows, which already spreads most strata). Within
-    each group size, essays are ordered by their count vector over the strata
-    (rarest stratum first, most rows first, ties by a seeded hash); each fold's
-    quota of that size is then drawn evenly from the whole order (a golden-ratio
-    stride permutation), so look-alike essays land in different folds.
+    Essays are taken by decreasing deviation of their rows per stratum (ties by a seeded
+    hash), and each goes to the fold that leaves the strata most evenly spread. The first
+    ``bucket_essays``, which weigh most, are placed first. The others fall into hash buckets
+    of about that many essays. Each bucket goes on from those first folds by itself, as if all
+    other buckets looked like it, so that buckets are placed side by side. Only counts per
+    essay and stratum are moved, never passages.
     """
-    spark = rows.sparkSession
-    keyed = rows.withColumn("_stratum", F.coalesce(stratum(), F.lit("")))
-    # Rows per (essay, stratum), written once: both the strata list and the
-    # per-essay vectors are read from it instead of from the passages again.
-    per_essay = materialize(keyed.groupBy(group, "_stratum").agg(F.count(F.lit(1)).alias("n")))
-    strata_counts = per_essay.groupBy("_stratum").agg(F.sum("n").alias("n"))
-    strata = strata_counts.orderBy("n", "_stratum").limit(MAX_STRATA + 1).collect()
-    if len(strata) > MAX_STRATA:
-        raise ValueError("too many strata for stratified folds")
-    order = [r["_stratum"] for r in strata]
-    vectors = materialize(per_essay.groupBy(group).agg(
-        F.sum("n").alias("group_size"),
-        *(F.sum(F.when(F.col("_stratum") == F.lit(s), F.col("n")).otherwise(0)).alias(f"_c{i}")
-          for i, s in enumerate(order))))
-    histogram = [(r["group_size"], r["n_essays"]) for r in
-                 vectors.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
-    if sum(n for _, n in histogram) < k:
-        raise ValueError(f"cannot split {sum(n for _, n in histogram)} groups into {k} folds")
-    quotas, _ = greedy_quotas(histogram, k)
-    starts, total = {}, 0
-    for w, n in sorted(histogram):
-        starts[w] = total
-        total += n
-    # Per size: where its ranks start and a stride coprime with its essay count.
-    strides = [(w, starts[w], n, _stride(n)) for w, n in histogram]
-    # Per (size, fold): the fold's range of positions after the stride permutation.
-    ranges, seen = [], {}
-    for w, f, q in sorted(quotas):
-        lo = seen.get(w, 0)
-        seen[w] = lo + q
-        if q:
-            ranges.append((w, f, lo, lo + q))
-    stride_table = spark.createDataFrame(strides, "group_size long, start long, n long, stride long")
-    range_table = spark.createDataFrame(ranges, "group_size long, kfold int, lo long, hi long")
-    ranked = global_rank(
-        vectors.withColumn("_h", seeded_hash(group, seed)),
-        [F.col("group_size")] + [F.col(f"_c{i}").desc() for i in range(len(order))] + [F.col("_h"), F.col(group)])
-    # Position r of a size class moves to (r * stride) mod n, a bijection that spreads
-    # any contiguous block of positions evenly over the look-alike order, so every
-    # fold's quota takes essays from the whole range of stratum vectors.
-    # Both tables have one row per size or (size, fold): bounded by the histogram.
-    assigned = (ranked.join(F.broadcast(stride_table), "group_size")
-                .withColumn("_p", F.pmod((F.col("rank") - F.col("start")) * F.col("stride"), F.col("n")))
-                .join(F.broadcast(range_table), "group_size")
-                .filter((F.col("_p") >= F.col("lo")) & (F.col("_p") < F.col("hi")))
-                .select(group, "kfold"))
-    return salted_join(rows, assigned, [group], "inner", rows_per_split, salt_by=[id_col])
+    # Rows per (essay, stratum), written once: all steps below read it instead of the passages.
+    per_essay = materialize(rows.withColumn("_stratum", F.coalesce(stratum(), F.lit("")))
+                            .groupBy(F.col(group).alias("_essay"), "_stratum").agg(F.count(F.lit(1)).alias("n")))
+    n_strata = per_essay.select("_stratum").distinct().count()
+    # strata * sum(n^2) - sum(n)^2 orders essays as their standard deviation does, but exactly.
+    n, total = F.col("n").cast("decimal(18,0)"), F.sum("n").cast("decimal(18,0)")
+    order = materialize(per_essay.groupBy("_essay").agg(
+        (F.sum(n * n) * F.lit(n_strata).cast("decimal(10,0)") - total * total).alias("_spread"))
+        .withColumn("_h", seeded_hash("_essay", seed)))
+    # At most ``bucket_essays`` rows, so safe to broadcast.
+    head = materialize(order.orderBy(F.desc("_spread"), "_h", "_essay").limit(bucket_essays))
+    head_counts = per_essay.join(F.broadcast(head), "_essay")
+
+    def place(counts: DataFrame, bucket: Column, weight: int, head_rows: list[int]) -> DataFrame:
+        return counts.withColumn("_bucket", bucket).groupBy("_bucket").applyInPandas(
+            lambda pdf: _place_essays(pdf, k, n_strata, weight, head_rows), f"_essay {essay_type}, kfold int")
+
+    essay_type = rows.schema[group].dataType.simpleString()
+    nothing = F.array_repeat(F.lit(0).cast("bigint"), k)
+    placed = materialize(place(head_counts.withColumn("_head", nothing), F.lit(0), 1, [0] * k))
+    n_others = order.count() - head.count()
+    if n_others:
+        in_fold = [F.sum(F.when(F.col("kfold") == f, F.col("n")).otherwise(0)) for f in range(k)]
+        head_folds = materialize(head_counts.select("_essay", "_stratum", "n").join(F.broadcast(placed), "_essay"))
+        head_rows = list(head_folds.agg(*in_fold).first())
+        n_buckets = math.ceil(n_others / bucket_essays)
+        others = (per_essay.join(order.join(F.broadcast(head.select("_essay")), "_essay", "left_anti"), "_essay")
+                  .join(head_folds.groupBy("_stratum").agg(F.array(*in_fold).alias("_head")), "_stratum", "left")
+                  .withColumn("_head", F.coalesce("_head", nothing)))
+        placed = placed.unionByName(materialize(
+            place(others, F.pmod(portable_hash("_essay"), F.lit(n_buckets)), n_buckets, head_rows)))
+    return salted_join(rows, placed.withColumnRenamed("_essay", group), [group], "inner", rows_per_split,
+                       salt_by=[id_col])
 
 
 def split_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:

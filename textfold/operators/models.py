@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textfold.functions.text import VOCAB_SIZE
@@ -73,11 +73,15 @@ def probabilities(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (
     return scored.select(*keep, *(F.col("_p")[i].alias(c) for i, c in enumerate(PROBS)))
 
 
-def mean_log_loss(scored: DataFrame, label: str = "label") -> float:
-    """Mean clipped ``-ln p[label]`` of rows carrying ``p_*`` columns."""
+def sample_loss(label: str = "label") -> Column:
+    """Clipped ``-ln p[label]`` of a row carrying ``p_*`` columns."""
     p = F.element_at(F.array(*(F.col(c) for c in PROBS)), F.col(label) + 1)
-    loss = -F.log(F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS)))
-    value = scored.agg(F.avg(loss)).first()[0]
+    return -F.log(F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS)))
+
+
+def mean_log_loss(scored: DataFrame, label: str = "label") -> float:
+    """Mean of ``sample_loss`` over all rows; NaN without rows."""
+    value = scored.agg(F.avg(sample_loss(label))).first()[0]
     return float("nan") if value is None else float(value)
 
 

@@ -53,6 +53,21 @@ def attach_essay(passages: DataFrame, essays: DataFrame, split: str = "train",
     return attached, quarantined
 
 
+def left_out(passages: DataFrame, essays: DataFrame, split: str = "train",
+             rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Distinct passages that give no sample, whole, with what they lack: ``no_text``, ``no_essay``.
+
+    An essay filed only in the other folder is lacking; an empty text is a text. Different rows with
+    one id are judged one by one.
+    """
+    known = essays_of(essays, split).select("essay_id").distinct().withColumn("_has_essay", F.lit(True))
+    joined = salted_join(passages.dropDuplicates(), known, ["essay_id"], "left", rows_per_split,
+                         key_source=passages)
+    return (joined.withColumn("no_text", F.col("discourse_text").isNull())
+            .withColumn("no_essay", F.col("_has_essay").isNull())
+            .drop("_has_essay").filter(F.col("no_text") | F.col("no_essay")))
+
+
 def _essay_tokens(essays: DataFrame, split: str, keep: int | None) -> DataFrame:
     tokens = spread(essays_of(essays, split)).select(
         "essay_id", hashed_tokens("essay_text").alias("_essay_ids"))

@@ -8,14 +8,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textfold.functions.text import seeded_hash
-from textfold.operators import folds
+from textfold.functions.text import portable_hash, seeded_hash
+from textfold.operators import audit, folds
 from textfold.operators.ranking import global_rank
 from textfold.operators.models import workspace
 from textfold.operators.rows import distinct_by_id
 from textfold.session import materialize
 from textfold.sources import files
-from textfold.sources.tables import PASSAGE_COLUMNS, train_passages
+from textfold.sources.tables import PASSAGE_COLUMNS, test_passages, train_passages
 
 K = 5
 SEED = 42
@@ -84,6 +84,35 @@ def stratified_group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_folds(train_passages(spark, data_dir)).select("discourse_id", "essay_id", "kfold")
 
 
+def stratified_group_kfold_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same folds for passages whose ids may repeat: every distinct row counts on its own."""
+    rows = train_passages(spark, data_dir).dropDuplicates()
+    return folds.stratified_group_kfold(rows, K, SEED).select("discourse_id", "essay_id", "kfold")
+
+
+def extend_folds(spark: SparkSession, data_dir: str, folded: DataFrame | None = None) -> DataFrame:
+    """Let newly labelled essays join existing folds, so that saved fold models stay honest.
+
+    ``folded`` is the existing folded table (``essay_id, kfold`` and one row per passage).
+    Without it, about a tenth of the essays, chosen by hash, count as new, and the others
+    are in the hash fold of their id.
+    """
+    rows = train_passages(spark, data_dir).dropDuplicates().select("discourse_id", "essay_id")
+    if folded is None:
+        is_new = F.pmod(portable_hash(F.concat(F.lit("new:"), "essay_id")), F.lit(10)) == 0
+        folded, rows = folds.hash_folds(rows.filter(~is_new), K), rows.filter(is_new)
+    added = folds.extend_folds(folded, rows, K, seed=SEED)
+    columns = ["discourse_id", "essay_id", "is_new", "kfold"]
+    return (folded.withColumn("is_new", F.lit(False)).select(*columns)
+            .unionByName(added.withColumn("is_new", F.lit(True)).select(*columns)))
+
+
+def repeated_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out and test passages repeat a text the model was trained on (hash folds)."""
+    folded = folds.hash_folds(train_passages(spark, data_dir).dropDuplicates(), K)
+    return audit.repeated_text_leakage(folded, test_passages(spark, data_dir).dropDuplicates())
+
+
 def create_folds_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The folded passages file: every distinct passage with a stratified fold.
 

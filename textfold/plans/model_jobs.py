@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 import os
+import sys
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ from textfold.operators import sequences as seq
 from textfold.operators import vectors as vec
 from textfold.operators.checkpoints import DELTA, PATIENCE
 from textfold.operators.rows import distinct_by_id
+from textfold.operators.scores import average_folds
 from textfold.plans.sample_jobs import MAX_LEN, bag_of_tokens, unlabelled_bag_of_tokens
+from textfold.plans.score_jobs import read_fold_predictions
 from textfold.session import materialize
 from textfold.sources import files
 from textfold.sources.tables import essays, table, test_passages, train_passages
@@ -103,14 +107,46 @@ def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[in
     return out, losses
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled sample scored by the classifier trained without its fold."""
+def add_to_report(rows: DataFrame, output: str, name: str, run_id: str) -> None:
+    """Append ``rows`` under the run's id to the table ``<output>/<name>``; nothing there is replaced."""
+    rows.select(F.lit(run_id).alias("run_id"), "*").write.mode("append").parquet(os.path.join(output, name))
+
+
+def _scored_out_of_fold(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     folded = _folded_features(spark, train_passages(spark, data_dir), essays(spark, data_dir),
                               table(spark, data_dir, "token_vectors"))
-    rows, _ = out_of_fold(folded)
+    rows, losses = out_of_fold(folded)
+    if output:
+        sizes = rows.groupBy(F.col("kfold").alias("fold")).agg(F.count(F.lit(1)).alias("n_samples"))
+        found = spark.createDataFrame(losses, "fold int, log_loss double")
+        add_to_report(sizes.join(found, "fold"), output, "fold_losses", uuid.uuid4().hex)
     return rows
 
 
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each labelled sample scored by the classifier trained without its fold.
+
+    With ``output`` each fold's sample count and log loss are added to ``<output>/fold_losses``.
+    """
+    return _scored_out_of_fold(spark, data_dir, output)
+
+
+def out_of_fold_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per passage type and true label: what the held-out models predict, and their mean loss.
+
+    ``output`` as in ``out_of_fold_predictions``.
+    """
+    scored = _scored_out_of_fold(spark, data_dir, output)
+    named = distinct_by_id(train_passages(spark, data_dir)).select(
+        "discourse_id", "discourse_type", "discourse_effectiveness")
+    probs = F.array(*PROBS)
+    predicted = F.array_position(probs, F.array_max(probs)) - 1
+    return (scored.join(named, "discourse_id").groupBy("discourse_type", "discourse_effectiveness").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        *(F.count_if(predicted == i).alias(f"pred_{c.lower()}") for i, c in enumerate(CLASS_COLUMNS)),
+        F.avg(models.sample_loss("label")).alias("mean_loss")))
+
+
 def hashed_bow_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """A softmax classifier on hashed token counts of type + text, applied to test passages."""
     train_rows = seq.passage_rows(train_passages(spark, data_dir), True).filter(
@@ -123,35 +159,57 @@ def hashed_bow_classifier(spark: SparkSession, data_dir: str, model_path: str |
     return models.probabilities(model, test, ("discourse_id",))
 
 
+HISTORY_SCHEMA = "run_id string, fold int, step long, valid_loss double, model string"
+
+
+def saved_model(spark: SparkSession, output: str, fold: int) -> str | None:
+    """Path of the fold's finished model under ``output``, or None.
+
+    A model counts only once the loss history names it, and the history is written last, as one
+    file. What a stopped run left half-written is therefore never loaded.
+    """
+    path = os.path.join(output, "history")
+    if not _exists(spark, path):
+        return None
+    found = (spark.read.schema(HISTORY_SCHEMA).parquet(path).filter(F.col("fold") == F.lit(fold))
+             .agg(F.min("model")).first()[0])
+    return found and os.path.join(output, found)
+
+
 def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
                    output: str, k: int = K, eval_every: int = EVAL_EVERY,
                    max_iter: int = MAX_ITER) -> DataFrame:
     """Per held-out fold: fit on the other folds with early stopping, save, report log loss.
 
-    Models go to ``<output>/model_f<fold>`` and each run's validation history to
-    ``<output>/history/fold=<fold>``. A fold whose model already exists is not
-    refitted, so a rerun after a stop resumes with the missing folds.
+    The held-out fold has no part in its model: the number of solver iterations is chosen on the
+    next fold with a model of the remaining ones, then the model is fitted on all but the
+    held-out fold. Models and the table ``history`` of those validation losses go to ``output``. A
+    rerun fits only folds without a finished model. The tables ``fold_losses`` and ``left_out``
+    there receive the result and the passages without a text or an essay.
     """
+    run_id = uuid.uuid4().hex
+    add_to_report(seq.left_out(passages, essay_table, "train"), output, "left_out", run_id)
     folded = _folded_features(spark, passages, essay_table, vectors)
     data = models.dense_features(folded)
     results = []
     for f in range(k):
         train, valid = data.filter(F.col("kfold") != f), data.filter(F.col("kfold") == f)
-        path = os.path.join(output, f"model_f{f}")
-        if _exists(spark, path):
-            model = PipelineModel.load(path)
-        else:
-            fit = models.fit_early_stopping(train, valid, eval_every, max_iter, PATIENCE, DELTA)
-            model = fit.model
-            model.write().overwrite().save(path)
-            run_id = f"f{f}-{os.path.basename(output.rstrip('/'))}"
-            history = spark.createDataFrame(
-                [(run_id, f, step, loss) for step, loss in fit.history],
-                "run_id string, fold int, step long, valid_loss double")
-            history.write.mode("overwrite").parquet(os.path.join(output, "history", f"fold={f}"))
-        loss = models.mean_log_loss(models.probabilities(model, valid, ("label",)))
+        path = saved_model(spark, output, f)
+        if path is None:
+            inner = F.col("kfold") == (f + 1) % k
+            tried = models.fit_early_stopping(train.filter(~inner), train.filter(inner), eval_every, max_iter,
+                                              PATIENCE, DELTA)
+            name = f"model_f{f}-{run_id}"
+            path = os.path.join(output, name)
+            models.fit(train, tried.best_step or max_iter).write().save(path)
+            history = spark.createDataFrame([(run_id, f, step, loss, name) for step, loss in tried.history],
+                                            HISTORY_SCHEMA)
+            history.coalesce(1).write.mode("append").parquet(os.path.join(output, "history"))
+        loss = models.mean_log_loss(models.probabilities(PipelineModel.load(path), valid, ("label",)))
         results.append((f, train.count(), valid.count(), loss))
-    return spark.createDataFrame(results, "fold int, n_train long, n_valid long, valid_log_loss double")
+    found = spark.createDataFrame(results, "fold int, n_train long, n_valid long, valid_log_loss double")
+    add_to_report(found, output, "fold_losses", run_id)
+    return found
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -169,20 +227,27 @@ def cross_validated_training(spark: SparkSession, data_dir: str, output: str | N
 
 
 def predict_fold(spark: SparkSession, passages: DataFrame, essay_table: DataFrame, template: DataFrame,
-                 vectors: DataFrame, model_path: str, output: str | None, fold: int
+                 vectors: DataFrame, models_dir: str, output: str | None, fold: int
                  ) -> tuple[DataFrame, DataFrame]:
     """Score test passages with one fold's model, matched to the template by id.
 
     Returns ``(predictions, unmatched template ids)``; with ``output`` the
     predictions are written to ``<output>/preds_<fold>``, replacing only that fold.
     """
-    model = PipelineModel.load(model_path)
     feats, _ = unlabelled_features(passages, essay_table, vectors)
-    probs = models.probabilities(model, models.dense_features(feats), ("discourse_id",))
+    return _predict_features(feats, template, models_dir, output, fold)
+
+
+def _predict_features(feats: DataFrame, template: DataFrame, models_dir: str, output: str | None, fold: int
+                      ) -> tuple[DataFrame, DataFrame]:
+    path = saved_model(feats.sparkSession, models_dir, fold)
+    if path is None:
+        raise ValueError(f"{models_dir} holds no finished model of fold {fold}")
+    probs = models.probabilities(PipelineModel.load(path), models.dense_features(feats), ("discourse_id",))
     scores = probs.select("discourse_id", *(F.col(p).alias(c) for p, c in zip(PROBS, CLASS_COLUMNS)))
     ids = template.select("discourse_id")
     preds = ids.join(scores, "discourse_id")
-    unmatched = ids.join(scores.select("discourse_id"), "discourse_id", "left_anti")
+    unmatched = ids.join(feats.select("discourse_id"), "discourse_id", "left_anti")
     if output:
         files.write_predictions(preds, output, fold)
     return preds, unmatched
@@ -192,19 +257,45 @@ def predict_test_set(spark: SparkSession, data_dir: str, fold: int = 0, output:
                      models_dir: str | None = None) -> DataFrame:
     """Score every test passage with fold ``fold``'s saved model and write its prediction table.
 
-    Without ``models_dir`` the fold models are first produced by five-fold training.
+    Without ``models_dir`` the fold models are first produced by five-fold training. The template ids
+    without a usable passage are added to the table ``unmatched_ids`` beside the predictions.
     """
     if models_dir is None:
         models_dir = models.workspace(spark, "cv")
         cross_validated_training(spark, data_dir, models_dir)
     out = output or models_dir
-    preds, _ = predict_fold(spark, test_passages(spark, data_dir), essays(spark, data_dir),
-                            table(spark, data_dir, "submission_template"),
-                            table(spark, data_dir, "token_vectors"),
-                            os.path.join(models_dir, f"model_f{fold}"), out, fold)
+    preds, unmatched = predict_fold(spark, test_passages(spark, data_dir), essays(spark, data_dir),
+                                    table(spark, data_dir, "submission_template"),
+                                    table(spark, data_dir, "token_vectors"), models_dir, out, fold)
+    add_to_report(unmatched, out, "unmatched_ids", uuid.uuid4().hex)
     return preds
 
 
+def submit(spark: SparkSession, labelled: DataFrame, test: DataFrame, essay_table: DataFrame,
+           template: DataFrame, vectors: DataFrame, output: str) -> DataFrame:
+    """Train the fold models, score the test passages with each and average them per template id.
+
+    ``output`` receives what ``cross_validate`` writes, each model's ``preds_<fold>`` and the tables
+    ``left_out_test`` and ``unmatched_ids``: test passages without a text or an essay, and template ids
+    without a usable passage.
+    """
+    run_id = uuid.uuid4().hex
+    cross_validate(spark, labelled, essay_table, vectors, output)
+    feats = materialize(unlabelled_features(test, essay_table, vectors)[0])
+    for f in range(K):
+        _, unmatched = _predict_features(feats, template, output, output, f)
+    add_to_report(unmatched, output, "unmatched_ids", run_id)
+    add_to_report(seq.left_out(test, essay_table, "test"), output, "left_out_test", run_id)
+    return average_folds(read_fold_predictions(spark, output)).drop("n_folds")
+
+
+def train_and_submit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From labelled passages to the finished submission: five fold models, averaged."""
+    return submit(spark, train_passages(spark, data_dir), test_passages(spark, data_dir),
+                  essays(spark, data_dir), table(spark, data_dir, "submission_template"),
+                  table(spark, data_dir, "token_vectors"), output or models.workspace(spark, "submission"))
+
+
 def main_train(argv: list[str] | None = None) -> None:
     """Entry point: five-fold training from a labelled passages CSV and an essay folder."""
     p = argparse.ArgumentParser(description="Cross-validated passage classifier training")
@@ -228,29 +319,44 @@ def main_predict(argv: list[str] | None = None) -> None:
     p.add_argument("--essays", required=True, help="folder holding the test/ essay files")
     p.add_argument("--template", required=True, help="submission template CSV")
     p.add_argument("--vectors", required=True, help="token vector table (Parquet)")
-    p.add_argument("--models", required=True, help="folder with model_f<fold>")
+    p.add_argument("--models", required=True, help="output folder of the training")
     p.add_argument("--output", required=True, help="folder for preds_<fold>")
     args = p.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
     _, unmatched = predict_fold(
         spark, files.read_discourses(spark, args.passages, labelled=False),
         files.read_essays(spark, args.essays, ("test",)), files.read_submission(spark, args.template),
-        spark.read.parquet(args.vectors), os.path.join(args.models, f"model_f{args.fold}"),
-        args.output, args.fold)
+        spark.read.parquet(args.vectors), args.models, args.output, args.fold)
     print(f"template ids without a usable passage: {unmatched.count()}")
 
 
-__all__ = ["cross_validate", "cross_validated_training", "hashed_bow_classifier", "main_predict",
-           "main_train", "out_of_fold_predictions", "predict_proba", "predict_test_set", "train_classifier"]
+def main_submit(argv: list[str] | None = None) -> None:
+    """Entry point: train on the labelled CSV, score the test CSV, write the submission CSV."""
+    p = argparse.ArgumentParser(description="Train fold models and write the averaged submission")
+    p.add_argument("--passages", required=True, help="labelled passages CSV")
+    p.add_argument("--test-passages", required=True, help="test passages CSV")
+    p.add_argument("--essays", required=True, help="folder holding train/ and test/ essay files")
+    p.add_argument("--template", required=True, help="submission template CSV")
+    p.add_argument("--vectors", required=True, help="token vector table (Parquet)")
+    p.add_argument("--output", required=True, help="folder for models, reports, preds_<fold> and submission")
+    args = p.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    result = submit(spark, files.read_discourses(spark, args.passages),
+                    files.read_discourses(spark, args.test_passages, labelled=False),
+                    files.read_essays(spark, args.essays), files.read_submission(spark, args.template),
+                    spark.read.parquet(args.vectors), args.output)
+    files.write_csv(result, os.path.join(args.output, "submission"))
+
+
+COMMANDS = {"train": main_train, "predict": main_predict, "submit": main_submit}
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``python -m textfold.plans.model_jobs train|predict ...``"""
-    import sys
+    """``python -m textfold.plans.model_jobs train|predict|submit ...``"""
     args = list(sys.argv[1:] if argv is None else argv)
-    if not args or args[0] not in ("train", "predict"):
-        raise SystemExit("usage: python -m textfold.plans.model_jobs train|predict [options]")
-    (main_train if args[0] == "train" else main_predict)(args[1:])
+    if not args or args[0] not in COMMANDS:
+        raise SystemExit(f"usage: python -m textfold.plans.model_jobs {'|'.join(COMMANDS)} [options]")
+    COMMANDS[args[0]](args[1:])
 
 
 if __name__ == "__main__":

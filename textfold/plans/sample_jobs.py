@@ -45,6 +45,16 @@ def text_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select("discourse_id", first_segment().alias("first_text"), "essay_text")
 
 
+def left_out_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled and test passage that sample preparation leaves out, and what it lacks."""
+    e = essays(spark, data_dir)
+    train = seq.left_out(train_passages(spark, data_dir), e, "train")
+    test = seq.left_out(test_passages(spark, data_dir), e, "test")
+    return (train.select(F.lit("train").alias("file"), "*")
+            .unionByName(test.select(F.lit("test").alias("file"), "*",
+                                     F.lit(None).cast("string").alias("discourse_effectiveness"))))
+
+
 def prepare_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model sample per usable labelled passage (ids, segment ids, label, length)."""
     samples, _ = train_samples(spark, data_dir)
