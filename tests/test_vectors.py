@@ -111,3 +111,23 @@ def test_attention_weights_are_relative_to_the_row(spark):
     got = {r[0]: r[1] for r in vec.attention_pool(df, vocab, head, keys=("essay_id",)).collect()}
     assert np.allclose(got["a"], [-0.5, 2.0]) and np.allclose(got["b"], [50.0, 0.0])
     assert got["c"] == got["d"] == [0.0, 0.0]
+
+
+def test_large_vocabulary_gives_the_same_pools(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    framed = vector_jobs.essay_framed(spark, d).limit(20).persist()
+    words, attention = (table(spark, d, t) for t in ("token_vectors", "attention_weights"))
+
+    def pools():
+        found = (vec.mean_pool(framed, words, ("essay_id", "split")).collect()
+                 + vec.attention_pool(framed, words, attention).collect())
+        return {(i // 20, r["essay_id"], r["split"]): r["pooled"] for i, r in enumerate(found)}
+
+    small = pools()
+    n_positions = vec.encode_tokens(framed, words, "essay_id").count()
+    monkeypatch.setattr(vec, "MAX_VOCAB_BYTES", 1000)
+    large = pools()
+    assert small.keys() == large.keys() and len(small) == 40
+    for key, vector in small.items():
+        assert all(abs(a - b) < 1e-9 for a, b in zip(vector, large[key], strict=True))
+    assert vec.encode_tokens(framed, words, "essay_id").count() == n_positions

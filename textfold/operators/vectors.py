@@ -1,9 +1,7 @@
 """Token vectors, pooling, classifier heads and losses over tables of framed ids.
 
-Pooling never materialises a ``[length x dim]`` state matrix per row: framed ids
-are exploded in the map stage, the vocabulary table is joined by broadcast (its
-size is checked first), and the per-dimension sums are aggregated map-side by the
-row key, so only one pooled row per key is shuffled.
+Pooling looks up each row's vectors in a broadcast vocabulary, whose size is checked first.
+With a larger vocabulary, the framed ids are exploded and joined by token id instead.
 """
 
 from __future__ import annotations
@@ -14,15 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textfold.functions.vectors import clipped_log_loss, logsumexp, softmax
-from textfold.operators.joins import broadcast_if_small
+from textfold.operators.joins import salted_join
 
-# A vocabulary table is broadcast only up to this many rows.
-MAX_BROADCAST_VOCAB = 200_000
+# A vocabulary travels to every task only up to this size; a larger one is joined by token id.
+MAX_VOCAB_BYTES = 512 << 20
 
 
 def vector_dim(token_vectors: DataFrame, col: str = "vector") -> int:
@@ -30,23 +28,39 @@ def vector_dim(token_vectors: DataFrame, col: str = "vector") -> int:
     return int(token_vectors.select(F.max(F.size(col))).first()[0])
 
 
+def broadcast_rows(token_vectors: DataFrame) -> int:
+    """How many rows of this width ``MAX_VOCAB_BYTES`` hold, at eight bytes a number."""
+    return MAX_VOCAB_BYTES // (8 * max(1, vector_dim(token_vectors)))
+
+
+def _is_small(token_vectors: DataFrame) -> bool:
+    most = broadcast_rows(token_vectors)
+    return token_vectors.limit(most + 1).count() <= most
+
+
+def _with_vectors(positions: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Look up each position's ``token_id``; frequent tokens of a large vocabulary are split over tasks."""
+    if _is_small(vocab):
+        return positions.join(F.broadcast(vocab), "token_id", "left")
+    return salted_join(positions, vocab, ["token_id"], "left")
+
+
 def encode_tokens(framed: DataFrame, token_vectors: DataFrame, key: str = "discourse_id",
                   ids_col: str = "ids") -> DataFrame:
     """One row per framed position: ``key, pos, token_id, vector``."""
-    vocab = broadcast_if_small(token_vectors.select("token_id", "vector"), MAX_BROADCAST_VOCAB)
     exploded = framed.select(key, F.posexplode(ids_col).alias("pos", "token_id"))
-    return exploded.join(vocab, "token_id", "left").select(
+    return _with_vectors(exploded, token_vectors.select("token_id", "vector")).select(
         key, F.col("pos").cast("int"), F.col("token_id").cast("int"), "vector")
 
 
-def _weighted_sums(df: DataFrame, keys: Sequence[str], ids_col: str, vocab: DataFrame,
-                   dim: int, weight: str | None) -> DataFrame:
-    exploded = df.select(*keys, F.explode(ids_col).alias("token_id"))
-    joined = exploded.join(vocab, "token_id", "left")
-    w = F.coalesce(F.col(weight), F.lit(0.0)) if weight else F.lit(1.0)
-    sums = [F.sum(F.coalesce(F.col("vector")[d].cast("double"), F.lit(0.0)) * w).alias(f"_s{d}")
+def _positions(df: DataFrame, keys: Sequence[str], ids_col: str) -> DataFrame:
+    return df.select(*keys, F.posexplode(ids_col).alias("_pos", "token_id"))
+
+
+def _weighted_sums(joined: DataFrame, keys: Sequence[str], dim: int, weight: Column) -> DataFrame:
+    sums = [F.sum(F.coalesce(F.col("vector")[d].cast("double"), F.lit(0.0)) * weight).alias(f"_s{d}")
             for d in range(dim)]
-    return joined.groupBy(*keys).agg(F.sum(w).alias("_w"), *sums)
+    return joined.groupBy(*keys).agg(F.sum(weight).alias("_w"), *sums)
 
 
 class Vocabulary(NamedTuple):
@@ -55,12 +69,13 @@ class Vocabulary(NamedTuple):
     vectors: np.ndarray
 
 
-def vocabulary_matrix(token_vectors: DataFrame, max_rows: int = MAX_BROADCAST_VOCAB) -> Vocabulary:
+def vocabulary_matrix(token_vectors: DataFrame, max_rows: int | None = None) -> Vocabulary:
     """The vocabulary's ids and vectors as arrays; its size follows its rows, not its largest id.
 
     The table is a model parameter of bounded size: more than ``max_rows`` rows is
-    refused rather than shipped to every task.
+    refused rather than shipped to every task (by default what ``MAX_VOCAB_BYTES`` hold).
     """
+    max_rows = broadcast_rows(token_vectors) if max_rows is None else max_rows
     rows = sorted(token_vectors.select("token_id", "vector").limit(max_rows + 1).collect())
     if len(rows) > max_rows:
         raise ValueError(f"vocabulary has more than {max_rows} rows")
@@ -116,19 +131,19 @@ def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
     of ``ids`` and so play no part. Ids without a vector count as zero vectors.
 
-    ``method="lookup"`` sums each row's vectors inside Arrow batches, from the
-    (size-checked, broadcast) vocabulary: a row-local map with no shuffle. ``method="explode"`` does the same with built-in operators: explode,
-    broadcast join and a map-side combined aggregation per key. A ``matrix`` from
+    ``method="lookup"`` sums each row's vectors inside Arrow batches, from the broadcast
+    vocabulary: a row-local map with no shuffle. ``method="explode"``, which a vocabulary too large to
+    broadcast always takes, does the same by a join and an aggregation per key. A ``matrix`` from
     ``vocabulary_matrix`` can be passed in to reuse it across many calls.
     """
-    if method == "lookup":
+    if method == "lookup" and (matrix is not None or _is_small(token_vectors)):
         if matrix is None:
             matrix = vocabulary_matrix(token_vectors)
         pool = _pool_udf(df.sparkSession, matrix)
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)
-    vocab = broadcast_if_small(token_vectors.select("token_id", "vector"), MAX_BROADCAST_VOCAB)
-    sums = _weighted_sums(df, list(keys), ids_col, vocab, dim, None)
+    joined = _with_vectors(_positions(df, keys, ids_col), token_vectors.select("token_id", "vector"))
+    sums = _weighted_sums(joined, keys, dim, F.lit(1.0))
     denom = F.greatest(F.col("_w"), F.lit(1e-9))
     return sums.select(*keys, F.array(*(F.col(f"_s{d}") / denom for d in range(dim))).alias(out))
 
@@ -155,7 +170,7 @@ def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: D
     entry; each row's softmax is taken against its own largest score.
     """
     units = attention_weights.select("w", "b", "v").collect()
-    if method == "lookup":
+    if method == "lookup" and _is_small(token_vectors):
         matrix = vocabulary_matrix(token_vectors)
         w = np.array([u["w"] for u in units], dtype=np.float64)
         b = np.array([u["b"] for u in units], dtype=np.float64)
@@ -164,17 +179,18 @@ def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: D
         pool = _pool_udf(df.sparkSession, matrix, scores)
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
     dim = vector_dim(token_vectors)
-    bound = sum(abs(u["v"]) for u in units)
     score = F.lit(0.0)
     for u in units:
         wu = F.array(*(F.lit(float(x)) for x in u["w"]))
         dotp = F.aggregate(F.zip_with(F.col("vector"), wu, lambda h, a: h.cast("double") * a),
                            F.lit(0.0), lambda acc, x: acc + x)
         score = score + F.lit(float(u["v"])) * F.tanh(dotp + F.lit(float(u["b"])))
-    # |s| <= sum |v_u|, so shifting by that bound keeps exp() finite.
-    scored = token_vectors.select("token_id", "vector", F.exp(score - F.lit(bound)).alias("_e"))
-    vocab = broadcast_if_small(scored, MAX_BROADCAST_VOCAB)
-    sums = _weighted_sums(df, list(keys), ids_col, vocab, dim, "_e")
+    scored = token_vectors.select("token_id", "vector", score.alias("_score"))
+    # A key's rows are at most one frame long, so its largest score is found within the task.
+    joined = _with_vectors(_positions(df, keys, ids_col), scored).withColumn(
+        "_top", F.max("_score").over(Window.partitionBy(*keys)))
+    weight = F.coalesce(F.exp(F.col("_score") - F.col("_top")), F.lit(0.0))
+    sums = _weighted_sums(joined, keys, dim, weight)
     return sums.select(*keys, F.array(*(F.col(f"_s{d}") / F.col("_w") for d in range(dim))).alias(out))
 
 
