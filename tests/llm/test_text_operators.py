@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from conftest import data_dir
 from made_up_corpus import corpus, docs, no_docs
@@ -93,6 +94,23 @@ def test_main_text_of_pages(spark):
     assert texts == [(1, article), (1, article), (2, ""), (3, ""), (4, ("word " * 60_000).strip()), (5, "")]
 
 
+ARTICLE = "<h1>A title</h1><p>" + "One long paragraph of the story. " * 8 + "</p><p>" + "Another one, just as long. " * 8 + "</p>"
+SIDE = ("<aside class=sidebar><p>About the author, in a few words.</p></aside>"
+        "<section id=comments><article><p>" + "A reader's long answer. " * 60 + "</p></article></section>")
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap"><main class="content">', "</main>"), ('<div class="has-sidebar">', ""),
+    ('<div class="post no-comments"><article>', "</article>"), ('<form id="aspnetForm" action="/"><div>', "</div>"),
+    ('<div class="sidebar-layout"><article>', "</article>"), ('<div class="page-comments-wrap"><article>', "</article>")])
+@pytest.mark.parametrize("side", ["", SIDE])
+def test_articles_in_layout_containers_named_like_side_text(start, end, side):
+    tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
+    menu = "<nav><a href=/>Home</a></nav>"
+    text = html_text.main_text(f"<html><body>{menu}{start}{ARTICLE}{end}{side}", tree)
+    assert text == "A title\n" + ("One long paragraph of the story. " * 8).strip() + "\n" + ("Another one, just as long. " * 8).strip()
+
+
 def test_tree_learns_its_table():
     tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
     assert all(html_text.is_main(tree, tuple(row[:-1])) == bool(row[-1]) for row in html_text.LABELLED_BLOCKS)

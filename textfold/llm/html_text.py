@@ -3,7 +3,8 @@
 A page is cut into blocks of text between block-level tags. Each block is described by its own
 and its neighbours' numbers of words and link densities, and by the kind of container it
 stands in. A small decision tree, trained on the labelled blocks below, tells article text
-from the rest.
+from the rest. Names such as "content-sidebar-wrap" also stand on layout containers around
+whole articles, so what a container is called is weighed against the text it holds.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose end is usually left out; they hold no containers of interest.
 _LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
-_SIDE_TAGS = frozenset("nav aside form button footer menu dialog".split())
+_SIDE_TAGS = frozenset("nav aside button footer menu dialog".split())
 _MAIN_TAGS = frozenset(["article", "main"])
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -38,23 +39,38 @@ _SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert announcement banner breadcrumb breadcrumbs byline comment comments consent "
     "cookie cookies copyright disqus footer gdpr header masthead menu meta modal nav navbar navigation newsletter notice notices "
     "notification pager pagination popup promo promoted promotion recommended related reply replies respond reviews search share "
-    "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar tooltip widget".split())
+    "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar tooltip".split())
+# Side text that can be longer than the article; its containers are side text whatever part of the page they hold.
+_LONG_SIDE_WORDS = frozenset("ad ads advert advertisement adverts advertising comment comments consent cookie cookies disqus gdpr "
+                             "recommended related reply replies respond reviews".split())
+# Names such as "has-sidebar", "comments-open" or "tag-search" tell of the page, not of what the container holds.
+_STATE_WORDS = frozenset("category closed disabled enabled has no off open tag with without".split())
 _MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 
+class Container(NamedTuple):
+    parent: int
+    side: float        # its own mark as side text, as in ``Block``
+    long: bool         # the mark holds however much text it has
+    article: bool      # an article or main tag without a mark of its own
+    main: bool
+
+
 class Block(NamedTuple):
     text: str
     words: int
     linked: int        # words inside links
-    side: bool         # inside a menu, sidebar, notice, form or the like
+    side: float        # 1 inside a menu, sidebar, notice or the like, 0.5 if only inside a form
     main: bool         # inside an article or a main content container
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of a page in order; white space is one space and character references are read."""
-    blocks: list[Block] = []
-    # Open containers: tag, side, main.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Text, words, words in links, container.
+    found: list[tuple[str, int, int, int]] = []
+    containers = [Container(0, 0, False, False, False)]
+    # Open containers: tag and number.
+    stack: list[tuple[str, int]] = [("", 0)]
     pieces: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -63,7 +79,7 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             link_words = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(text, len(text.split()), link_words, stack[-1][1], stack[-1][2]))
+            found.append((text, len(text.split()), link_words, stack[-1][1]))
         pieces.clear()
         linked.clear()
 
@@ -93,32 +109,73 @@ def text_blocks(page: str) -> list[Block]:
                     del stack[i:]
                     break
             continue
-        _, side, main = stack[-1]
+        parent = stack[-1][1]
+        main = containers[parent].main
         rest = token["rest"]
+        own_long = False
         if rest:
-            names = {w.lower() for value in _ATTRIBUTE.findall(rest) for w in _NAME_WORDS.findall(value)}
+            names = set()
+            for value in _ATTRIBUTE.findall(rest):
+                for name in value.split():
+                    words = {w.lower() for w in _NAME_WORDS.findall(name)}
+                    names |= words - _SIDE_WORDS if words & _STATE_WORDS else words
             if main:
                 names.discard("header")
             own_side = bool(names & _SIDE_WORDS) or bool(_HIDDEN.search(rest))
             own_main = bool(names & _MAIN_WORDS) and not own_side
+            own_long = bool(names & _LONG_SIDE_WORDS)
         else:
             own_side = own_main = False
         # A header inside an article holds its title; elsewhere it is the site's.
         own_side |= tag in _SIDE_TAGS or tag == "header" and not main
         if tag in ("html", "body"):
-            own_side = own_main = False
+            own_side = own_main = own_long = False
+        mark = 1.0 if own_side else 0.5 if tag == "form" else 0.0
         if tag in _LOOSE:
             if own_side:
                 # Its end may be missing, so it counts until the next block of its kind.
                 while len(stack) > 1 and stack[-1][0] in _LOOSE:
                     stack.pop()
-                stack.append((tag, True, main))
+                stack.append((tag, len(containers)))
+                containers.append(Container(parent, mark, own_long, False, main))
             elif stack[-1][0] in _LOOSE:
                 stack.pop()
             continue
-        stack.append((tag, side or own_side, main or own_main or tag in _MAIN_TAGS))
+        stack.append((tag, len(containers)))
+        containers.append(Container(parent, mark, own_long, tag in _MAIN_TAGS and not mark, main or own_main or tag in _MAIN_TAGS))
     close()
-    return blocks
+    sides = _sides(containers, found)
+    return [Block(text, words, linked, sides[i], containers[i].main) for text, words, linked, i in found]
+
+
+def _sides(containers: list[Container], found: list[tuple[str, int, int, int]]) -> list[float]:
+    """How far each container is side text, by the marks on it and around it.
+
+    A mark does not count on a container that holds most of the page's text outside links,
+    unless it names text that can be longer than the article. Of the article and main tags,
+    those inside the fewest marked containers start afresh: they hold the page's article,
+    and those further in are comments or teasers.
+    """
+    held = [0] * len(containers)
+    for _, words, linked, i in found:
+        held[i] += max(words - linked, 0)
+    for i in range(len(containers) - 1, 0, -1):
+        held[containers[i].parent] += held[i]
+    own = [c.side if c.long or 2 * n <= held[0] else 0.0 for c, n in zip(containers, held)]
+    depth = [0] * len(containers)
+    for i in range(1, len(containers)):
+        depth[i] = depth[containers[i].parent] + (own[i] > 0)
+    # Beside plain paragraphs, article tags among comments are comments.
+    plain = any(words - linked >= 20 and not depth[i] for _, words, linked, i in found)
+    among = [False] * len(containers)
+    for i in range(1, len(containers)):
+        among[i] = among[containers[i].parent] or plain and containers[i].long
+    afresh = [c.article and n > 0 and not a for c, n, a in zip(containers, held, among)]
+    least = min((d for d, a in zip(depth, afresh) if a), default=0)
+    sides = [0.0] * len(containers)
+    for i in range(1, len(containers)):
+        sides[i] = 0.0 if afresh[i] and depth[i] == least else max(sides[containers[i].parent], own[i])
+    return sides
 
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "side", "main")
@@ -134,11 +191,21 @@ LABELLED_BLOCKS = np.array([
     (70, 0, 8, 0, 90, 0, 0, 0, 1), (55, .1, 70, 0, 40, 0, 0, 0, 1), (35, 0, 55, .1, 30, .05, 0, 0, 1), (120, .02, 4, 1, 60, 0, 0, 0, 1),
     (28, 0, 35, 0, 3, 1, 0, 0, 1), (18, 0, 40, 0, 45, 0, 0, 0, 1), (8, 0, 20, 0, 70, 0, 0, 0, 1), (6, 0, 60, 0, 55, 0, 0, 0, 1),
     (16, .1, 30, 0, 25, 0, 0, 0, 1), (22, 0, 1, 1, 30, 0, 0, 0, 1),
+    (60, 0, 50, 0, 3, 0, 0, 0, 1), (40, .1, 8, 0, 5, 0, 0, 0, 1), (80, 0, 60, 0, 0, 0, 0, 0, 1), (35, 0, 70, 0, 0, 0, 0, 0, 1),
+    (25, 0, 40, 0, 2, 0, 0, 0, 1), (50, .1, 4, 0, 1, 0, 0, 0, 1), (3, 0, 1, 1, 60, 0, 0, 0, 1), (2, 0, 1, 1, 40, 0, 0, 0, 1),
+    (5, 0, 0, 0, 90, 0, 0, 0, 1), (50, .4, 40, 0, 60, 0, 0, 0, 1), (30, .5, 60, 0, 45, 0, 0, 0, 1), (70, .3, 5, 0, 3, 0, 0, 0, 1),
     # Menus, link lists, crumbs and short labels outside any article.
     (1, 1, 1, 1, 1, 1, 0, 0, 0), (2, 1, 1, 1, 3, 1, 0, 0, 0), (4, 1, 2, 1, 60, 0, 0, 0, 0), (9, .9, 50, 0, 8, 1, 0, 0, 0),
     (12, .8, 9, .9, 11, 1, 0, 0, 0), (30, .9, 2, 1, 4, 1, 0, 0, 0), (3, 0, 2, 1, 2, 1, 0, 0, 0), (5, .4, 4, 1, 3, 1, 0, 0, 0),
+    (30, 1, 2, 1, 60, 0, 0, 0, 0), (12, 1, 1, 1, 40, 0, 0, 0, 0), (40, .8, 3, 1, 6, 0, 0, 0, 0), (10, .9, 50, 0, 30, 0, 0, 0, 0),
     (7, 0, 28, 0, 0, 0, 0, 0, 0), (6, .3, 40, 0, 2, 1, 0, 0, 0), (2, 0, 1, 0, 1, 0, 0, 0, 0), (45, .7, 3, 1, 2, 1, 0, 0, 0),
-    # Anything in menus, sidebars, notices, adverts, forms, comments and footers, however long.
+    # Paragraphs in a form that holds a part of the article, and the labels and hints of other forms.
+    (60, 0, 8, 0, 70, 0, .5, 0, 1), (45, .1, 60, 0, 30, 0, .5, 0, 1), (80, 0, 45, .1, 3, 0, .5, 1, 1), (35, 0, 5, 0, 40, 0, .5, 1, 1),
+    (2, 0, 40, 0, 2, 0, .5, 0, 0), (9, 0, 60, 0, 1, 0, .5, 1, 0), (14, .3, 2, 0, 3, 0, .5, 0, 0),
+    # The same short blocks outside forms are headings and last lines.
+    (2, 0, 40, 0, 2, 0, 0, 1, 1), (9, 0, 60, 0, 1, 0, 0, 1, 1), (14, .3, 2, 0, 3, 0, 0, 1, 1),
+    (70, 0, 60, 0, 1, 0, 0, 1, 1), (4, 0, 90, 0, 50, 0, 0, 0, 1),
+    # Anything in menus, sidebars, notices, adverts, comments and footers, however long.
     (1, 1, 1, 1, 1, 1, 1, 0, 0), (2, 1, 1, 1, 6, 0, 1, 0, 0), (9, 0, 1, 1, 6, 0, 1, 0, 0), (25, 0, 60, 0, 30, 0, 1, 0, 0),
     (80, 0, 25, 0, 90, 0, 1, 0, 0), (40, .1, 80, 0, 20, 0, 1, 0, 0), (60, 0, 50, 0, 45, 0, 1, 1, 0), (12, 0, 90, 0, 60, 0, 1, 1, 0),
     (3, 0, 12, 0, 50, 0, 1, 1, 0), (110, 0, 4, 0, 70, 0, 1, 1, 0), (7, .2, 120, 0, 0, 0, 1, 0, 0), (15, 1, 70, 0, 9, 1, 1, 1, 0),
