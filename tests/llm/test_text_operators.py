@@ -111,6 +111,16 @@ def test_articles_in_layout_containers_named_like_side_text(start, end, side):
     assert text == "A title\n" + ("One long paragraph of the story. " * 8).strip() + "\n" + ("Another one, just as long. " * 8).strip()
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body>", "<head><title>T</title><script>var a = '<p>';</script>",
+    "<head><title>T</title></head><body><svg><path d=x>", "<head><title>T</title></head><body><svg><title>Icon</title><text>no</text></svg>",
+    "<body><object data=x>", "<title-bar></title-bar>"])
+def test_tags_left_open_do_not_take_the_article(start):
+    tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
+    assert html_text.main_text(f"{start}<article>{ARTICLE}</article>", tree).startswith("A title\nOne long paragraph")
+    assert html_text.main_text(f"<head><title>T<body><article>{ARTICLE}</article>", tree) == ""
+
+
 def test_tree_learns_its_table():
     tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
     assert all(html_text.is_main(tree, tuple(row[:-1])) == bool(row[-1]) for row in html_text.LABELLED_BLOCKS)

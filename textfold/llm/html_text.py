@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from textfold.sources.tables import table
 
-# Markup first, then text; what is never closed reaches to the end of the page.
+# Markup first, then text. Of what is never closed, only that reaches to the end of the page which does so in browsers.
 _TOKEN = re.compile(
     r"""<!--(?:.*?-->|.*\Z)|<!\[CDATA\[(?:.*?\]\]>|.*\Z)|<[!?][^>]*+>?"""
-    r"""|<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|object|title|head(?=[\s>]))\b(?:.*?</(?P=raw)\s*>|.*\Z)"""
+    r"""|<(?P<raw>script|style|noscript|template|textarea|select|iframe|title)(?=[\s/>]|\Z)(?:.*?</(?P=raw)\s*>|.*\Z)"""
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>|(?P<text>[^<]++|<)""", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
+# Skipped where they are closed; otherwise what follows is part of the page.
+_CLOSED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("svg", "object")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose end is usually left out; they hold no containers of interest.
 _LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())
@@ -74,6 +76,8 @@ def text_blocks(page: str) -> list[Block]:
     pieces: list[str] = []
     linked: list[str] = []
     in_link = False
+    resume = 0
+    unclosed: set[str] = set()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -84,6 +88,8 @@ def text_blocks(page: str) -> list[Block]:
         linked.clear()
 
     for token in _TOKEN.finditer(page):
+        if token.start() < resume:
+            continue
         text = token["text"]
         if text is not None:
             pieces.append(text)
@@ -93,6 +99,14 @@ def text_blocks(page: str) -> list[Block]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        if tag in _CLOSED:
+            if not token["close"] and tag not in unclosed and not token["rest"].endswith("/"):
+                end = _CLOSED[tag].search(page, token.end())
+                if end:
+                    resume = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if tag in _INLINE:
             if tag == "a":
                 in_link = not token["close"]
@@ -101,7 +115,8 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close()
         in_link = False
-        if tag in _VOID:
+        # What stands in a head is skipped by its own tags, and anything else ends the head.
+        if tag in _VOID or tag == "head":
             continue
         if token["close"]:
             for i in range(len(stack) - 1, 0, -1):
