@@ -66,6 +66,15 @@ def test_checksums_context_and_masking(spark):
     assert got == [(t, t and len(t)) for t in want]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Examples from the standard's registry with made-up words after them.
+    accounts = ["DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84MALT011000012345MTLCAST001S"]
+    after = ["", " BIC COBADEFFXXX", " A", " 7 items", " GB82 WEST 1234 5698 7654 32"]
+    rows = spark.createDataFrame([(f"pay {a}{b}", f"pay [IBAN]{b[:1] + '[IBAN]' if 'GB82' in b else b}") for a in accounts for b in after],
+                                 "text string, want string")
+    assert all(r.text == r.want for r in personal_data.mask_personal_data(rows).collect())
+
+
 def test_personal_data_report(spark, no_docs):
     found = personal_data.document_personal_data(spark, data_dir("sf0.001"))
     for row in found.collect():
