@@ -31,6 +31,19 @@ def test_license_places_and_labels(spark, docs, no_docs):
     assert len(licenses.signature_rules()) > 200
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("// SPDX-License-Identifier: MIT", {"mit"}), ("SPDX-License-Identifier: ISC", {"isc"}), ("SPDX-License-Identifier: Zlib", {"zlib"}),
+    ("SPDX-License-Identifier: MPL-2.0", {"mpl-2.0"}), ("SPDX-License-Identifier: EPL-2.0", {"epl-2.0"}),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC", {"mit", "apache-2.0", "isc"}), ("die License mit Anhang", set()),
+    ("GNU Library General Public License", {"lgpl"}), ("GNU Library General Public License, version 2", {"lgpl-2.0"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", {"isc"}),
+    ("In no event will the authors be held liable for any damages arising from the use of this software.", {"zlib"})])
+def test_licenses_known_by_identifier_or_sentence(text, labels):
+    rules = licenses.signature_rules()
+    normal = " ".join(text.encode().translate(licenses._NORMAL).decode().split())
+    assert {rule.label for *_, rule in licenses.detections(normal, rules, sorted({r.keyword for r in rules}))} == labels
+
+
 def _luhn(digits):
     return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(digits[::-1])) % 10 == 0
 

@@ -1,9 +1,9 @@
 """License statements in documents, by ordered signature rules.
 
-Texts are reduced to lower-case words, so line breaks and punctuation don't matter. Each
-license name is combined with each wording in which licenses are granted or mentioned,
-which gives some hundreds of regular expressions. A rule runs only where its keyword
-occurs. Rules have an order: a detection is dropped when it lies within one of an earlier
+Texts are reduced to lower-case words, so line breaks and punctuation don't matter. Licenses
+are known by sentences of their own texts, by short identifiers where a license is declared,
+and by name; the wording around a name tells how sure the statement is. A rule runs only where
+its keyword occurs, which every text that the rule matches contains. Rules have an order: a detection is dropped when it lies within one of an earlier
 rule, so "licensed under the apache license version 2 0" counts once, as a grant of that version.
 """
 
@@ -26,9 +26,10 @@ NAMES = [
     ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e (?:version|v) ?3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
     ("agpl", "agpl", r"(?:gnu )?agpl(?: ?v?3(?: 0)?)?"),
-    ("lgpl-2.1", "lesser", r"gnu (?:lesser|library) general public licen[sc]e (?:version|v) ?2 1"),
-    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e (?:version|v) ?3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
+    ("lgpl-2.1", "general public", r"gnu (?:lesser|library) general public licen[sc]e (?:version|v) ?2 1"),
+    ("lgpl-3.0", "general public", r"gnu lesser general public licen[sc]e (?:version|v) ?3(?: 0)?"),
+    ("lgpl-2.0", "library general public", r"(?:gnu )?library general public licen[sc]e (?:version|v) ?2(?: 0)?"),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version|v) ?3(?: 0)?"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[sc]e (?:version|v) ?2(?: 0)?"),
@@ -47,9 +48,9 @@ NAMES = [
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("bsd", "redistribution and use in source", r"redistribution and use in source and binary forms with or without modification"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e (?:version |v)?2 0"),
+    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e (?:version |v ?)?2 0"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e (?:version |v)?2 0"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e (?:version |v ?)?2 0"),
     ("epl", "eclipse", r"eclipse public licen[sc]e"),
     ("cddl", "common development", r"common development and distribution licen[sc]e"),
     ("eupl", "european union", r"european union public licen[sc]e"),
@@ -77,10 +78,68 @@ NAMES = [
     ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike"),
     ("cc-by", "creative commons", r"creative commons attribution"),
     ("cc", "creative commons", r"creative commons(?: licen[sc]e)?"),
+    ("ms-pl", "microsoft public", r"microsoft public licen[sc]e"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[sc]e"),
+    ("afl", "academic free", r"academic free licen[sc]e"),
+    ("osl", "open software", r"open software licen[sc]e"),
+    ("ecl", "educational community", r"educational community licen[sc]e"),
+    ("cpl", "common public", r"common public licen[sc]e"),
+    ("ipl", "ibm public", r"ibm public licen[sc]e"),
+    ("lppl", "latex project", r"latex project public licen[sc]e"),
+    ("php", "php", r"php licen[sc]e"),
+    ("postgresql", "postgresql", r"postgresql licen[sc]e"),
+    ("openssl", "openssl", r"openssl licen[sc]e"),
+    ("x11", "x11", r"x11 licen[sc]e"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)? licen[sc]e"),
+    ("cecill", "cecill", r"cecill(?: [12] [01])?"),
+    ("busl", "business source", r"business source licen[sc]e"),
+    ("sspl", "server side public", r"server side public licen[sc]e"),
+    ("elastic", "elastic", r"elastic licen[sc]e"),
+    ("upl", "universal permissive", r"universal permissive licen[sc]e"),
+    ("mulanpsl", "mulan", r"mulan permissive software licen[sc]e"),
     ("public-domain", "public domain", r"public domain"),
     ("all-rights-reserved", "all rights reserved", r"all rights reserved"),
 ]
 
+# Label, keyword, and a sentence that only this license's text or notice has.
+SENTENCES = [
+    ("ofl", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("boost", "person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ncsa", "to deal with the software", r"to deal with the software without restriction"),
+    ("isc", "permission to use copy modify", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "permission to use copy modify", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("postgresql", "without a written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "held liable for any damages", r"in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3-clause", "to endorse or promote products", r"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products"),
+    ("apache-2.0", "unless required by applicable law", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("unlicense", "free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("artistic", "the intent of this document", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("cc0", "waives", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+]
+
+# Label, keyword and short identifier, as in declarations like "SPDX-License-Identifier: MIT".
+IDENTIFIERS = [
+    ("mit", "mit", "mit"), ("mit-0", "mit 0", "mit 0"), ("isc", "isc", "isc"), ("zlib", "zlib", "zlib"), ("0bsd", "0bsd", "0bsd"),
+    ("mpl-2.0", "mpl 2 0", "mpl 2 0"), ("mpl", "mpl 1", "mpl 1 [01]"), ("epl-2.0", "epl 2 0", "epl 2 0"), ("epl", "epl 1 0", "epl 1 0"),
+    ("apache-2.0", "apache 2 0", "apache 2 0"), ("apache-1.1", "apache 1 1", "apache 1 1"),
+    ("agpl-3.0", "agpl 3 0", "agpl 3 0(?: only| or later)?"), ("lgpl-2.0", "lgpl 2 0", "lgpl 2 0(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl 2 1", "lgpl 2 1(?: only| or later)?"), ("lgpl-3.0", "lgpl 3 0", "lgpl 3 0(?: only| or later)?"),
+    ("gpl-2.0", "gpl 2 0", "gpl 2 0(?: only| or later)?"), ("gpl-3.0", "gpl 3 0", "gpl 3 0(?: only| or later)?"),
+    ("bsd-2-clause", "bsd 2 clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause", "bsd 3 clause"), ("bsd-4-clause", "bsd 4 clause", "bsd 4 clause"),
+    ("boost", "bsl 1 0", "bsl 1 0"), ("busl", "busl 1 1", "busl 1 1"), ("cddl", "cddl 1", "cddl 1 [01]"), ("eupl", "eupl 1", "eupl 1 [012]"),
+    ("artistic", "artistic", "artistic [12] 0"), ("psf", "psf 2 0", "psf 2 0"), ("psf", "python 2 0", "python 2 0"), ("ofl", "ofl 1", "ofl 1 [01]"),
+    ("odbl", "odbl 1 0", "odbl 1 0"), ("afl", "afl", "afl [123] [012]"), ("osl", "osl", "osl [123] [01]"), ("ecl", "ecl", "ecl [12] 0"),
+    ("cpl", "cpl 1 0", "cpl 1 0"), ("ipl", "ipl 1 0", "ipl 1 0"), ("lppl", "lppl 1", "lppl 1 [0-3][ac]?"), ("php", "php 3", "php 3 01?"),
+    ("ms-pl", "ms pl", "ms pl"), ("ms-rl", "ms rl", "ms rl"), ("ncsa", "ncsa", "ncsa"), ("postgresql", "postgresql", "postgresql"),
+    ("x11", "x11", "x11"), ("openssl", "openssl", "openssl"), ("sspl", "sspl 1 0", "sspl 1 0"), ("elastic", "elastic 2 0", "elastic 2 0"),
+    ("upl", "upl 1 0", "upl 1 0"), ("mulanpsl", "mulanpsl", "mulanpsl [12] 0"), ("gfdl", "gfdl 1", "gfdl 1 [123](?: only| or later)?"),
+    ("unlicense", "unlicense", "unlicense"), ("wtfpl", "wtfpl", "wtfpl"), ("cc0", "cc0 1 0", "cc0 1 0"),
+]
+_ANY_IDENTIFIER = "|".join(sorted((i for *_, i in IDENTIFIERS), key=len, reverse=True))
+# "mit" alone is also a German word, so a declaration has to say more than "license"; several identifiers are joined by "or" and "and".
+_DECLARED = rf"licen[sc]e (?:identifier|expression|id|name|type|is) (?:(?:{_ANY_IDENTIFIER}) (?:or|and) )*({{}})"
+
 # Wordings around a name, strongest first, and how sure each makes the detection.
 WORDINGS = [
     (r"(?:is |are |been )?(?:dual |double )?(?:licen[sc]ed|released|distributed|published|available|provided) (?:to you )?under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}", 0.98),
@@ -105,8 +164,11 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Every name in every wording, in order: the strongest wordings first, narrow names before wide ones."""
-    return [Rule(label, keyword, re.compile(rf"(?<!\S){wording.format(f'(?:{name})')}(?!\S)"), sureness)
+    """Sentences and identifiers, then every name in every wording: the strongest wordings first, narrow names before wide ones."""
+    own = [(label, keyword, sentence, 0.95) for label, keyword, sentence in SENTENCES]
+    own += [(label, keyword, _DECLARED.format(identifier), 0.98) for label, keyword, identifier in IDENTIFIERS]
+    return [Rule(label, keyword, re.compile(rf"(?<!\S){pattern}(?!\S)"), sureness) for label, keyword, pattern, sureness in own] + [
+            Rule(label, keyword, re.compile(rf"(?<!\S){wording.format(f'(?:{name})')}(?!\S)"), sureness)
             for wording, sureness in WORDINGS for label, keyword, name in NAMES]
 
 
@@ -117,7 +179,8 @@ def detections(normal: str, rules: list[Rule], keywords: list[str]) -> list[tupl
     if there:
         for rule in rules:
             if rule.keyword in there:
-                found = [m.span() for m in rule.pattern.finditer(normal)]
+                # Of a declaration, the place is the identifier's.
+                found = [m.span(m.lastindex or 0) for m in rule.pattern.finditer(normal)]
                 if found:
                     kept = _merge(kept, found, rule)
     return kept
