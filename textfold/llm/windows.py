@@ -9,8 +9,6 @@ instead of among all windows.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -30,23 +28,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0..n-1 of the hash base and of its inverse."""
     out = []
     for base in (_BASE, _INVERSE):
-        p = np.full(size, base, np.uint64)
-        p[0] = 1
+        p = np.full(n, base, np.uint64)
+        p[:1] = 1
         out.append(np.multiply.accumulate(p))
     return out[0], out[1]
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n-1 of the hash base and of its inverse, kept for the next call."""
-    size = 1 << max(16, (n - 1).bit_length())
-    up, down = _powers(size)
-    return up[:n], down[:n]
-
-
 class Sums:
     """Running sums over token values; gives the hash of any run of tokens."""
 
