@@ -1,5 +1,7 @@
 """Framing, padding, ranks and the salted join on small rows built here."""
 
+import random
+
 import pytest
 
 from textfold.operators import sequences as seq
@@ -89,3 +91,28 @@ def test_hot_text_split_gives_same_audit(spark):
     for f in (audit.duplicate_rows, audit.conflicting_rows):
         a, b = f(df), f(df, rows_per_split=2)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("partitions, side", [(1, "right"), (3, "left"), (50, "right")])
+def test_batches_follow_the_length_order(spark, partitions, side):
+    rng = random.Random(3)
+    # Most samples are equally long, so blocks of batches begin within one length.
+    rows = [(f"id{i:04d}", rng.choice([5, 5, 5, 5, 2, 9, rng.randint(1, 30)]), i % 3) for i in range(1, 998)]
+    framed = spark.createDataFrame([(i, [1] + [7] * min(n, 10) + [2], label, n) for i, n, label in rows],
+                                   "discourse_id string, ids array<int>, label int, n_tokens int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.batch_id: r for r in seq.collate_batches(framed.repartition(4), 8, side=side).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows.sort(key=lambda r: (r[1], r[0]))
+    assert len(got) == -(-len(rows) // 8)
+    for k in range(len(got)):
+        own = rows[8 * k:8 * k + 8]
+        width = max(min(n, 10) + 2 for _, n, _ in own)
+        pads = [[0] * (width - min(n, 10) - 2) for _, n, _ in own]
+        ids = [[1] + [7] * min(n, 10) + [2] for _, n, _ in own]
+        assert got[k].discourse_ids == [i for i, _, _ in own] and got[k].targets == [label for _, _, label in own]
+        assert got[k].ids == [x + p if side == "right" else p + x for x, p in zip(ids, pads)]
+        assert got[k].mask == [[1] * len(x) + p if side == "right" else p + [1] * len(x) for x, p in zip(ids, pads)]

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, label_index
 from textfold.functions.text import CLS_ID, PAD_ID, SEP_ID, first_segment, hashed_tokens
-from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
+from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, broadcast_if_small, salted_join
 from textfold.operators.ranking import global_rank
 from textfold.operators.rows import distinct_by_id, spread
+from textfold.session import materialize
 
 MAX_LEN = 1024
+# Blocks of whole batches that a partition receives, several so that partitions are alike in size.
+_BLOCKS_PER_PARTITION = 4
+# Distinct sample lengths whose table is broadcast; a longer one is joined by a shuffle.
+_BROADCAST_LENGTHS = 1_000_000
 
 
 def essays_of(essays: DataFrame, split: str) -> DataFrame:
@@ -25,25 +30,45 @@ def essays_of(essays: DataFrame, split: str) -> DataFrame:
     return essays.filter(F.col("split") == F.lit(split)).select("essay_id", "essay_text")
 
 
-def passage_rows(passages: DataFrame, labelled: bool) -> DataFrame:
+def passage_rows(passages: DataFrame, labelled: bool, checked: bool = False) -> DataFrame:
     """Distinct passages with their class index; unlabelled rows get the placeholder.
 
-    Unknown labels fail the job; two different rows with one id fail the job.
+    Unknown labels fail the job; two different rows with one id fail the job. ``checked``
+    passages come from ``check_passages`` and are distinct already.
     """
-    rows = distinct_by_id(passages)
+    rows = passages if checked else distinct_by_id(passages)
     if labelled:
         return rows.withColumn("label", label_index("discourse_effectiveness"))
     return rows.withColumn("label", F.lit(LABELS[PLACEHOLDER_LABEL]).cast("int"))
 
 
+def check_passages(passages: DataFrame, essays: DataFrame, split: str = "train", need_text: bool = True,
+                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, DataFrame]:
+    """Part the distinct passages into usable ones and the rest, in one stored pass.
+
+    Returns ``(usable, quarantined)``. The quarantined rows are whole and have a ``reason``:
+    ``null_text`` (only if a text is needed) or ``missing_essay``, which a passage also has if its essay
+    is only in the other folder. Together the two hold every distinct row once. Two different rows
+    with one id fail the job.
+    """
+    known = essays_of(essays, split).select("essay_id").distinct().withColumn("_has_essay", F.lit(True))
+    joined = salted_join(distinct_by_id(passages), known, ["essay_id"], "left", rows_per_split,
+                         salt_by=["discourse_id"], key_source=passages)
+    reason = F.when(F.col("_has_essay").isNull(), F.lit("missing_essay"))
+    if need_text:
+        reason = F.when(F.col("discourse_text").isNull(), F.lit("null_text")).otherwise(reason)
+    rows = materialize(joined.withColumn("reason", reason).drop("_has_essay"))
+    return rows.filter(F.col("reason").isNull()).drop("reason"), rows.filter(F.col("reason").isNotNull())
+
+
 def attach_essay(passages: DataFrame, essays: DataFrame, split: str = "train",
-                 rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, DataFrame]:
+                 rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, checked: bool = False) -> tuple[DataFrame, DataFrame]:
     """Distinct passages with the text of their essay in ``split``; the rest go to quarantine.
 
     Returns ``(attached, quarantined)``; a passage whose essay is only in the other
-    folder is quarantined.
+    folder is quarantined. ``checked`` as in ``passage_rows``.
     """
-    rows = distinct_by_id(passages)
+    rows = passages if checked else distinct_by_id(passages)
     lookup = essays_of(essays, split).withColumn("_has_essay", F.lit(True))
     joined = salted_join(rows, lookup, ["essay_id"], "left", rows_per_split, salt_by=["discourse_id"],
                          key_source=passages)
@@ -78,8 +103,8 @@ def _essay_tokens(essays: DataFrame, split: str, keep: int | None) -> DataFrame:
 
 
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
-                    keep: int | None, rows_per_split: int) -> tuple[DataFrame, DataFrame]:
-    rows = passage_rows(passages, labelled)
+                    keep: int | None, rows_per_split: int, checked: bool = False) -> tuple[DataFrame, DataFrame]:
+    rows = passage_rows(passages, labelled, checked)
     tokens = _essay_tokens(essays, split, keep)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
                          rows_per_split, salt_by=["discourse_id"], key_source=passages)
@@ -93,15 +118,15 @@ def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled
 
 
 def prepare_samples(passages: DataFrame, essays: DataFrame, split: str = "train",
-                    labelled: bool = True,
-                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, DataFrame]:
+                    labelled: bool = True, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+                    checked: bool = False) -> tuple[DataFrame, DataFrame]:
     """One sample per usable passage: token ids of ``type + ' ' + text`` then of the essay.
 
     ``token_type_ids`` is 0 for first-part tokens and 1 for essay tokens; nothing is
     truncated. Returns ``(samples, quarantined)``; passages with a null text or
-    without an essay in ``split`` are quarantined.
+    without an essay in ``split`` are quarantined. ``checked`` as in ``passage_rows``.
     """
-    usable, quarantined = _joined_samples(passages, essays, split, labelled, None, rows_per_split)
+    usable, quarantined = _joined_samples(passages, essays, split, labelled, None, rows_per_split, checked)
     samples = usable.select(
         "discourse_id",
         F.concat("_first_ids", "_essay_ids").alias("input_ids"),
@@ -161,17 +186,18 @@ def frame_sequence(samples: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
 
 def framed_samples(passages: DataFrame, essays: DataFrame, split: str = "train",
                    labelled: bool = True, max_len: int = MAX_LEN,
-                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> tuple[DataFrame, DataFrame]:
+                   rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, checked: bool = False) -> tuple[DataFrame, DataFrame]:
     """Framed samples without building the untruncated ids.
 
     Essay ids are cut to ``max_len - 2`` before the join, so the hot essay's long id
     list is not copied to every passage. Returns ``(framed, quarantined)`` with
     ``discourse_id, ids, label, n_tokens`` where ``n_tokens`` is the untruncated count.
+    ``checked`` as in ``passage_rows``.
     """
     if max_len < 2:
         raise ValueError("max_len must be at least 2")
     usable, quarantined = _joined_samples(passages, essays, split, labelled, max_len - 2,
-                                          rows_per_split)
+                                          rows_per_split, checked)
     framed = usable.select(
         "discourse_id", frame_ids(F.concat("_first_ids", "_essay_ids"), max_len).alias("ids"),
         "label", (F.size("_first_ids") + F.col("_essay_n")).cast("int").alias("n_tokens"))
@@ -206,20 +232,40 @@ def pad_batches(batched: DataFrame, pad_id: int = PAD_ID, side: str = "right") -
             .drop("_width"))
 
 
-def collate_batches(padded: DataFrame) -> DataFrame:
-    """One row per batch: ids, masks and targets of its samples in rank order."""
-    grouped = padded.groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct(
-        "rank", "discourse_id", "ids", "mask", F.col("label").alias("target")))).alias("s"))
+def collate_batches(framed: DataFrame, batch_size: int = 8, pad_id: int = PAD_ID, side: str = "right") -> DataFrame:
+    """Length-sorted batches, one row each: ids, masks and targets of its samples in rank order.
+
+    Rows are padded to the longest of their batch. Only the keys are sorted. From them every sample
+    knows the block of whole batches that it is in, so its ids move once, straight to their batch.
+    """
+    framed = materialize(framed)
+    blocks = _BLOCKS_PER_PARTITION * int(framed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = batch_size * max(1, -(-framed.count() // (batch_size * blocks)))
+    opens_block = F.col("rank") % block_rows == 0
+    lengths = sort_by_length(framed).groupBy("n_tokens").agg(
+        F.min("rank").alias("_first"), F.collect_list(F.when(opens_block, F.col("discourse_id"))).alias("_opening"))
+    earlier = F.size(F.filter("_opening", lambda opening: opening <= F.col("discourse_id")))
+    placed = framed.join(broadcast_if_small(lengths, _BROADCAST_LENGTHS), "n_tokens").withColumn(
+        "_block", (F.ceil(F.col("_first") / block_rows) + earlier - 1).cast("bigint"))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy("n_tokens", "discourse_id"))
+    ranked = assign_batches(placed.withColumn("rank", F.col("_block") * block_rows + in_block - 1), batch_size)
+    grouped = ranked.groupBy("_block", "batch_id").agg(
+        F.max(F.size("ids")).alias("_width"),
+        F.sort_array(F.collect_list(F.struct("rank", "discourse_id", "ids", "label"))).alias("s"))
+
+    def padded(values: Column, pad_value: int) -> Column:
+        return _pad(values, F.col("_width"), pad_value, side)
+
     return grouped.select(
-        "batch_id", F.col("s.discourse_id").alias("discourse_ids"), F.col("s.ids").alias("ids"),
-        F.col("s.mask").alias("mask"), F.col("s.target").alias("targets"))
+        "batch_id", F.col("s.discourse_id").alias("discourse_ids"),
+        F.transform("s.ids", lambda ids: padded(ids, pad_id)).alias("ids"),
+        F.transform("s.ids", lambda ids: padded(ones_like(ids), 0)).alias("mask"), F.col("s.label").alias("targets"))
 
 
-def batches_from_framed(framed: DataFrame, batch_size: int = 8, side: str = "right") -> DataFrame:
-    """Length-sort, cut and pad framed samples, then collate one row per batch."""
-    ranked = assign_batches(sort_by_length(framed), batch_size)
-    with_payload = ranked.join(framed.select("discourse_id", "ids", "label"), "discourse_id")
-    return collate_batches(pad_batches(with_payload, side=side))
+def batch_rows(collated: DataFrame) -> DataFrame:
+    """The samples of collated batches, one row each: ``discourse_id, batch_id, ids, mask``."""
+    samples = F.arrays_zip(F.col("discourse_ids").alias("discourse_id"), F.col("ids").alias("ids"), F.col("mask").alias("mask"))
+    return collated.select("batch_id", F.inline(samples)).select("discourse_id", "batch_id", "ids", "mask")
 
 
 def padding_overhead(framed: DataFrame, batch_size: int = 8) -> DataFrame:

@@ -22,7 +22,7 @@ from textfold.operators import vectors as vec
 from textfold.operators.checkpoints import DELTA, PATIENCE
 from textfold.operators.rows import distinct_by_id
 from textfold.operators.scores import average_folds
-from textfold.plans.sample_jobs import MAX_LEN, bag_of_tokens, unlabelled_bag_of_tokens
+from textfold.plans.sample_jobs import MAX_LEN, bag_of_tokens, unlabelled_bag_of_tokens, usable_passages
 from textfold.plans.score_jobs import read_fold_predictions
 from textfold.session import materialize
 from textfold.sources import files
@@ -42,10 +42,13 @@ def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: Data
     return vec.mean_pool(framed, vectors, keys=("discourse_id", "label"), out="features")
 
 
-def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame
-                        ) -> tuple[DataFrame, DataFrame]:
-    """Features of every usable test passage, and the quarantined passages."""
-    framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN)
+def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
+                        checked: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Features of every usable test passage, and the quarantined passages.
+
+    ``checked`` passages come from ``usable_passages``, which has quarantined the others.
+    """
+    framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN, checked=checked)
     return vec.mean_pool(framed, vectors, keys=("discourse_id",), out="features"), quarantined
 
 
@@ -68,18 +71,21 @@ def train_classifier(spark: SparkSession, data_dir: str, model_path: str | None
     return models.probabilities(model, models.dense_features(feats), ("discourse_id", "label"))
 
 
-def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                  quarantine: str | None = None) -> DataFrame:
     """Load a saved classifier and score every usable test passage's pooled features.
 
     Without ``model_path`` a classifier is first trained and saved by
-    ``train_classifier``, then loaded back from disk.
+    ``train_classifier``, then loaded back from disk. Passages without a text or an essay are
+    written to ``quarantine``, see ``sample_jobs.usable_passages``.
     """
     if model_path is None:
         model_path = os.path.join(models.workspace(spark, "classifier"), "model")
         train_classifier(spark, data_dir, model_path)
     model = PipelineModel.load(model_path)
-    feats, _ = unlabelled_features(test_passages(spark, data_dir), essays(spark, data_dir),
-                                   table(spark, data_dir, "token_vectors"))
+    essay_table = essays(spark, data_dir)
+    usable = usable_passages(test_passages(spark, data_dir), essay_table, "test", quarantine)
+    feats, _ = unlabelled_features(usable, essay_table, table(spark, data_dir, "token_vectors"), checked=True)
     return models.probabilities(model, models.dense_features(feats), ("discourse_id",))
 
 
@@ -107,11 +113,6 @@ def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[in
     return out, losses
 
 
-def add_to_report(rows: DataFrame, output: str, name: str, run_id: str) -> None:
-    """Append ``rows`` under the run's id to the table ``<output>/<name>``; nothing there is replaced."""
-    rows.select(F.lit(run_id).alias("run_id"), "*").write.mode("append").parquet(os.path.join(output, name))
-
-
 def _scored_out_of_fold(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     folded = _folded_features(spark, train_passages(spark, data_dir), essays(spark, data_dir),
                               table(spark, data_dir, "token_vectors"))
@@ -119,7 +120,7 @@ def _scored_out_of_fold(spark: SparkSession, data_dir: str, output: str | None)
     if output:
         sizes = rows.groupBy(F.col("kfold").alias("fold")).agg(F.count(F.lit(1)).alias("n_samples"))
         found = spark.createDataFrame(losses, "fold int, log_loss double")
-        add_to_report(sizes.join(found, "fold"), output, "fold_losses", uuid.uuid4().hex)
+        files.add_to_report(sizes.join(found, "fold"), output, "fold_losses", uuid.uuid4().hex)
     return rows
 
 
@@ -188,7 +189,7 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
     there receive the result and the passages without a text or an essay.
     """
     run_id = uuid.uuid4().hex
-    add_to_report(seq.left_out(passages, essay_table, "train"), output, "left_out", run_id)
+    files.add_to_report(seq.left_out(passages, essay_table, "train"), output, "left_out", run_id)
     folded = _folded_features(spark, passages, essay_table, vectors)
     data = models.dense_features(folded)
     results = []
@@ -208,7 +209,7 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
         loss = models.mean_log_loss(models.probabilities(PipelineModel.load(path), valid, ("label",)))
         results.append((f, train.count(), valid.count(), loss))
     found = spark.createDataFrame(results, "fold int, n_train long, n_valid long, valid_log_loss double")
-    add_to_report(found, output, "fold_losses", run_id)
+    files.add_to_report(found, output, "fold_losses", run_id)
     return found
 
 
@@ -267,7 +268,7 @@ def predict_test_set(spark: SparkSession, data_dir: str, fold: int = 0, output:
     preds, unmatched = predict_fold(spark, test_passages(spark, data_dir), essays(spark, data_dir),
                                     table(spark, data_dir, "submission_template"),
                                     table(spark, data_dir, "token_vectors"), models_dir, out, fold)
-    add_to_report(unmatched, out, "unmatched_ids", uuid.uuid4().hex)
+    files.add_to_report(unmatched, out, "unmatched_ids", uuid.uuid4().hex)
     return preds
 
 
@@ -284,8 +285,8 @@ def submit(spark: SparkSession, labelled: DataFrame, test: DataFrame, essay_tabl
     feats = materialize(unlabelled_features(test, essay_table, vectors)[0])
     for f in range(K):
         _, unmatched = _predict_features(feats, template, output, output, f)
-    add_to_report(unmatched, output, "unmatched_ids", run_id)
-    add_to_report(seq.left_out(test, essay_table, "test"), output, "left_out_test", run_id)
+    files.add_to_report(unmatched, output, "unmatched_ids", run_id)
+    files.add_to_report(seq.left_out(test, essay_table, "test"), output, "left_out_test", run_id)
     return average_folds(read_fold_predictions(spark, output)).drop("n_folds")
 
 

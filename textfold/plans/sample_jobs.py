@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textfold.functions.text import first_segment, hashed_tokens
+from textfold.operators import models
 from textfold.operators import sequences as seq
 from textfold.operators.rows import distinct_by_id
 from textfold.session import materialize
+from textfold.sources import files
 from textfold.sources.tables import essays, test_passages, train_passages
 
+log = logging.getLogger(__name__)
+
 MAX_LEN = seq.MAX_LEN
 BATCH_SIZE = 8
 # Approximate quantiles: rank error at most 1 / ACCURACY of the sample count.
 QUANTILE_ACCURACY = 10_000
 
 
-def train_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return seq.prepare_samples(train_passages(spark, data_dir), essays(spark, data_dir), "train", True)
-
-
-def test_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return seq.prepare_samples(test_passages(spark, data_dir), essays(spark, data_dir), "test", False)
-
-
 def train_framed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return seq.framed_samples(train_passages(spark, data_dir), essays(spark, data_dir), "train", True, MAX_LEN)
 
@@ -33,9 +32,28 @@ def test_framed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return seq.framed_samples(test_passages(spark, data_dir), essays(spark, data_dir), "test", False, MAX_LEN)
 
 
-def attach_essay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct labelled passage with its train-folder essay text."""
-    attached, _ = seq.attach_essay(train_passages(spark, data_dir), essays(spark, data_dir), "train")
+def usable_passages(passages: DataFrame, essay_table: DataFrame, split: str, quarantine: str | None,
+                    need_text: bool = True) -> DataFrame:
+    """The distinct passages that samples can be made of; the others are written to ``<quarantine>/passages``.
+
+    They are added there whole, with the ``reason`` and a ``run_id``. Without a folder they go to a
+    new one in the session's checkpoint folder, and the log names it.
+    """
+    usable, aside = seq.check_passages(passages, essay_table, split, need_text)
+    folder = quarantine or models.workspace(passages.sparkSession, "quarantine")
+    files.add_to_report(aside, folder, "passages", uuid.uuid4().hex)
+    log.info("passages left out are listed in %s/passages", folder)
+    return usable
+
+
+def attach_essay(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Each distinct labelled passage with its train-folder essay text.
+
+    Passages without such an essay are written to ``quarantine``, see ``usable_passages``.
+    """
+    e = essays(spark, data_dir)
+    usable = usable_passages(train_passages(spark, data_dir), e, "train", quarantine, need_text=False)
+    attached, _ = seq.attach_essay(usable, e, "train", checked=True)
     return attached.select("discourse_id", "essay_id", "essay_text")
 
 
@@ -55,16 +73,24 @@ def left_out_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.lit(None).cast("string").alias("discourse_effectiveness"))))
 
 
-def prepare_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One model sample per usable labelled passage (ids, segment ids, label, length)."""
-    samples, _ = train_samples(spark, data_dir)
-    return samples
+def prepare_training_samples(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One model sample per usable labelled passage (ids, segment ids, label, length).
+
+    Passages without a text or an essay are written to ``quarantine``, see ``usable_passages``.
+    """
+    e = essays(spark, data_dir)
+    usable = usable_passages(train_passages(spark, data_dir), e, "train", quarantine)
+    return seq.prepare_samples(usable, e, "train", True, checked=True)[0]
 
 
-def tokenize_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashed token ids and segment ids of each usable test passage and its essay."""
-    samples, _ = test_samples(spark, data_dir)
-    return samples.drop("label")
+def tokenize_pairs(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Hashed token ids and segment ids of each usable test passage and its essay.
+
+    Passages without a text or an essay are written to ``quarantine``, see ``usable_passages``.
+    """
+    e = essays(spark, data_dir)
+    usable = usable_passages(test_passages(spark, data_dir), e, "test", quarantine)
+    return seq.prepare_samples(usable, e, "test", False, checked=True)[0].drop("label")
 
 
 def tokenize_pairs_subword(spark: SparkSession, data_dir: str, factory=None) -> DataFrame:
@@ -101,29 +127,26 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.assign_batches(seq.sort_by_length(framed), BATCH_SIZE).select("discourse_id", "rank", "batch_id")
 
 
-def _padded(framed: DataFrame) -> DataFrame:
-    # Framed once: the rank reads its keys and the batches its ids.
-    framed = materialize(framed)
-    ranked = seq.assign_batches(seq.sort_by_length(framed), BATCH_SIZE)
-    return seq.pad_batches(ranked.join(framed.select("discourse_id", "ids", "label"), "discourse_id"))
+def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per training batch: padded ids, masks and targets in rank order."""
+    framed, _ = train_framed(spark, data_dir)
+    return seq.collate_batches(framed, BATCH_SIZE)
 
 
 def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training samples padded on the right to the longest row of their batch."""
-    framed, _ = train_framed(spark, data_dir)
-    return _padded(framed).select("discourse_id", "batch_id", "ids", "mask")
+    return seq.batch_rows(collate_batches(spark, data_dir))
 
 
-def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per training batch: padded ids, masks and targets in rank order."""
-    framed, _ = train_framed(spark, data_dir)
-    return seq.collate_batches(_padded(framed))
+def build_padded_batches(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The prediction path's batches: test samples framed, length-sorted, cut and padded.
 
-
-def build_padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction path's batches: test samples framed, length-sorted, cut and padded."""
-    framed, _ = test_framed(spark, data_dir)
-    return seq.collate_batches(_padded(framed))
+    Passages without a text or an essay are written to ``quarantine``, see ``usable_passages``.
+    """
+    e = essays(spark, data_dir)
+    usable = usable_passages(test_passages(spark, data_dir), e, "test", quarantine)
+    framed, _ = seq.framed_samples(usable, e, "test", False, MAX_LEN, checked=True)
+    return seq.collate_batches(framed, BATCH_SIZE)
 
 
 def padding_overhead(spark: SparkSession, data_dir: str) -> DataFrame:

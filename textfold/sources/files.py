@@ -114,3 +114,8 @@ def write_predictions(scores: DataFrame, root: str, fold: int) -> str:
     path = f"{root.rstrip('/')}/preds_{fold}"
     write_csv(scores.select("discourse_id", *CLASS_COLUMNS), path)
     return path
+
+
+def add_to_report(rows: DataFrame, output: str, name: str, run_id: str) -> None:
+    """Append ``rows`` under the run's id to the table ``<output>/<name>``; nothing there is replaced."""
+    rows.select(F.lit(run_id).alias("run_id"), "*").write.mode("append").parquet(f"{output.rstrip('/')}/{name}")
