@@ -151,3 +151,21 @@ def test_out_of_fold_report_adds_up(spark):
     assert n == sum(r["n_samples"] for r in folds)
     assert math.isclose(sum(r["n_samples"] * r["mean_loss"] for r in rows),
                         sum(r["n_samples"] * r["log_loss"] for r in folds), rel_tol=1e-9)
+
+
+def test_early_stopping_makes_no_iteration_twice(spark, monkeypatch):
+    data = models.dense_features(made_up_features(spark))
+    made = []
+    plain_fit = models.fit
+
+    def counted(*args, **kw):
+        model = plain_fit(*args, **kw)
+        made.append(model.stages[-1].summary.totalIterations)
+        return model
+
+    monkeypatch.setattr(models, "fit", counted)
+    found = models.fit_early_stopping(data.filter("kfold > 0"), data.filter("kfold = 0"), eval_every=2, max_iter=20, patience=99)
+    assert len(found.history) == 10 and all(n <= 2 for n in made) and sum(made) <= 20
+    # Pausing leads to the same optimum as one long run.
+    paused = models.fit_in_steps(data, 60, 7).stages[-1].coefficientMatrix.toArray()
+    assert abs(paused - plain_fit(data, 200).stages[-1].coefficientMatrix.toArray()).max() < 0.02

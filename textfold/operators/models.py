@@ -2,8 +2,8 @@
 
 The class count is fixed at three through the label's metadata, so a training
 split that lacks a class still yields a three-class model. Training with early
-stopping refits at growing iteration budgets, scores the held-out rows after
-each, and keeps the model the early-stopping rule selects.
+stopping pauses after every few iterations to score the held-out rows, and keeps
+the model the early-stopping rule selects.
 """
 
 from __future__ import annotations
@@ -62,9 +62,21 @@ def token_count_features(df: DataFrame) -> DataFrame:
     return out
 
 
-def fit(train: DataFrame, max_iter: int = 100, reg: float = 1e-4) -> PipelineModel:
-    """Fit a multinomial logistic regression on ``fv``/``label_idx``."""
-    return Pipeline(stages=[_classifier(max_iter, reg)]).fit(train)
+def fit(train: DataFrame, max_iter: int = 100, reg: float = 1e-4, start: PipelineModel | None = None) -> PipelineModel:
+    """Fit a multinomial logistic regression on ``fv``/``label_idx``, going on from the coefficients of ``start``."""
+    estimator = _classifier(max_iter, reg)
+    if start is not None:
+        # MLlib's solver takes a model to start from, but its Python class has no setter for it.
+        estimator._java_obj.setInitialModel(start.stages[-1]._java_obj)
+    return Pipeline(stages=[estimator]).fit(train)
+
+
+def fit_in_steps(train: DataFrame, steps: int, every: int, reg: float = 1e-4) -> PipelineModel:
+    """``steps`` iterations in runs of ``every``, as ``fit_early_stopping`` makes them."""
+    model = fit(train, min(every, steps), reg)
+    for done in range(every, steps, every):
+        model = fit(train, min(every, steps - done), reg, model)
+    return model
 
 
 def probabilities(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ("discourse_id",)) -> DataFrame:
@@ -96,18 +108,18 @@ class FitResult:
 
 def fit_early_stopping(train: DataFrame, valid: DataFrame, eval_every: int = 10, max_iter: int = 100,
                        patience: int = 5, delta: float = 0.001, reg: float = 1e-4) -> FitResult:
-    """Refit at ``eval_every``, ``2 * eval_every``, ... iterations and keep the early-stopping choice.
+    """Evaluate after every ``eval_every`` iterations and keep the early-stopping choice.
 
-    An evaluation improves when its held-out loss is at most ``best - delta``;
+    Each run goes on from the coefficients of the last one, so no iteration is made twice. An evaluation improves when its held-out loss is at most ``best - delta``;
     ``patience`` evaluations in a row without improvement stop training.
     """
     history: list[tuple[int, float]] = []
     best = None
     best_step = stop = None
-    best_model = None
+    best_model = model = None
     misses = 0
     for step in range(eval_every, max_iter + 1, eval_every):
-        model = fit(train, step, reg)
+        model = fit(train, eval_every, reg, model)
         loss = mean_log_loss(probabilities(model, valid, ("label",)))
         history.append((step, loss))
         if not math.isnan(loss) and (best is None or loss <= best - delta):

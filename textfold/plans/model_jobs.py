@@ -202,7 +202,7 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
                                               PATIENCE, DELTA)
             name = f"model_f{f}-{run_id}"
             path = os.path.join(output, name)
-            models.fit(train, tried.best_step or max_iter).write().save(path)
+            models.fit_in_steps(train, tried.best_step or max_iter, eval_every).write().save(path)
             history = spark.createDataFrame([(run_id, f, step, loss, name) for step, loss in tried.history],
                                             HISTORY_SCHEMA)
             history.coalesce(1).write.mode("append").parquet(os.path.join(output, "history"))
