@@ -116,3 +116,13 @@ def test_batches_follow_the_length_order(spark, partitions, side):
         assert got[k].discourse_ids == [i for i, _, _ in own] and got[k].targets == [label for _, _, label in own]
         assert got[k].ids == [x + p if side == "right" else p + x for x, p in zip(ids, pads)]
         assert got[k].mask == [[1] * len(x) + p if side == "right" else p + [1] * len(x) for x, p in zip(ids, pads)]
+
+
+def test_copies_of_a_row_travel_as_one(spark):
+    schema = "discourse_id string, essay_id string, discourse_text string, discourse_type string, discourse_effectiveness string"
+    rows = spark.createDataFrame([("1", "e", "x", "T", "Adequate"), ("2", "e", "x", "T", "Effective"), ("3", "e", "y", "T", "Adequate")], schema)
+    many = rows.unionByName(rows.filter("discourse_id = '1'").crossJoin(spark.range(250_000)).drop("id"))
+    for job in (audit.duplicate_rows, audit.conflicting_rows):
+        assert {r[0]: r[1] for r in job(many).groupBy("discourse_id").count().collect()} == {"1": 250_001, "2": 1}
+    assert [r.discourse_id for r in audit.top_duplicates(many, 4).collect()] == ["1"] * 4
+    assert [r.discourse_id for r in audit.top_duplicates(rows, 4).collect()] == ["1", "2"]

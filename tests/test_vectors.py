@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from conftest import data_dir
 from textfold.functions import vectors as fv
@@ -44,6 +45,22 @@ def test_mean_pool_methods_agree_and_ignore_padding(spark):
     assert np.allclose(a["a"], [13 / 3, 17 / 3])
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 2000])
+@pytest.mark.parametrize("v", [0.0, 1.0, 900.0])
+def test_parts_of_a_vocabulary_pool_like_the_whole(spark, part_bytes, v):
+    rng = np.random.default_rng(4)
+    vocab = spark.createDataFrame([(i, rng.normal(size=5).tolist()) for i in range(0, 300, 3)] + [(900, [1.0, None])],
+                                  "token_id int, vector array<double>")
+    # With v = 900 the scores lie so far apart that weights relative to another part's top vanish.
+    heads = spark.createDataFrame([(0, [0.5, -0.2, 1.0, 0.3, 0.1], 0.1, v)], "unit int, w array<double>, b double, v double")
+    rows = [(f"d{i}", "train", [int(x) for x in rng.integers(0, 320, n)]) for i, n in enumerate([0, 1, 1, 2, 5, 50, 900, 900])]
+    df = spark.createDataFrame(rows + [("x", "test", [900, 900, 1])], "essay_id string, split string, ids array<int>")
+    for pool in (lambda **kw: vec.mean_pool(df, vocab, ("essay_id", "split"), **kw), lambda **kw: vec.attention_pool(df, vocab, heads, **kw)):
+        whole = {tuple(r[:2]): r.pooled for r in pool(method="lookup").collect()}
+        parts = {tuple(r[:2]): r.pooled for r in pool(method="parts", part_bytes=part_bytes).collect()}
+        assert whole.keys() == parts.keys() and all(np.allclose(whole[k], parts[k]) for k in whole)
+
+
 def test_softmax_and_cross_entropy_examples(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0], 2)], "z array<double>, y int")
     r = df.select(fv.softmax("z").alias("p"), vec.cross_entropy("z", "y").alias("l")).first()
@@ -73,7 +90,6 @@ def test_head_probabilities_sum_to_one(spark):
 
 
 def test_vocabulary_matrix_is_size_checked(spark):
-    import pytest
     with pytest.raises(ValueError):
         vec.vocabulary_matrix(table(spark, data_dir("sf0.001"), "token_vectors"), max_rows=10)
 

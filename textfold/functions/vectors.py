@@ -42,7 +42,3 @@ def clipped_log_loss(p_true: str | Column) -> Column:
     """``-ln(p)`` with ``p`` clipped to ``[1e-15, 1 - 1e-15]``."""
     p = _c(p_true)
     return -F.log(F.least(F.greatest(p, F.lit(EPS)), F.lit(1.0 - EPS)))
-
-
-def array_scale(values: str | Column, factor: Column) -> Column:
-    return F.transform(_c(values), lambda x: x * factor)

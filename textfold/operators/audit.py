@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textfold.functions.labels import CLASS_NAMES, is_known_label, label_index
+from textfold.functions.labels import CLASS_NAMES, label_index
 from textfold.functions.text import words
 from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, salted_join
+from textfold.operators.rows import repeat_copies, with_copies
 
 TEXT, TYPE, LABEL = "discourse_text", "discourse_type", "discourse_effectiveness"
 # Key for "null texts are equal to each other": a non-null text keeps its value
@@ -27,12 +28,16 @@ def text_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(_null_safe_text().alias("_text_key")).agg(F.count(F.lit(1)).alias("text_rows"))
 
 
+def _counted_duplicates(df: DataFrame, rows_per_split: int) -> DataFrame:
+    """The distinct rows of repeated texts, each with its number of copies."""
+    repeated = text_counts(df).filter(F.col("text_rows") > 1).select("_text_key")
+    return salted_join(with_copies(df).withColumn("_text_key", _null_safe_text()), repeated, ["_text_key"], "left_semi",
+                       rows_per_split, key_source=df.select(_null_safe_text().alias("_text_key"))).drop("_text_key")
+
+
 def duplicate_rows(df: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Every row whose text occurs in more than one row, all copies kept; null texts are equal."""
-    repeated = text_counts(df).filter(F.col("text_rows") > 1).select("_text_key")
-    keyed = df.withColumn("_text_key", _null_safe_text())
-    return salted_join(keyed, repeated, ["_text_key"], "left_semi",
-                       rows_per_split=rows_per_split).drop("_text_key")
+    return repeat_copies(_counted_duplicates(df, rows_per_split))
 
 
 def label_conflicts(df: DataFrame) -> DataFrame:
@@ -50,8 +55,8 @@ def label_conflicts(df: DataFrame) -> DataFrame:
 def conflicting_rows(df: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """Repeated-text rows whose text is the text of any conflict group, whatever their type."""
     texts = label_conflicts(df).select(TEXT).distinct()
-    return salted_join(df.filter(F.col(TEXT).isNotNull()), texts, [TEXT], "left_semi",
-                       rows_per_split=rows_per_split)
+    named = df.filter(F.col(TEXT).isNotNull())
+    return repeat_copies(salted_join(with_copies(named), texts, [TEXT], "left_semi", rows_per_split, key_source=named))
 
 
 def label_audit(df: DataFrame) -> DataFrame:
@@ -158,7 +163,8 @@ def top_duplicates(df: DataFrame, n: int = 10,
                    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
     """The first ``n`` repeated-text rows by text (nulls last), then id."""
     order = [F.col(TEXT).asc_nulls_last(), F.col("discourse_id")]
-    top = duplicate_rows(df, rows_per_split).orderBy(*order).limit(n)
+    # Of the first n distinct rows, the first n copies are taken.
+    top = repeat_copies(_counted_duplicates(df, rows_per_split).orderBy(*order).limit(n)).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("row_number"),
                       *df.columns)
 
@@ -214,11 +220,6 @@ def approx_distinct_texts_by_type(df: DataFrame, rsd: float = 0.01) -> DataFrame
                                 F.approx_count_distinct(F.col(TEXT), rsd).alias("approx_distinct_texts"))
 
 
-def known_labels_only(df: DataFrame) -> DataFrame:
-    """Rows whose label is one of the class names."""
-    return df.filter(is_known_label(LABEL))
-
-
 __all__ = ["CLASS_NAMES", "approx_distinct_texts_by_type", "column_info", "conflicting_rows",
            "describe_all", "duplicate_rows", "flag_text", "label_audit", "label_conflicts",
            "preview", "stratum_counts", "text_counts", "text_length_by_type", "top_duplicates",

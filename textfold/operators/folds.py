@@ -96,14 +96,27 @@ def greedy_quotas(histogram: list[tuple[int, int]], k: int, loads: list[int] | N
     return quotas, loads
 
 
+def _histogram(sizes: DataFrame, k: int) -> list[tuple[int, int]]:
+    """Essays per size, of which there are at most ``sqrt(2N)``."""
+    found = [(r["group_size"], r["n_essays"]) for r in
+             sizes.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
+    if sum(n for _, n in found) < k:
+        raise ValueError(f"cannot split {sum(n for _, n in found)} groups into {k} folds")
+    return found
+
+
+def fold_sizes(rows: DataFrame, k: int = 5, group: str = "essay_id") -> DataFrame:
+    """``kfold`` and its number of rows ``n`` as ``group_kfold`` deals them, without placing a row."""
+    _, loads = greedy_quotas(_histogram(essay_sizes(rows, group), k), k)
+    return rows.sparkSession.createDataFrame(list(enumerate(loads)), "kfold int, n long")
+
+
 def _essay_folds(rows: DataFrame, k: int, group: str, seed: int, loads: list[int] | None = None) -> DataFrame:
     """``group, kfold`` by the greedy rule, starting from ``loads`` rows in each fold."""
     # One row per essay, written once: the histogram and the rank both read it.
     sizes = materialize(essay_sizes(rows, group))
-    histogram = [(r["group_size"], r["n_essays"]) for r in
-                 sizes.groupBy("group_size").agg(F.count(F.lit(1)).alias("n_essays")).collect()]
-    if loads is None and sum(n for _, n in histogram) < k:
-        raise ValueError(f"cannot split {sum(n for _, n in histogram)} groups into {k} folds")
+    # Where folds exist already, any number of groups can join them.
+    histogram = _histogram(sizes, k if loads is None else 0)
     quotas, _ = greedy_quotas(histogram, k, loads)
     # Rank ranges in (size ascending, fold) order; ranks below follow the same order.
     starts, total = {}, 0
@@ -251,14 +264,19 @@ def split_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.filter(F.col("kfold") != F.lit(fold)), folded.filter(F.col("kfold") == F.lit(fold))
 
 
-def step_budget(folded: DataFrame, k: int = 5, batch_size: int = 8, accumulation_steps: int = 1,
+def step_budget_of_sizes(sizes: DataFrame, batch_size: int = 8, accumulation_steps: int = 1,
                 epochs: int = 5) -> DataFrame:
-    """Per held-out fold: training rows and the trainer's step budget derived from them."""
-    per_fold = folded.groupBy("kfold").agg(F.count(F.lit(1)).alias("n"))
+    """Per held-out fold: training rows and the trainer's step budget, from each fold's rows (``kfold, n``)."""
     total = F.sum("n").over(Window.partitionBy())  # k rows only
     n_train = (total - F.col("n")).cast("bigint")
-    return per_fold.select(
+    return sizes.select(
         F.col("kfold").cast("int").alias("fold"), n_train.alias("n_train"),
         F.floor(n_train / F.lit(batch_size) / F.lit(accumulation_steps) * F.lit(epochs))
         .cast("bigint").alias("num_train_steps"),
         (n_train / F.lit(batch_size)).cast("double").alias("steps_per_epoch"))
+
+
+def step_budget(folded: DataFrame, k: int = 5, batch_size: int = 8, accumulation_steps: int = 1,
+                epochs: int = 5) -> DataFrame:
+    """``step_budget_of_sizes`` of rows that have a ``kfold`` already."""
+    return step_budget_of_sizes(folded.groupBy("kfold").agg(F.count(F.lit(1)).alias("n")), batch_size, accumulation_steps, epochs)

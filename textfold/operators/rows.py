@@ -21,6 +21,24 @@ def distinct_by_id(df: DataFrame, id_col: str = "discourse_id") -> DataFrame:
             .drop("_tf_rows_per_id"))
 
 
+COPIES = "_tf_copies"
+# Copies that one array stands for while rows are repeated.
+_COPIES_AT_ONCE = 100_000
+
+
+def with_copies(df: DataFrame) -> DataFrame:
+    """Equal rows once, with their number in ``COPIES``; what follows then moves one row for all of them."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def repeat_copies(df: DataFrame) -> DataFrame:
+    """Every row of a frame with ``COPIES`` as often as it says."""
+    left = F.col(COPIES) - F.col("_tf_from")
+    return (df.withColumn("_tf_from", F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(_COPIES_AT_ONCE))))
+            .withColumn("_tf_one", F.explode(F.array_repeat(F.lit(True), F.least(left, F.lit(_COPIES_AT_ONCE)).cast("int"))))
+            .drop(COPIES, "_tf_from", "_tf_one"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
 

@@ -1,7 +1,7 @@
 """Token vectors, pooling, classifier heads and losses over tables of framed ids.
 
 Pooling looks up each row's vectors in a broadcast vocabulary, whose size is checked first.
-With a larger vocabulary, the framed ids are exploded and joined by token id instead.
+A larger vocabulary is cut into parts, whose results for a row are merged.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +20,10 @@ from pyspark.sql import types as T
 from textfold.functions.vectors import clipped_log_loss, logsumexp, softmax
 from textfold.operators.joins import salted_join
 
-# A vocabulary travels to every task only up to this size; a larger one is joined by token id.
+# A vocabulary travels to every task only up to this size.
 MAX_VOCAB_BYTES = 512 << 20
+# Vectors that one task holds when a larger vocabulary is cut into parts.
+PART_BYTES = 128 << 20
 
 
 def vector_dim(token_vectors: DataFrame, col: str = "vector") -> int:
@@ -69,6 +72,20 @@ class Vocabulary(NamedTuple):
     vectors: np.ndarray
 
 
+def _full_vectors(token_vectors: DataFrame, *more: str) -> DataFrame:
+    """The vocabulary with vectors of one width; missing components are zero."""
+    dim = vector_dim(token_vectors)
+    zero = F.lit(0.0).cast(token_vectors.schema["vector"].dataType.elementType)
+    full = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda d: F.coalesce(F.get("vector", d), zero))
+    return token_vectors.select("token_id", full.alias("vector"), *more)
+
+
+def _as_vocabulary(rows: pa.Table) -> Vocabulary:
+    """Rows sorted by ``token_id`` as arrays, without a Python object for each number."""
+    vectors = rows["vector"].combine_chunks()
+    return Vocabulary(rows["token_id"].to_numpy().astype(np.int64), vectors.flatten().to_numpy().reshape(len(rows), -1))
+
+
 def vocabulary_matrix(token_vectors: DataFrame, max_rows: int | None = None) -> Vocabulary:
     """The vocabulary's ids and vectors as arrays; its size follows its rows, not its largest id.
 
@@ -76,45 +93,51 @@ def vocabulary_matrix(token_vectors: DataFrame, max_rows: int | None = None) ->
     refused rather than shipped to every task (by default what ``MAX_VOCAB_BYTES`` hold).
     """
     max_rows = broadcast_rows(token_vectors) if max_rows is None else max_rows
-    rows = sorted(token_vectors.select("token_id", "vector").limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
+    if token_vectors.limit(max_rows + 1).count() > max_rows:
         raise ValueError(f"vocabulary has more than {max_rows} rows")
-    matrix = np.zeros((len(rows), max(len(r[1]) for r in rows)), dtype=np.float64)
-    for i, (_, vector) in enumerate(rows):
-        matrix[i, : len(vector)] = vector
-    return Vocabulary(np.array([r[0] for r in rows], dtype=np.int64), matrix)
+    return _as_vocabulary(_full_vectors(token_vectors).orderBy("token_id").toArrow())
 
 
-def _pool_udf(spark, vocabulary: Vocabulary, scores: np.ndarray | None = None):
-    """Arrow-batched pooling of each row's looked-up vectors.
+def small_vocabulary(token_vectors: DataFrame) -> Vocabulary | None:
+    """The vocabulary as arrays if it is small enough for every task, otherwise nothing."""
+    return vocabulary_matrix(token_vectors) if _is_small(token_vectors) else None
+
+
+def _weighted(rows: list, vocabulary: Vocabulary, scores: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's weighted sum of vectors, the sum of its weights, and the score that they are relative to.
 
-    Without ``scores`` it is their mean, and ids without a vector count as zero vectors; with a
-    score per vocabulary row it is their softmax-weighted sum, and such ids are left out.
+    Without ``scores`` every id weighs 1, and one without a vector counts as a zero vector. With a
+    score per vocabulary row the weights are ``exp(score - top)``, and ids without a vector are left out.
     """
+    ids, vectors = vocabulary
+    lens = np.array([len(x) for x in rows])
+    out, mass, top = np.zeros((len(rows), vectors.shape[1])), np.zeros(len(rows)), np.full(len(rows), -np.inf)
+    full = np.flatnonzero(lens)
+    if not len(full):
+        return out, mass, top
+    flat = np.concatenate([np.asarray(rows[i], dtype=np.int64) for i in full])
+    firsts = np.cumsum(lens[full]) - lens[full]
+    at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
+    known = ids[at] == flat
+    if scores is None:
+        weight, mass[full], top[full] = known.astype(np.float64), lens[full], 0.0
+    else:
+        score = np.where(known, scores[at], -np.inf)
+        top[full] = np.maximum.reduceat(score, firsts)
+        weight = np.exp(score - np.repeat(np.where(np.isinf(top[full]), 0.0, top[full]), lens[full]))
+        mass[full] = np.add.reduceat(weight, firsts)
+    out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0)
+    return out, mass, top
+
+
+def _pool_udf(spark, vocabulary: Vocabulary, scores: np.ndarray | None = None):
+    """Arrow-batched pooling of each row's looked-up vectors, weighted as in ``_weighted``."""
     bc = spark.sparkContext.broadcast((vocabulary.ids, vocabulary.vectors, scores))
 
     def part(rows: list) -> np.ndarray:
-        known_ids, vectors, own = bc.value
-        lens = np.array([len(x) for x in rows])
-        out = np.zeros((len(rows), vectors.shape[1]))
-        full = np.flatnonzero(lens)
-        if not len(full):
-            return out
-        flat = np.concatenate([np.asarray(rows[i], dtype=np.int64) for i in full])
-        firsts = np.cumsum(lens[full]) - lens[full]
-        at = np.minimum(np.searchsorted(known_ids, flat), len(known_ids) - 1)
-        known = known_ids[at] == flat
-        if own is None:
-            weight, mass = known.astype(np.float64), lens[full].astype(np.float64)
-        else:
-            score = np.where(known, own[at], -np.inf)
-            top = np.maximum.reduceat(score, firsts)
-            top[np.isinf(top)] = 0.0
-            weight = np.exp(score - np.repeat(top, lens[full]))
-            mass = np.add.reduceat(weight, firsts)
-            mass[mass == 0] = 1.0
-        out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0) / mass[:, None]
-        return out
+        ids, vectors, own = bc.value
+        out, mass, _ = _weighted(rows, Vocabulary(ids, vectors), own)
+        return out / np.where(mass == 0, 1.0, mass)[:, None]
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def pool(ids: pd.Series) -> pd.Series:
@@ -123,24 +146,77 @@ def _pool_udf(spark, vocabulary: Vocabulary, scores: np.ndarray | None = None):
     return pool
 
 
+def _pool_by_parts(df: DataFrame, vocab: DataFrame, keys: Sequence[str], ids_col: str, out: str,
+                   part_bytes: int) -> DataFrame:
+    """Pooling with a vocabulary too large for one task: ``token_id, vector`` and maybe ``_score``.
+
+    The vocabulary is cut into parts, and each row's ids go to the parts that hold them. A part
+    gives one weighted sum for each row, relative to the largest score there, and these merge into
+    the row's own softmax or mean. So a row moves one vector for each part, however long it is.
+    """
+    spark = df.sparkSession
+    scored = "_score" in vocab.columns
+    parts = max(1, -(-vocab.count() * 8 * vector_dim(vocab) // part_bytes))
+    # Copies of a part share its rows, so that groups are about as large as other shuffle partitions.
+    copies = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // parts)
+
+    def part_of(token: Column) -> Column:
+        return F.pmod(F.xxhash64(token.cast("bigint")), F.lit(parts)).cast("int")
+
+    asked = df.select(*keys, F.col(ids_col).alias("_ids"), F.pmod(F.xxhash64(*keys), F.lit(copies)).cast("int").alias("_copy"),
+                      F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    asked = asked.withColumn("_ids", F.filter("_ids", lambda i: part_of(i) == F.col("_part"))).where("_part = 0 OR size(_ids) > 0")
+    held = _full_vectors(vocab, *(["_score"] if scored else [])).withColumn("_part", part_of(F.col("token_id"))).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    dim = vector_dim(vocab)
+
+    def pool(rows: pa.Table, own: pa.Table) -> pa.Table:
+        own = own.sort_by("token_id")
+        # A part may lack vectors; its ids are then looked up in vain.
+        vocabulary = _as_vocabulary(own) if len(own) else Vocabulary(np.array([-1]), np.zeros((1, dim)))
+        scores = (own["_score"].to_numpy() if len(own) else np.array([-np.inf])) if scored else None
+        found = [_weighted(rows["_ids"].slice(i, 128).to_pylist(), vocabulary, scores) for i in range(0, len(rows), 128)]
+        sums, mass, top = (np.concatenate(x) if found else np.zeros(0) for x in (zip(*found) if found else ((), (), ())))
+        offsets = pa.array(np.arange(len(rows) + 1) * dim, pa.int32())
+        return pa.table([*(rows[k] for k in keys), pa.ListArray.from_arrays(offsets, pa.array(sums.ravel())), pa.array(mass),
+                         pa.array(top, mask=np.isinf(top))], names=[*keys, "sums", "mass", "top"])
+
+    types = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    partial = asked.groupBy("_part", "_copy").cogroup(held.groupBy("_part", "_copy")).applyInArrow(
+        pool, f"{types}, sums array<double>, mass double, top double")
+    # One row for each part at most.
+    merged = partial.groupBy(*keys).agg(F.collect_list(F.struct("sums", "mass", "top")).alias("_p"), F.max("top").alias("_top"))
+
+    def scale(p: Column) -> Column:
+        return F.coalesce(F.exp(p["top"] - F.col("_top")), F.lit(0.0))
+
+    total = F.aggregate("_p", F.lit(0.0), lambda acc, p: acc + p["mass"] * scale(p))
+    sums = F.aggregate("_p", F.array_repeat(F.lit(0.0), dim), lambda acc, p: F.zip_with(acc, p["sums"], lambda a, x: a + x * scale(p)))
+    merged = merged.select(*keys, total.alias("_mass"), sums.alias("_sums"))
+    return merged.select(*keys, F.transform("_sums", lambda x: x / F.when(F.col("_mass") == 0, 1.0).otherwise(F.col("_mass"))).alias(out))
+
+
 def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str] = ("discourse_id",),
               ids_col: str = "ids", out: str = "pooled", method: str = "lookup",
-              matrix: Vocabulary | None = None) -> DataFrame:
+              matrix: Vocabulary | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
     """Masked mean of the token vectors over all framed positions (mask 1 everywhere).
 
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
     of ``ids`` and so play no part. Ids without a vector count as zero vectors.
 
     ``method="lookup"`` sums each row's vectors inside Arrow batches, from the broadcast
-    vocabulary: a row-local map with no shuffle. ``method="explode"``, which a vocabulary too large to
-    broadcast always takes, does the same by a join and an aggregation per key. A ``matrix`` from
-    ``vocabulary_matrix`` can be passed in to reuse it across many calls.
+    vocabulary: a row-local map with no shuffle. A vocabulary too large for that is cut into parts
+    (``method="parts"`` does so at any size), and ``keys`` must then be unique. ``method="explode"`` does
+    the same with built-in functions alone. A ``matrix`` from ``vocabulary_matrix`` can be passed in
+    to reuse it across many calls.
     """
-    if method == "lookup" and (matrix is not None or _is_small(token_vectors)):
-        if matrix is None:
-            matrix = vocabulary_matrix(token_vectors)
+    if method == "lookup" and matrix is None:
+        matrix = small_vocabulary(token_vectors)
+    if method == "lookup" and matrix is not None:
         pool = _pool_udf(df.sparkSession, matrix)
         return df.select(*keys, pool(F.col(ids_col)).alias(out))
+    if method != "explode":
+        return _pool_by_parts(df, token_vectors.select("token_id", "vector"), keys, ids_col, out, part_bytes)
     dim = vector_dim(token_vectors)
     joined = _with_vectors(_positions(df, keys, ids_col), token_vectors.select("token_id", "vector"))
     sums = _weighted_sums(joined, keys, dim, F.lit(1.0))
@@ -163,11 +239,11 @@ def masked_mean(states: str | Column, mask: str | Column) -> Column:
 
 def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: DataFrame,
                    keys: Sequence[str] = ("essay_id", "split"), ids_col: str = "ids",
-                   out: str = "pooled", method: str = "lookup") -> DataFrame:
+                   out: str = "pooled", method: str = "lookup", part_bytes: int = PART_BYTES) -> DataFrame:
     """Attention pooling: ``sum_t softmax_t(s_t) h_t`` with ``s = sum_u v_u tanh(w_u.h + b_u)``.
 
     The score depends only on the token, so it is computed once per vocabulary
-    entry; each row's softmax is taken against its own largest score.
+    entry; each row's softmax is taken against its own largest score. ``method`` as in ``mean_pool``.
     """
     units = attention_weights.select("w", "b", "v").collect()
     if method == "lookup" and _is_small(token_vectors):
@@ -185,7 +261,9 @@ def attention_pool(df: DataFrame, token_vectors: DataFrame, attention_weights: D
         dotp = F.aggregate(F.zip_with(F.col("vector"), wu, lambda h, a: h.cast("double") * a),
                            F.lit(0.0), lambda acc, x: acc + x)
         score = score + F.lit(float(u["v"])) * F.tanh(dotp + F.lit(float(u["b"])))
-    scored = token_vectors.select("token_id", "vector", score.alias("_score"))
+    scored = _full_vectors(token_vectors).select("token_id", "vector", score.alias("_score"))
+    if method != "explode":
+        return _pool_by_parts(df, scored, keys, ids_col, out, part_bytes)
     # A key's rows are at most one frame long, so its largest score is found within the task.
     joined = _with_vectors(_positions(df, keys, ids_col), scored).withColumn(
         "_top", F.max("_score").over(Window.partitionBy(*keys)))

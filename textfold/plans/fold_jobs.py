@@ -22,9 +22,11 @@ SEED = 42
 CLASS_COUNTS = [("Ineffective", "n_ineffective"), ("Adequate", "n_adequate"), ("Effective", "n_effective")]
 
 
-def training_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct labelled passages with the grouped folds training uses."""
-    return folds.group_kfold(distinct_by_id(train_passages(spark, data_dir)), K)
+def training_folds(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct labelled passages with the grouped folds training uses; of their columns only the named ones."""
+    # Written once: the essays' sizes, the hot essays and the result all read it.
+    rows = materialize(distinct_by_id(train_passages(spark, data_dir)).select("discourse_id", "essay_id", *columns))
+    return folds.group_kfold(rows, K)
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +64,12 @@ def split_fold(spark: SparkSession, data_dir: str, fold: int = 2) -> DataFrame:
 
 def step_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows and optimiser steps per held-out fold."""
-    return folds.step_budget(training_folds(spark, data_dir), K)
+    return folds.step_budget_of_sizes(folds.fold_sizes(distinct_by_id(train_passages(spark, data_dir)), K))
 
 
 def fold_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, essays and label counts per training fold."""
-    folded = training_folds(spark, data_dir)
+    folded = training_folds(spark, data_dir, "discourse_effectiveness")
     label = F.col("discourse_effectiveness")
     return folded.groupBy("kfold").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("essay_id").alias("n_essays"),
@@ -76,7 +78,7 @@ def fold_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(rows: DataFrame) -> DataFrame:
     """Distinct passages (null texts and missing essays kept) with stratified grouped folds."""
-    return folds.stratified_group_kfold(distinct_by_id(rows), K, SEED)
+    return folds.stratified_group_kfold(materialize(distinct_by_id(rows)), K, SEED)
 
 
 def stratified_group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def stratified_group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_group_kfold_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same folds for passages whose ids may repeat: every distinct row counts on its own."""
-    rows = train_passages(spark, data_dir).dropDuplicates()
+    rows = materialize(train_passages(spark, data_dir).dropDuplicates())
     return folds.stratified_group_kfold(rows, K, SEED).select("discourse_id", "essay_id", "kfold")
 
 

@@ -91,7 +91,7 @@ def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 def _folded_features(spark: SparkSession, passages: DataFrame, essay_table: DataFrame,
                      vectors: DataFrame) -> DataFrame:
-    fold_of = folds.group_kfold(distinct_by_id(passages), K).select("discourse_id", "kfold")
+    fold_of = folds.group_kfold(materialize(distinct_by_id(passages).select("discourse_id", "essay_id")), K).select("discourse_id", "kfold")
     feats = labelled_features(passages, essay_table, vectors)
     return materialize(feats.join(fold_of, "discourse_id"))
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from textfold.operators import scores as sc
-from textfold.operators.vectors import vocabulary_matrix
+from textfold.operators.vectors import small_vocabulary
 from textfold.plans.vector_jobs import score_passages
 from textfold.streaming import state_functions as sf
 from textfold.streaming.keyed_table import KeyedTable
@@ -105,7 +105,7 @@ def score_stream(passages: DataFrame, essays: DataFrame, vectors: DataFrame, hea
     """
     scores_t = KeyedTable(target, ["discourse_id"], SCORE_SCHEMA)
     quarantine_t = KeyedTable(quarantine, ["discourse_id"], QUARANTINE_SCHEMA)
-    matrix = vocabulary_matrix(vectors)  # read once, reused by every micro-batch
+    matrix = small_vocabulary(vectors)  # read once, reused by every micro-batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored, bad = score_passages(batch, essays, vectors, head, matrix)
