@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from textfold.sources import files
 from textfold.sources.tables import PASSAGE_COLUMNS
 
@@ -53,3 +55,20 @@ def test_each_file_binds_its_own_header(spark):
         fh.write("discourse_effectiveness,discourse_text,discourse_id,discourse_type,essay_id\nEffective,\"two\nlines\",2,Stance,F\n")
     got = sorted(tuple(r) for r in files.read_discourses(spark, root).collect())
     assert got == [("1", "E", "one", "Reason", "Adequate"), ("2", "F", "two\nlines", "Stance", "Effective")]
+
+
+def test_empty_files_and_lacking_columns(spark):
+    root = tempfile.mkdtemp(prefix="tf-odd-")
+    for name, text in (("a b.csv", "x,id\n1,2\n"), ("empty.csv", ""), ("header.csv", "id\n")):
+        with open(os.path.join(root, name), "w") as fh:
+            fh.write(text)
+    assert [r["id"] for r in files.read_csv_text(spark, root, ["id"]).collect()] == ["2"]
+    assert files.read_csv_text(spark, os.path.join(root, "empty.csv"), ["id"]).count() == 0
+    with pytest.raises(ValueError, match="header.csv lacks"):
+        files.read_csv_text(spark, root, ["id", "x"])
+
+
+def test_each_csv_file_is_parsed_once(spark, tmp_path):
+    (tmp_path / "p.csv").write_text("discourse_id,Ineffective,Adequate,Effective\na,1,2,3\n")
+    plan = files.read_submission(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Exchange" not in plan

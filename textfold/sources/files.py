@@ -7,8 +7,12 @@ doubled quotes and outer spaces intact. Only an empty unquoted field is null.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textfold.functions.text import normalize_newlines
 from textfold.sources.tables import CLASS_COLUMNS, PASSAGE_COLUMNS
@@ -30,19 +34,23 @@ CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """``columns`` as strings, bound by the header of the ``file`` that each row is in.
 
-    Files read together may order their columns differently, so they are read without a
-    header, and the row that holds all names of ``columns`` is taken as its file's header.
+    Files read together may order their columns differently. The headers are read first, from the
+    start of each file, and files with the same header are then parsed together, once.
     """
-    raw = spark.read.options(**CSV_READ).option("header", "false").csv(path)
-    values = F.array(*raw.columns)
-    rows = raw.select(F.col("_metadata.file_path").alias("file"), values.alias("values"))
-    is_header = F.forall(F.array(*map(F.lit, columns)), lambda name: F.array_contains("values", name))
-    headers = rows.where(F.coalesce(is_header, F.lit(False))).groupBy("file").agg(F.first("values").alias("names"))
-    lacking = rows.select("file").distinct().join(headers, "file", "left_anti").first()
-    if lacking:
-        raise ValueError(f"{lacking['file']} lacks some of the columns {columns}")
-    return rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file").select(
-        "file", *(F.get("values", (F.array_position("names", c) - 1).cast("int")).alias(c) for c in columns))
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.schema("value string").options(**CSV_READ).csv(path).inputFiles():
+        names = tuple(spark.read.options(**CSV_READ).csv(unquote(file)).columns)
+        if names and not set(columns) <= set(names):
+            raise ValueError(f"{file} lacks some of the columns {columns}")
+        headers.setdefault(names, []).append(unquote(file))
+    headers.pop((), None)  # empty files
+    parts = []
+    for names, own in headers.items():
+        rows = spark.read.schema(StructType([StructField(n, StringType()) for n in names])).options(**CSV_READ).csv(own)
+        parts.append(rows.select(F.col("_metadata.file_path").alias("file"), *(F.col(f"`{c}`") for c in columns)))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ["file", *columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_discourses(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
@@ -57,13 +65,13 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("discourse_id"), *(F.col(c).cast("double").alias(c) for c in CLASS_COLUMNS))
 
 
-def _empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of zero-byte files matching ``pattern``; file scans produce no row for them."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path) or []
-    return [st.getPath().toString() for st in statuses if st.isFile() and st.getLen() == 0]
+def _file_names(df: DataFrame) -> DataFrame:
+    """The ``name`` of every file behind a file scan, the empty ones too, which the scan gives no row for.
+
+    The listing stays in the JVM and becomes a table there, in one call for any number of files.
+    """
+    paths = df.sparkSession.range(1).select(F.explode(F.lit(df._jdf.inputFiles())).alias("path"))
+    return paths.select(F.substring_index("path", "/", -1).alias("name"))
 
 
 def read_essays(spark: SparkSession, root: str, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
@@ -71,23 +79,19 @@ def read_essays(spark: SparkSession, root: str, splits: tuple[str, ...] = ("trai
 
     CR LF and lone CR become LF, as in text-mode reading; all else is kept. Ids
     come from file names and stay text. A zero-byte file gives a row with an empty
-    text (file scans skip such files, so they are found from the listing).
+    text.
     """
     frames = []
-    name = F.regexp_extract(F.col("path"), r"([^/]+)\.txt$", 1)
     for split in splits:
-        folder = f"{root.rstrip('/')}/{split}"
-        df = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
-        frames.append(df.select(name.alias("essay_id"), F.lit(split).alias("split"),
+        df = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(f"{root.rstrip('/')}/{split}")
+        frames.append(df.select(F.regexp_extract("path", r"([^/]+)\.txt$", 1).alias("essay_id"), F.lit(split).alias("split"),
                                 normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("essay_text")))
-        empty = _empty_files(spark, f"{folder}/*.txt")
-        if empty:
-            frames.append(spark.createDataFrame([(p,) for p in empty], "path string").select(
-                name.alias("essay_id"), F.lit(split).alias("split"), F.lit("").alias("essay_text")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        # File names are percent-encoded here; a plus sign stands for itself.
+        empty = _file_names(df).join(df.select(F.col("_metadata.file_name").alias("name")), "name", "left_anti")
+        name = F.url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))
+        frames.append(empty.select(F.regexp_extract(name, r"(.*)\.txt$", 1).alias("essay_id"), F.lit(split).alias("split"),
+                                   F.lit("").alias("essay_text")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
