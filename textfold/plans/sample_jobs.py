@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textfold.functions.text import first_segment, hashed_tokens
-from textfold.operators import models
+from textfold.operators import models, positions
 from textfold.operators import sequences as seq
 from textfold.operators.rows import distinct_by_id
 from textfold.session import materialize
@@ -73,6 +73,12 @@ def left_out_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.lit(None).cast("string").alias("discourse_effectiveness"))))
 
 
+def passage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each labelled passage stands in its essay, and whether the framed sample still shows it there."""
+    found = positions.passage_positions(train_passages(spark, data_dir), essays(spark, data_dir), "train", MAX_LEN)
+    return found.select("discourse_id", "essay_id", "n_matches", "start_char", "end_char", "in_view")
+
+
 def prepare_training_samples(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """One model sample per usable labelled passage (ids, segment ids, label, length).
 
