@@ -76,3 +76,10 @@ def test_one_document_of_each_group_stays(spark, docs, corpus):
 
 def test_empty_table(no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_one_per_group_keeps_every_column(spark):
+    rows = spark.createDataFrame([(1, "a b c", 5), (2, "a b c", 6), (None, "x y", 7), (None, "x y", 7), (3, "other words here", None)],
+                                 "doc_id long, text string, _unnamed int")
+    assert sorted(map(repr, map(tuple, simhash.one_per_group(spark, rows, "").collect()))) == [
+        "(1, 'a b c', 5)", "(3, 'other words here', None)", "(None, 'x y', 7)"]

@@ -88,6 +88,13 @@ def test_accounts_end_where_their_country_says(spark):
     assert all(r.text == r.want for r in personal_data.mask_personal_data(rows).collect())
 
 
+def test_texts_with_very_many_findings(spark):
+    # Made-up addresses, enough of them that copying a growing list would take minutes.
+    text = " ".join(f"u{i}@example.org" for i in range(60_000))
+    (row,) = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).collect()
+    assert [(s.start, s.end) for s in row.spans] == [m.span() for m in re.finditer("[^ ]+", text)]
+
+
 def test_personal_data_report(spark, no_docs):
     found = personal_data.document_personal_data(spark, data_dir("sf0.001"))
     for row in found.collect():
@@ -143,6 +150,28 @@ def test_tags_left_open_do_not_take_the_article(start):
     assert html_text.main_text(f"<head><title>T<body><article>{ARTICLE}</article>", tree) == ""
 
 
+@pytest.mark.parametrize("name", ["share-price", "social-history", "menu-prices", "reviews-of-evidence", "notice-period"])
+def test_names_alone_do_not_drop_article_parts(name):
+    tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
+    part = f"<div class={name}><p>It fell to 20 euros.</p></div>"
+    assert "It fell to 20 euros." in html_text.main_text(f"<nav><a href=/>Home</a></nav><article>{ARTICLE}{part}{ARTICLE}</article>", tree)
+    links = "<div class=share-links><a href=x>Send</a> <a href=y>Print</a></div><div class=ad-slot><p>Buy this now, it is cheap.</p></div>"
+    assert html_text.main_text(f"<article>{ARTICLE}{links}</article>", tree) == html_text.main_text(f"<article>{ARTICLE}</article>", tree)
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p title=it's>one</p><p>two</p></article>", "one\ntwo"), ("<p a='>'>one</p><p b = \"x>y\">two", "one\ntwo"),
+    ("<h1>A title</h1><p>One short paragraph.</p>", "A title\nOne short paragraph."), ("just text &amp; no tags", "just text & no tags"),
+    ("word", "word")])
+def test_short_pages_and_awkward_attributes(page, text):
+    assert html_text.main_text(page, html_text.train_tree(html_text.LABELLED_BLOCKS)) == text
+
+
+def test_columns_of_pages_keep_their_names(spark):
+    pages = spark.createDataFrame([(5, "<p>x</p>", 1)], "_page long, html string, page int")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(5, 1, "x")]
+
+
 def test_tree_learns_its_table():
     tree = html_text.train_tree(html_text.LABELLED_BLOCKS)
     assert all(html_text.is_main(tree, tuple(row[:-1])) == bool(row[-1]) for row in html_text.LABELLED_BLOCKS)
@@ -170,6 +199,21 @@ def test_edited_items_are_found_and_others_left(spark):
     assert len(found) - 1 >= 0.95 * len(planted)
 
 
+@pytest.mark.parametrize("kind", ["removed", "added", "changed"])
+def test_recall_at_the_largest_number_of_edits(kind):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(50)] for _ in range(150)]
+    index, hits = decontamination.ItemIndex([" ".join(item) for item in items]), 0
+    for i, item in enumerate(items):
+        own = item.copy()
+        for at in sorted(rng.sample(range(50), 10), reverse=True):
+            own[at:at + (kind != "added")] = [] if kind == "removed" else [f"new{rng.randrange(9999)}"]
+        around = [f"w{rng.randrange(3000)}" for _ in range(120)]
+        data, edges = flat_text(pa.array([" ".join(around[:60] + own + around[60:])]))
+        hits += i in [found[1] for found in index.find(*decontamination._words(data, edges))]
+    assert hits >= 0.95 * len(items)
+
+
 def test_edit_distance_of_the_closest_run():
     def plain(item, text):
         row = [0] * (len(text) + 1)

@@ -4,7 +4,7 @@ Edit distance over words is turned into Hamming distance by the CGK random walk:
 bit for each step and word decides whether the walk moves on to the next word, so two
 sequences with few edits soon walk side by side again and agree in most steps. Sampling steps
 of the walk gives keys that close sequences share. Each item, and each window of a document
-that starts where an item could, is walked ``REPEATS`` times; windows that share a key with an
+that starts where an item could, is walked as often as the target recall asks; windows that share a key with an
 item are compared with it exactly.
 
 Windows are walked only where enough neighbouring word pairs occur in some item: an item with
@@ -13,6 +13,8 @@ Windows are walked only where enough neighbouring word pairs occur in some item:
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,10 @@ from textfold.sources.tables import table
 
 # Edits (words added, removed or changed) per word of an item that still count as a copy.
 EDIT_SHARE = 0.2
-# Independent walks, and steps sampled from each for one key.
-REPEATS, SAMPLED = 12, 3
+# Share of the copies with as many edits as allowed that the search is to find.
+TARGET_RECALL = 0.98
+# Steps sampled from a walk for one key, and the share of steps that such a copy's walk has in common with its item's.
+SAMPLED, COMMON_STEPS = 2, 0.39
 # Items that are looked for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 _PAIR_BITS = 22
@@ -67,11 +71,17 @@ def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, i
     return int(row[end]), int(origin[end]), end
 
 
+def repeats_for(recall: float) -> int:
+    """Independent walks after which a copy and its item have shared a key with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - COMMON_STEPS ** SAMPLED))
+
+
 class ItemIndex:
     """Walk keys, word pairs and words of a bounded number of benchmark items."""
 
-    def __init__(self, texts: list[str], edit_share: float = EDIT_SHARE, repeats: int = REPEATS, seed: int = 7):
-        self.edit_share, self.repeats = edit_share, repeats
+    def __init__(self, texts: list[str], edit_share: float = EDIT_SHARE, recall: float = TARGET_RECALL, seed: int = 7):
+        self.edit_share, self.repeats = edit_share, repeats_for(recall)
+        repeats = self.repeats
         raw = pa.array(texts, pa.string())
         values, edges = _words(*flat_text(raw))
         self.items = [values[a:b] for a, b in zip(edges[:-1], edges[1:])]
@@ -152,13 +162,14 @@ class ItemIndex:
         return [(text, i, *place) for (text, i), place in sorted(found.items())]
 
 
-def find_items(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE, repeats: int = REPEATS) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE, recall: float = TARGET_RECALL) -> DataFrame:
     """Documents that hold a benchmark item, exactly or with up to ``edit_share`` edits per word.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Returns one row
     per document row and item: ``doc_id``, ``item_id``, ``start_word``, ``end_word`` and ``edits`` of
-    the closest copy. Items without words are never found; null texts are empty; repeated
-    rows are searched like any other. Items are split into passes of about ``ITEMS_PER_PASS``,
+    the closest copy. Exact copies are always found, and the most edited ones with the probability ``recall``. Items without words are never found; null texts are empty; repeated
+    rows are searched like any other; other columns are not read, and if either table is empty there are no
+    rows. Items are split into passes of about ``ITEMS_PER_PASS``,
     which bounds what travels to the tasks.
     """
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((docs, "doc_id"), (items, "item_id"))]
@@ -169,7 +180,7 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE
 
     def search(part: list):
         def run(batches):
-            index = ItemIndex([row["text"] for row in part], edit_share, repeats)
+            index = ItemIndex([row["text"] for row in part], edit_share, recall)
             ids = pa.array([row["item_id"] for row in part], item_type)
             for batch in batches:
                 data, edges = flat_text(batch.column(1))

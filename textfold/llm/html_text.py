@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textfold.sources.tables import table
 
@@ -24,7 +25,7 @@ from textfold.sources.tables import table
 _TOKEN = re.compile(
     r"""<!--(?:.*?-->|.*\Z)|<!\[CDATA\[(?:.*?\]\]>|.*\Z)|<[!?][^>]*+>?"""
     r"""|<(?P<raw>script|style|noscript|template|textarea|select|iframe|title)(?=[\s/>]|\Z)(?:.*?</(?P=raw)\s*>|.*\Z)"""
-    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*+)>|(?P<text>[^<]++|<)""", re.I | re.S)
+    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|(?P<text>[^<]++|<)""", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 # Skipped where they are closed; otherwise what follows is part of the page.
@@ -47,6 +48,9 @@ _LONG_SIDE_WORDS = frozenset("ad ads advert advertisement adverts advertising co
                              "recommended related reply replies respond reviews".split())
 # Names such as "has-sidebar", "comments-open" or "tag-search" tell of the page, not of what the container holds.
 _STATE_WORDS = frozenset("category closed disabled enabled has no off open tag with without".split())
+# Words that only say what kind of box a name stands on. With others, as in "share-price", it may be the article's own part.
+_BOX_WORDS = frozenset("area bar block box btn bottom button buttons container content icon icons inner item items left link links list "
+                       "main outer panel post posts right row section site slot text top unit widget widgets wrap wrapper".split())
 _MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 
@@ -62,8 +66,8 @@ class Block(NamedTuple):
     text: str
     words: int
     linked: int        # words inside links
-    side: float        # 1 inside a menu, sidebar, notice or the like, 0.5 if only inside a form
-    main: bool         # inside an article or a main content container
+    side: float        # 1 inside a menu, sidebar, notice or the like, 0.5 if only inside a form, 0.25 if only a name hints at it
+    main: int          # 1 inside an article or a main content container, -1 beside the page's one, 0 if it has none
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -128,26 +132,30 @@ def text_blocks(page: str) -> list[Block]:
         main = containers[parent].main
         rest = token["rest"]
         own_long = False
+        own_side = own_main = hinted = False
         if rest:
-            names = set()
+            names, sure = set(), set()
             for value in _ATTRIBUTE.findall(rest):
                 for name in value.split():
                     words = {w.lower() for w in _NAME_WORDS.findall(name)}
-                    names |= words - _SIDE_WORDS if words & _STATE_WORDS else words
-            if main:
-                names.discard("header")
-            own_side = bool(names & _SIDE_WORDS) or bool(_HIDDEN.search(rest))
-            own_main = bool(names & _MAIN_WORDS) and not own_side
-            own_long = bool(names & _LONG_SIDE_WORDS)
-        else:
-            own_side = own_main = False
+                    if main:
+                        words.discard("header")
+                    if words & _STATE_WORDS:
+                        words -= _SIDE_WORDS
+                    names |= words
+                    if words - _BOX_WORDS <= _SIDE_WORDS:
+                        sure |= words & _SIDE_WORDS
+            own_side = bool(sure) or bool(_HIDDEN.search(rest))
+            hinted = bool(names & _SIDE_WORDS)
+            own_main = bool(names & _MAIN_WORDS) and not hinted and not own_side
+            own_long = bool(sure & _LONG_SIDE_WORDS)
         # A header inside an article holds its title; elsewhere it is the site's.
         own_side |= tag in _SIDE_TAGS or tag == "header" and not main
         if tag in ("html", "body"):
-            own_side = own_main = own_long = False
-        mark = 1.0 if own_side else 0.5 if tag == "form" else 0.0
+            own_side = own_main = own_long = hinted = False
+        mark = 1.0 if own_side else 0.5 if tag == "form" else 0.25 if hinted else 0.0
         if tag in _LOOSE:
-            if own_side:
+            if mark:
                 # Its end may be missing, so it counts until the next block of its kind.
                 while len(stack) > 1 and stack[-1][0] in _LOOSE:
                     stack.pop()
@@ -160,7 +168,8 @@ def text_blocks(page: str) -> list[Block]:
         containers.append(Container(parent, mark, own_long, tag in _MAIN_TAGS and not mark, main or own_main or tag in _MAIN_TAGS))
     close()
     sides = _sides(containers, found)
-    return [Block(text, words, linked, sides[i], containers[i].main) for text, words, linked, i in found]
+    outside = -1 if any(containers[i].main for *_, i in found) else 0
+    return [Block(text, words, linked, sides[i], 1 if containers[i].main else outside) for text, words, linked, i in found]
 
 
 def _sides(containers: list[Container], found: list[tuple[str, int, int, int]]) -> list[float]:
@@ -196,7 +205,7 @@ def _sides(containers: list[Container], found: list[tuple[str, int, int, int]])
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "side", "main")
 
 # Labelled blocks: the features above, then 1 for article text. Written by hand after common page layouts.
-LABELLED_BLOCKS = np.array([
+_LABELLED = np.array([
     # Headings and paragraphs of articles, short ones and ones full of links included.
     (6, 0, 1, 1, 80, 0, 0, 1, 1), (90, .05, 6, 0, 70, 0, 0, 1, 1), (3, 0, 90, 0, 60, 0, 0, 1, 1), (1, 0, 40, 0, 30, 0, 0, 1, 1),
     (45, .2, 3, 0, 50, .1, 0, 1, 1), (12, 1, 50, 0, 40, 0, 0, 1, 1), (2, 1, 30, 0, 1, 0, 0, 1, 1), (150, 0, 45, 0, 8, 0, 0, 1, 1),
@@ -209,11 +218,17 @@ LABELLED_BLOCKS = np.array([
     (60, 0, 50, 0, 3, 0, 0, 0, 1), (40, .1, 8, 0, 5, 0, 0, 0, 1), (80, 0, 60, 0, 0, 0, 0, 0, 1), (35, 0, 70, 0, 0, 0, 0, 0, 1),
     (25, 0, 40, 0, 2, 0, 0, 0, 1), (50, .1, 4, 0, 1, 0, 0, 0, 1), (3, 0, 1, 1, 60, 0, 0, 0, 1), (2, 0, 1, 1, 40, 0, 0, 0, 1),
     (5, 0, 0, 0, 90, 0, 0, 0, 1), (50, .4, 40, 0, 60, 0, 0, 0, 1), (30, .5, 60, 0, 45, 0, 0, 0, 1), (70, .3, 5, 0, 3, 0, 0, 0, 1),
+    # Last words of an article before a link list.
+    (1, 0, 0, 0, 1, 1, 0, 1, 1), (5, 0, 60, 0, 1, 1, 0, 1, 1), (12, 0, 3, 0, 9, 1, 0, 1, 1),
+    # Parts whose name only hints at side text, as "share-price" and "share-this" do: their links tell them apart.
+    (8, 0, 60, 0, 50, 0, .25, 1, 1), (3, 0, 20, 0, 40, 0, .25, 1, 1), (70, .1, 4, 0, 3, 0, .25, 1, 1), (40, 0, 50, 0, 0, 0, .25, 0, 1),
+    (6, 0, 9, 0, 12, 0, .25, 0, 1), (2, 1, 60, 0, 2, 1, .25, 1, 0), (1, 1, 40, 0, 50, 0, .25, 1, 0), (9, .8, 30, 0, 2, 1, .25, 1, 0),
+    (4, 1, 1, 1, 3, 1, .25, 0, 0), (20, .9, 40, 0, 30, 0, .25, 0, 0),
     # Menus, link lists, crumbs and short labels outside any article.
     (1, 1, 1, 1, 1, 1, 0, 0, 0), (2, 1, 1, 1, 3, 1, 0, 0, 0), (4, 1, 2, 1, 60, 0, 0, 0, 0), (9, .9, 50, 0, 8, 1, 0, 0, 0),
     (12, .8, 9, .9, 11, 1, 0, 0, 0), (30, .9, 2, 1, 4, 1, 0, 0, 0), (3, 0, 2, 1, 2, 1, 0, 0, 0), (5, .4, 4, 1, 3, 1, 0, 0, 0),
     (30, 1, 2, 1, 60, 0, 0, 0, 0), (12, 1, 1, 1, 40, 0, 0, 0, 0), (40, .8, 3, 1, 6, 0, 0, 0, 0), (10, .9, 50, 0, 30, 0, 0, 0, 0),
-    (7, 0, 28, 0, 0, 0, 0, 0, 0), (6, .3, 40, 0, 2, 1, 0, 0, 0), (2, 0, 1, 0, 1, 0, 0, 0, 0), (45, .7, 3, 1, 2, 1, 0, 0, 0),
+    (6, .3, 40, 0, 2, 1, 0, 0, 0), (45, .7, 3, 1, 2, 1, 0, 0, 0),
     # Paragraphs in a form that holds a part of the article, and the labels and hints of other forms.
     (60, 0, 8, 0, 70, 0, .5, 0, 1), (45, .1, 60, 0, 30, 0, .5, 0, 1), (80, 0, 45, .1, 3, 0, .5, 1, 1), (35, 0, 5, 0, 40, 0, .5, 1, 1),
     (2, 0, 40, 0, 2, 0, .5, 0, 0), (9, 0, 60, 0, 1, 0, .5, 1, 0), (14, .3, 2, 0, 3, 0, .5, 0, 0),
@@ -225,9 +240,20 @@ LABELLED_BLOCKS = np.array([
     (80, 0, 25, 0, 90, 0, 1, 0, 0), (40, .1, 80, 0, 20, 0, 1, 0, 0), (60, 0, 50, 0, 45, 0, 1, 1, 0), (12, 0, 90, 0, 60, 0, 1, 1, 0),
     (3, 0, 12, 0, 50, 0, 1, 1, 0), (110, 0, 4, 0, 70, 0, 1, 1, 0), (7, .2, 120, 0, 0, 0, 1, 0, 0), (15, 1, 70, 0, 9, 1, 1, 1, 0),
 ], float)
+# Short pages without an article container: a title with a line or two, or nothing but text.
+_SHORT_PAGES = np.array([
+    (2, 0, 0, 0, 9, 0, 0, 0, 1), (9, 0, 2, 0, 0, 0, 0, 0, 1), (4, 0, 3, 0, 5, 0, 0, 0, 1), (5, 0, 4, 0, 0, 0, 0, 0, 1), (1, 0, 0, 0, 0, 0, 0, 0, 1),
+    (12, 0, 0, 0, 0, 0, 0, 0, 1), (300, 0, 0, 0, 0, 0, 0, 0, 1), (7, 0, 28, 0, 0, 0, 0, 0, 1), (2, 0, 1, 0, 1, 0, 0, 0, 1), (3, 0, 1, 1, 6, 0, 0, 0, 1),
+], float)
+# Beside an article container, such lines are not the article's.
+_BESIDE = np.array([(7, 0, 28, 0, 0, 0, 0, -1, 0), (2, 0, 1, 0, 1, 0, 0, -1, 0), (16, 0, 6, 0, 0, 0, 0, -1, 0), (13, 0, 2, 0, 0, 0, 0, -1, 0)], float)
+_MAIN = FEATURES.index("main")
+# What else is known of blocks outside a container holds beside one, too.
+LABELLED_BLOCKS = np.concatenate([_LABELLED, _SHORT_PAGES, _BESIDE, np.where(
+    np.arange(len(FEATURES) + 1) == _MAIN, -1, _LABELLED[_LABELLED[:, _MAIN] == 0])])
 
 
-def train_tree(rows: np.ndarray, depth: int = 6) -> tuple | float:
+def train_tree(rows: np.ndarray, depth: int = 9) -> tuple | float:
     """A decision tree by Gini impurity: ``(feature, threshold, at most, above)``, or a leaf's share of ones."""
     share = float(rows[:, -1].mean())
     if not depth or share in (0.0, 1.0):
@@ -278,8 +304,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
                 texts = [main_text(page or "", tree) for page in batch.column(len(kept)).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(texts, pa.string())], names=[*kept, text_col])
 
-    source = pages.select(*(F.col(f"`{c}`") for c in kept), F.col(html_col).alias("_page"))
-    return source.mapInArrow(run, source.drop("_page").schema.add(text_col, "string"))
+    source = pages.select(*(F.col(f"`{c}`") for c in [*kept, html_col]))
+    return source.mapInArrow(run, StructType([*source.schema.fields[:-1], StructField(text_col, StringType())]))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,11 @@ def _parts(text: Column, kind: Kind) -> Column:
                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _score(gap: Column, kind: Kind) -> Column:
     before = F.lower(F.substr(gap, F.greatest(F.length(gap) - _CONTEXT_CHARS + 1, F.lit(1))))
     return F.lit(kind.score) + F.when(before.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
@@ -109,8 +114,21 @@ def _places(text: Column, number: int) -> Column:
         return F.struct(end.alias("at"), F.when(_accepted(gap, match, kind), F.concat(state["spans"], F.array(place)))
                         .otherwise(state["spans"]).cast(_SPAN).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(_parts(text, kind), start, step, lambda s: s["spans"])).otherwise(empty)
+    def found(parts: Column, at: Column) -> Column:
+        return F.aggregate(parts, F.struct(at.alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+
+    def in_runs(runs: Column) -> Column:
+        sizes = F.transform(runs, lambda run: F.aggregate(
+            run, F.lit(0), lambda n, part: n + F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, F.lit(-1)) + n)))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), found))
+
+    def cut(parts: Column) -> Column:
+        # A list that grows is copied at each step, so long ones are built in runs of about the root of their length.
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        return _once(F.transform(F.sequence(F.lit(1), F.size(parts), width), lambda i: F.slice(parts, i, width)), in_runs)
+
+    return F.when(text.rlike(kind.hint), _once(_parts(text, kind), cut)).otherwise(empty)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:

@@ -152,6 +152,6 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Rows with a null id stay. Of rows that repeat an id, or a null id and its text, one stays.
     """
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-            .dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns))
+    text = max(docs.columns, key=len) + "_"  # longer than any column's name
+    kept = docs.join(others, "doc_id", "left_anti").withColumn(text, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    return kept.dropDuplicates(["doc_id", text]).select(*docs.columns)
