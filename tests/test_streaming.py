@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from datetime import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -91,3 +92,19 @@ def test_keyed_table_compaction_keeps_the_current_rows(spark):
     before = sorted(map(tuple, t.current(spark).collect()))
     t.compact(spark, 2)
     assert sorted(map(tuple, t.current(spark).collect())) == before == [("a", 2), ("b", 1)]
+    # Later batches go on from there, with any free number, and what was compacted may be written again.
+    t.write_batch(spark.createDataFrame([("b", 5), ("c", 5)], "k string, v int"), 2)
+    after = [("a", 2), ("b", 5), ("c", 5)]
+    assert sorted(map(tuple, t.current(spark).collect())) == after
+    t.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    t.compact(spark, 2)
+    assert sorted(map(tuple, t.current(spark).collect())) == after
+    assert sorted(map(tuple, t.current(spark, latest=False).collect())) == after
+
+
+def test_not_a_number_loses_a_tie_across_batches(spark):
+    now, nan = datetime(2026, 3, 1), float("nan")
+    t = jobs.fold_score_table(os.path.join(tempfile.mkdtemp(prefix="tf-keyed-"), "t"))
+    for batch, score in enumerate((0.5, nan)):
+        t.write_batch(spark.createDataFrame([("a", 0, score, 0.2, 0.3, now)], jobs.FOLD_SCORE_SCHEMA), batch)
+    assert jobs.current_fold_scores(spark, t.path).first().Ineffective == 0.5

@@ -59,6 +59,23 @@ def conflicting_rows(df: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
     return repeat_copies(salted_join(with_copies(named), texts, [TEXT], "left_semi", rows_per_split, key_source=named))
 
 
+def settle_conflicts(df: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """Distinct rows with the label that most rows of their type and text carry.
+
+    Adds ``old_label`` and ``tied``: whether several labels share the lead, in which case each row
+    keeps its own. So do rows without a text.
+    """
+    rows = df.dropDuplicates()
+    votes = rows.filter(F.col(TEXT).isNotNull() & F.col(TYPE).isNotNull()).groupBy(TYPE, TEXT, LABEL).agg(F.count(F.lit(1)).alias("n"))
+    # One entry for each class at most.
+    groups = votes.groupBy(TYPE, TEXT).agg(F.max("n").alias("_most"), F.collect_list(F.struct("n", LABEL)).alias("_votes"))
+    leads = groups.select(TYPE, TEXT, F.filter("_votes", lambda v: v["n"] == F.col("_most"))[LABEL].alias("_lead"))
+    voted = salted_join(rows, leads, [TYPE, TEXT], "left", rows_per_split, key_source=df)
+    tied = F.coalesce(F.size("_lead") > 1, F.lit(False))
+    return voted.select(*(c for c in df.columns if c != LABEL), F.when(tied | F.col("_lead").isNull(), F.col(LABEL)).otherwise(
+        F.get("_lead", F.lit(0))).alias(LABEL), F.col(LABEL).alias("old_label"), tied.alias("tied"))
+
+
 def label_audit(df: DataFrame) -> DataFrame:
     """Per type: rows, repeated-text rows, conflict groups and rows caught in conflicts.
 

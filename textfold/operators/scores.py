@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textfold.functions.vectors import EPS, softmax
@@ -18,16 +18,20 @@ def usable(scores: DataFrame) -> DataFrame:
     return scores.filter(cond)
 
 
+def latest_rank() -> Column:
+    """The order in which scores of one (passage, fold) count: the latest, and of ties the smallest probabilities."""
+    # NaN is Spark's largest double, negated or not; as minus infinity it loses a tie.
+    return F.struct(F.col("scored_at"), *(F.when(F.isnan(c), F.lit(float("-inf"))).otherwise(-F.col(c)) for c in CLASSES))
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """One usable row per (discourse_id, fold): the latest ``scored_at``.
 
     Rows tying on ``scored_at`` keep the smallest (Ineffective, Adequate, Effective);
     exact repeats are the same row. Groups are (passage, fold) pairs, which are tiny.
     """
-    # NaN is Spark's largest double, negated or not; as minus infinity it loses a tie.
-    rank = F.struct(F.col("scored_at"), *(F.when(F.isnan(c), F.lit(float("-inf"))).otherwise(-F.col(c)) for c in CLASSES))
     payload = F.struct(*(F.col(c) for c in CLASSES), F.col("scored_at"))
-    kept = usable(scores).groupBy("discourse_id", "fold").agg(F.max_by(payload, rank).alias("k"))
+    kept = usable(scores).groupBy("discourse_id", "fold").agg(F.max_by(payload, latest_rank()).alias("k"))
     return kept.select("discourse_id", "fold", *(F.col(f"k.{c}").alias(c) for c in CLASSES),
                        F.col("k.scored_at").alias("scored_at"))
 
@@ -38,6 +42,22 @@ def average_folds(kept: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).cast("int").alias("n_folds"))
 
 
+def rating(probs: list[Column]) -> Column:
+    """The class with the largest probability; within 1e-9 of it, the one named first."""
+    top = F.greatest(*probs)
+    return F.coalesce(*(F.when(p >= top - 1e-9, F.lit(c)) for p, c in zip(probs, CLASSES)))
+
+
+def disagreement(kept: DataFrame) -> DataFrame:
+    """Per passage: how far its folds disagree, as the entropy of their mean less their mean entropy."""
+    def entropy(probs: list[Column]) -> Column:
+        return -sum((F.when(p > 0, p * F.log(p)).otherwise(0.0) for p in probs), F.lit(0.0))
+
+    means = kept.groupBy("discourse_id").agg(*(F.avg(c).alias(c) for c in CLASSES),
+                                             F.avg(entropy([F.col(c) for c in CLASSES])).alias("_own"))
+    return means.select("discourse_id", (entropy([F.col(c) for c in CLASSES]) - F.col("_own")).alias("disagreement"))
+
+
 def geometric_ensemble(kept: DataFrame) -> DataFrame:
     """Mean of clipped log-probabilities per class, then one stable softmax."""
     logs = kept.groupBy("discourse_id").agg(

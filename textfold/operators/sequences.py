@@ -102,10 +102,15 @@ def _essay_tokens(essays: DataFrame, split: str, keep: int | None) -> DataFrame:
     return tokens
 
 
+def tokenized_essays(essays: DataFrame, split: str, max_len: int = MAX_LEN) -> DataFrame:
+    """The essays of ``split`` tokenized and stored, to pass to many calls of ``framed_samples`` in their place."""
+    return materialize(_essay_tokens(essays, split, max_len - 2))
+
+
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
                     keep: int | None, rows_per_split: int, checked: bool = False) -> tuple[DataFrame, DataFrame]:
     rows = passage_rows(passages, labelled, checked)
-    tokens = _essay_tokens(essays, split, keep)
+    tokens = essays if "_essay_ids" in essays.columns else _essay_tokens(essays, split, keep)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
                          rows_per_split, salt_by=["discourse_id"], key_source=passages)
     usable = joined.filter(F.col("_has_essay") & F.col("discourse_text").isNotNull())

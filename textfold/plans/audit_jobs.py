@@ -12,8 +12,10 @@ from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, is_known_label,
 from textfold.functions.text import words
 from textfold.operators import audit, sketches
 from textfold.operators.joins import broadcast_if_small, salted_join
+from textfold.operators.models import workspace
 from textfold.session import materialize
-from textfold.sources.tables import essays, test_passages, train_passages
+from textfold.sources import files
+from textfold.sources.tables import PASSAGE_COLUMNS, essays, test_passages, train_passages
 
 # The literal the notebook highlights for review: a stock passage with one trailing space.
 REVIEW_TEXT = "I agree. "
@@ -227,3 +229,17 @@ def validate_discourses(spark: SparkSession, data_dir: str, output: str | None =
             clean = df.dropDuplicates().join(flagged, "discourse_id", "left_anti")
             clean.write.mode("overwrite").parquet(f"{output.rstrip('/')}/clean_{name}")
     return result
+
+
+def settle_label_conflicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The labelled passages with conflicting labels settled by majority.
+
+    ``<output>/passages`` receives them as a CSV that training can read in place of the original, and
+    ``<output>/tied`` the passages of tied groups, for a person to decide. Without ``output`` both go to a
+    new folder in the session's checkpoint folder.
+    """
+    settled = materialize(audit.settle_conflicts(train_passages(spark, data_dir)))
+    folder = output or workspace(spark, "settled")
+    files.write_csv(settled.select(*PASSAGE_COLUMNS), f"{folder}/passages")
+    files.write_csv(settled.filter("tied").select(*PASSAGE_COLUMNS), f"{folder}/tied")
+    return settled.select(*PASSAGE_COLUMNS, "old_label", "tied")

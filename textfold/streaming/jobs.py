@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from textfold.operators import scores as sc
+from textfold.operators.sequences import tokenized_essays
 from textfold.operators.vectors import small_vocabulary
 from textfold.plans.vector_jobs import score_passages
 from textfold.streaming import state_functions as sf
@@ -99,12 +100,13 @@ def score_stream(passages: DataFrame, essays: DataFrame, vectors: DataFrame, hea
                  target: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score test passages as they arrive; unusable ones go to the quarantine table.
 
-    Each micro-batch runs the batch scoring plan against the static essays,
-    vectors and head. The score table resolves a passage to its first write, so
+    Each micro-batch runs the batch scoring plan against the static essays, which are
+    tokenized once at the start, vectors and head. The score table resolves a passage to its first write, so
     a passage that arrives twice is kept once.
     """
     scores_t = KeyedTable(target, ["discourse_id"], SCORE_SCHEMA)
     quarantine_t = KeyedTable(quarantine, ["discourse_id"], QUARANTINE_SCHEMA)
+    essays = tokenized_essays(essays, "test")
     matrix = small_vocabulary(vectors)  # read once, reused by every micro-batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -125,11 +127,6 @@ def fold_score_table(path: str) -> KeyedTable:
     return KeyedTable(path, ["discourse_id", "fold"], FOLD_SCORE_SCHEMA)
 
 
-def latest_score_order():
-    """Newest ``scored_at`` wins; ties keep the smallest probabilities."""
-    return F.struct(F.col("scored_at"), *(-F.col(c) for c in sc.CLASSES))
-
-
 def merge_fold_scores_stream(scores: DataFrame, target: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Upsert arriving per-fold scores, keyed by (passage, fold), keeping the latest usable one.
@@ -144,4 +141,4 @@ def merge_fold_scores_stream(scores: DataFrame, target: str, checkpoint: str,
 
 
 def current_fold_scores(spark: SparkSession, target: str) -> DataFrame:
-    return fold_score_table(target).current(spark, order=latest_score_order())
+    return fold_score_table(target).current(spark, order=sc.latest_rank())
