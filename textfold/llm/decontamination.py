@@ -85,6 +85,7 @@ class ItemIndex:
         raw = pa.array(texts, pa.string())
         values, edges = _words(*flat_text(raw))
         self.items = [values[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        self.pairs = [_pairs(item) for item in self.items]
         self.there = np.zeros(1 << _PAIR_BITS, bool)
         self.first = np.sort(np.unique(values))
         self.sizes: dict[int, list[int]] = {}
@@ -113,13 +114,15 @@ class ItemIndex:
 
     def _walk(self, values: np.ndarray, starts: np.ndarray, steps: np.ndarray, repeat: int) -> np.ndarray:
         """A key for the walk from each start: the words at the sampled steps."""
-        at, key, last = starts.copy(), np.zeros(len(starts), np.uint64), len(values) - 1
-        move, salt = self.salts[repeat]
-        for step in range(int(steps[-1]) + 1):
-            here = values[np.minimum(at, last)]
+        at, key, n_steps = starts.copy(), np.zeros(len(starts), np.uint64), int(steps[-1]) + 1
+        values = np.concatenate([values, np.zeros(n_steps, np.uint64)])
+        # The highest bit of a word's product with the step's odd number tells whether the walk moves on.
+        moves = mix(np.arange(1, n_steps + 1, dtype=np.uint64) * self.salts[repeat, 0]) | np.uint64(1)
+        for step in range(n_steps):
+            here = values[at]
             for _ in range(int((steps == step).sum())):
-                key = mix(key * salt + here + np.uint64(step))
-            at = at + (mix(here * move + np.uint64(step)) >> np.uint64(63)).astype(np.int64)
+                key = mix(key * self.salts[repeat, 1] + here + np.uint64(step))
+            at += (here * moves[step] >> np.uint64(63)).view(np.int64)
         return key
 
     def find(self, values: np.ndarray, edges: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -127,7 +130,9 @@ class ItemIndex:
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         if not len(values):
             return []
-        hits = np.concatenate([[0], np.cumsum(np.append(self.there[_pairs(values)], False))])
+        near_pairs = _pairs(values)
+        hits = np.concatenate([[0], np.cumsum(np.append(self.there[near_pairs], False))])
+        seen = np.zeros(1 << _PAIR_BITS, bool)
         n = len(values)
         for members, steps, keys, orders, most, pairs in self.classes:
             slack = int(self.edit_share * most)
@@ -156,6 +161,13 @@ class ItemIndex:
                         edits, item = self.edits(i), self.items[i]
                         a = max(int(edges[text]), start - slack - edits)
                         b = min(int(edges[text + 1]), start + slack + len(item) + edits)
+                        # A chance partner shares too few pairs of this very item.
+                        window = near_pairs[a:b - 1]
+                        seen[window] = True
+                        shared = int(seen[self.pairs[i]].sum())
+                        seen[window] = False
+                        if shared < len(item) - 1 - 2 * edits:
+                            continue
                         distance, first, end = edit_distance(item, values[a:b], edits)
                         if distance <= edits and (before is None or distance < before[2]):
                             found[text, i] = (a + first - int(edges[text]), a + end - int(edges[text]), distance)
