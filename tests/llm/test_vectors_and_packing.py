@@ -75,13 +75,19 @@ def test_pieces_restore_documents_and_fill_sequences(docs, corpus, tokenizer, no
         assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
     sizes = [sum(n for _, n in own) for own in sequences.values()]
     assert all(n == 256 or n & (n - 1) == 0 for n in sizes) and max(sizes) == 256
-    want = defaultdict(bytes)
+    want = defaultdict(list)
     for row in corpus:
-        want[repr(row[0])] += encode((row[1] or "").encode()) + b"\2\0\0\0"
+        want[repr(row[0])].append(encode((row[1] or "").encode()) + b"\2\0\0\0")
+    assert texts.keys() == want.keys()
     for name, own in texts.items():
-        # Rows that repeat an id have equal pieces, so their order does not matter.
-        assert len(b"".join(x for _, x in own)) == len(want[name])
-        assert zlib.crc32(b"".join(sorted(x for _, x in own))) and b"".join(x for s, x in sorted(own)[:1]) == want[name][:len(sorted(own)[0][1])]
+        # Rows that repeat an id have equal texts here, but may be cut at different places.
+        text, copies = want[name][0], len(want[name])
+        assert all(own == text for own in want[name])
+        held = np.zeros(len(text) // 4, int)
+        for start, ids in own:
+            assert ids == text[4 * start:4 * start + len(ids)]
+            held[start:start + len(ids) // 4] += 1
+        assert (held == copies).all()
     assert packing.pack(no_docs, tokenizer).count() == 0
 
 
@@ -98,3 +104,14 @@ def test_every_window_keeps_the_target_mixture(spark, tokenizer, shares):
     # While both queues last, each window is off by no more than the documents at its edges.
     lasting = int(b / target / 1024) - 1
     assert all(abs(tokens[i]["b"] - target * 1024) <= 3 * 61 for i in range(lasting))
+
+
+def test_a_very_long_document_does_not_crowd_out_other_sources(spark, tokenizer):
+    rows = [(0, "word " * 100_000, "long")] + [(i, "word " * 99, "short") for i in range(1, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    tokens = defaultdict(lambda: defaultdict(int))
+    for p in packing.pack(docs, tokenizer).collect():
+        tokens[p.sequence_id][p.source] += p.length
+    full = [t for t in tokens.values() if sum(t.values()) == packing.SEQUENCE_TOKENS]
+    assert len(full) == 200_001 // packing.SEQUENCE_TOKENS
+    assert all(abs(t["long"] - t["short"]) <= 4 * packing.SLICE_TOKENS for t in full)

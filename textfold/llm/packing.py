@@ -1,13 +1,13 @@
 """Packing a corpus into fixed-length token sequences with a controlled source mixture.
 
 Every source is a queue of documents. Deficit round-robin gives each queue a quantum of
-tokens per round (its share of one sequence); a document is served in the first round in
-which its queue's credit covers it, and what is left of the credit carries over. So document
-``d`` of a queue is served in round ``ceil(tokens of the queue up to and with d / quantum)``,
-which running totals give for any number of partitions without visiting the queue in order on
-one machine: the deficit carries across windows and partitions alike. The served stream is
-then cut into sequences, so no sequence but the last has room left; the remainder is cut
-into powers of two, which need no padding.
+tokens per round (its share of one sequence) and serves as much of its next documents as its
+credit covers, in whole slices; what is left of the credit carries over. So the slice that ends
+at token ``e`` of a queue is served in round ``ceil(e / quantum)``, which running totals give for
+any number of partitions without visiting the queue in order on one machine: the deficit carries
+across windows and partitions alike. No queue is ever ahead or behind by more than a slice, however
+long its documents are. The served stream is then cut into sequences, so no sequence but the last
+has room left; the remainder is cut into powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from textfold.sources.tables import table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+# Documents are served in slices of this many tokens; neighbouring slices of one round stay together.
+SLICE_TOKENS = 256
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -55,8 +57,33 @@ def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str,
         "row", F.monotonically_increasing_id())
 
 
-def served_order(queued: DataFrame, window_tokens: int, shares: dict[str, float] | None) -> DataFrame:
-    """``row``, ``tokens`` and ``at``: where each document starts in the stream that round-robin serves."""
+def _served_slices(queues: DataFrame, slice_tokens: int) -> DataFrame:
+    """Each document's parts by the round that serves them: ``first`` and ``tokens`` in the document, ``start`` in the queue."""
+
+    def run(batches):
+        for whole in batches:
+            for k in range(0, whole.num_rows, 1000):
+                batch = whole.slice(k, 1000)
+                tokens, start, quantum = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3, 4))
+                slices = -(-tokens // slice_tokens)
+                doc = np.repeat(np.arange(len(tokens)), slices)
+                first = (np.arange(len(doc)) - np.repeat(np.cumsum(slices) - slices, slices)) * slice_tokens
+                end = np.minimum(first + slice_tokens, tokens[doc])
+                turn = np.ceil((start[doc] + end) / quantum[doc]).astype(np.int64)
+                new = np.append(True, (turn[1:] != turn[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
+                last = np.append(new[1:], True)[:len(doc)]
+                doc, first, end, turn = doc[new], first[new], end[last], turn[new]
+                rows = pa.array(doc)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(turn), pa.array(start[doc] + first),
+                     pa.array(first), pa.array(end - first)], names=["row", "source", "round", "start", "first", "tokens"])
+
+    return queues.select("row", "source", "tokens", "start", "quantum").mapInArrow(
+        run, "row bigint, source string, round bigint, start bigint, first bigint, tokens bigint")
+
+
+def served_order(queued: DataFrame, window_tokens: int, shares: dict[str, float] | None, slice_tokens: int) -> DataFrame:
+    """``row``, ``first``, ``tokens`` and ``at``: where each part of a document starts in the stream that round-robin serves."""
     part = F.shiftright("row", _ROW_BITS)
     # One row for each source and partition, so a source's totals stay a short list.
     parts = queued.groupBy("source", part.alias("part")).agg(F.sum("tokens").alias("n"))
@@ -73,26 +100,27 @@ def served_order(queued: DataFrame, window_tokens: int, shares: dict[str, float]
     parts = parts.alias("p").join(sums.alias("s"), F.expr("p.source <=> s.source")).select("p.*", "quantum")
     ranked = queued.select("row", "source", "tokens", "before", part.alias("part")).alias("q").join(
         parts.alias("p"), F.expr("q.part = p.part AND q.source <=> p.source")).select(
-        "row", "q.source", "tokens", (F.col("before") + F.col("carried")).alias("start"), "quantum").withColumn(
-        "round", F.ceil((F.col("start") + F.col("tokens")) / F.col("quantum")))
+        "row", "q.source", "tokens", (F.col("before") + F.col("carried")).alias("start"), "quantum")
 
     def run(batches):
         at = 0
         for batch in batches:
-            n = batch.column(1).to_numpy(zero_copy_only=False)
+            n = batch.column(2).to_numpy(zero_copy_only=False)
             ends = at + np.cumsum(n)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ends - n, pa.int64())],
-                                             names=["row", "tokens", "at"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - n, pa.int64())],
+                                             names=["row", "first", "tokens", "at"])
             at = int(ends[-1]) if len(ends) else at
 
     order = ["round", "source", "start", "row"]
-    local = stored(ranked.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "tokens")
-                   .mapInArrow(run, "row bigint, tokens bigint, at bigint").withColumn("part", F.spark_partition_id()))
+    # Stored, since range partitioning reads its input twice.
+    parted = stored(_served_slices(ranked, slice_tokens))
+    local = stored(parted.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "first", "tokens")
+                   .mapInArrow(run, "row bigint, first bigint, tokens bigint, at bigint").withColumn("part", F.spark_partition_id()))
     # One row for each partition.
     sizes = local.groupBy("part").agg(F.sum("tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return local.join(F.broadcast(offsets), "part").select("row", "tokens", (F.col("at") + F.col("offset")).alias("at"))
+    return local.join(F.broadcast(offsets), "part").select("row", "first", "tokens", (F.col("at") + F.col("offset")).alias("at"))
 
 
 def sequence_starts(total: int, window_tokens: int) -> np.ndarray:
@@ -108,19 +136,19 @@ def sequence_starts(total: int, window_tokens: int) -> np.ndarray:
 
 def pack(docs: DataFrame, tokenizer_json: str, window_tokens: int = SEQUENCE_TOKENS,
          shares: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text",
-         source_col: str = "source") -> DataFrame:
+         source_col: str = "source", slice_tokens: int = SLICE_TOKENS) -> DataFrame:
     """Pack every row of ``docs`` into sequences of at most ``window_tokens`` tokens.
 
     One row per piece: the document's id and source, ``start`` and ``length`` in its
     tokens, the piece's ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, and its
     ``sequence_id`` and ``offset`` there. ``shares`` gives each source's part of every
     sequence (by default its part of the corpus, so all queues last to the end; sources
-    that are not named come last). A null text is empty and still gives its closing token; null sources form
+    that are not named come last), kept within ``slice_tokens`` for each source. A null text is empty and still gives its closing token; null sources form
     one queue; repeated rows are packed as often as they come; other columns are not read.
     An empty table gives no rows.
     """
     queued = stored(tokenized(docs, tokenizer_json, id_col, text_col, source_col))
-    order = served_order(queued, window_tokens, shares)
+    order = served_order(queued, window_tokens, shares, slice_tokens)
     total = order.agg(F.sum("tokens")).first()[0] or 0
     tail = sequence_starts(total, window_tokens)
     full = total // window_tokens
@@ -129,12 +157,13 @@ def pack(docs: DataFrame, tokenizer_json: str, window_tokens: int = SEQUENCE_TOK
         for whole in batches:
             for i in range(0, whole.num_rows, 500):
                 batch = whole.slice(i, 500)
-                ids, at = batch.column(2).to_pylist(), batch.column(3).to_pylist()
                 rows, starts, pieces, sequences, offsets = [], [], [], [], []
-                for row, (own, begin) in enumerate(zip(ids, at)):
-                    start, n = 0, len(own) // 4
+                served = ((row, own, part) for row, (own, parts) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+                          for part in parts)
+                for row, own, part in served:
+                    start, n = part["first"], part["first"] + part["tokens"]
                     while start < n:
-                        place = begin + start
+                        place = part["at"] + start - part["first"]
                         if place < tail[0]:
                             sequence, offset = divmod(place, window_tokens)
                             room = window_tokens - offset
@@ -153,7 +182,8 @@ def pack(docs: DataFrame, tokenizer_json: str, window_tokens: int = SEQUENCE_TOK
                     names=[id_col, source_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    placed = queued.select("row", "id", "source", "ids").join(order, "row").select("id", "source", "ids", "at", "tokens")
+    parts = order.groupBy("row").agg(F.collect_list(F.struct("first", "tokens", "at")).alias("parts"))
+    placed = queued.select("row", "id", "source", "ids", "tokens").join(parts, "row").select("id", "source", "ids", "parts", "tokens")
     return placed.mapInArrow(run, f"`{id_col}` {kind}, `{source_col}` string, start bigint, length bigint, ids binary, "
                                   "doc_tokens bigint, sequence_id bigint, offset bigint")
 
