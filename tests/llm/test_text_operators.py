@@ -37,7 +37,10 @@ def test_license_places_and_labels(spark, docs, no_docs):
     ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC", {"mit", "apache-2.0", "isc"}), ("die License mit Anhang", set()),
     ("GNU Library General Public License", {"lgpl"}), ("GNU Library General Public License, version 2", {"lgpl-2.0"}),
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", {"isc"}),
-    ("In no event will the authors be held liable for any damages arising from the use of this software.", {"zlib"})])
+    ("In no event will the authors be held liable for any damages arising from the use of this software.", {"zlib"}),
+    ("Licensed under the GPL", {"gpl"}), ("This tool is MIT licensed.", {"mit"}), ("Apache-licensed", {"apache"}),
+    ("licensed under the Elastic License", {"elastic"}), ("an elastic license to print money", set()),
+    ("Perl is available under the Artistic License", {"artistic"}), ("the director took artistic license", set())])
 def test_licenses_known_by_identifier_or_sentence(text, labels):
     rules = licenses.signature_rules()
     normal = " ".join(text.encode().translate(licenses._NORMAL).decode().split())
@@ -242,6 +245,17 @@ def test_quality_on_held_out_documents(spark):
     assert right[0] > 0.95 and right[1] > 0.98
 
 
+def test_site_counts_for_texts_without_evidence(spark):
+    # Made-up sites: one holds mostly junk, the other none; each also has empty texts.
+    rows = [(i, "cheap junk offer" if i % 2 and i % 20 != 1 else "calm plain prose", "bad" if i % 2 else "good", "en") for i in range(2000)]
+    rows += [(5000, "", "bad", "en"), (5001, None, "good", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int("junk" not in t), 0) for i, t, *_ in rows[:600]], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r for r in quality.classify(docs, labels).collect()}
+    assert found[5000].poor > found[5001].poor
+    assert found[2].keep and not found[3].keep
+
+
 def test_quality_of_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(1, None, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
     found = quality.classify(docs, labels)

@@ -36,17 +36,18 @@ NAMES = [
     ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?: licen[sc]ed?)?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e (?:version |v)?2 0"),
     ("apache-2.0", "apache", r"apache 2 0"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e (?:version |v)?1 1"),
-    ("apache", "apache", r"apache(?: software)? licen[sc]e"),
-    ("mit", "mit", r"mit(?: x11| expat)? licen[sc]e"),
+    ("apache", "apache", r"apache(?: software)? licen[sc]ed?"),
+    ("mit", "mit", r"mit(?: x11| expat)? licen[sc]ed?"),
     ("mit", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?"),
-    ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
+    ("bsd", "bsd", r"bsd(?: style)? licen[sc]ed?"),
     ("bsd", "redistribution and use in source", r"redistribution and use in source and binary forms with or without modification"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e (?:version |v ?)?2 0"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
@@ -54,7 +55,8 @@ NAMES = [
     ("epl", "eclipse", r"eclipse public licen[sc]e"),
     ("cddl", "common development", r"common development and distribution licen[sc]e"),
     ("eupl", "european union", r"european union public licen[sc]e"),
-    ("artistic", "artistic", r"artistic licen[sc]e(?: 2 0)?"),
+    # Of an everyday phrase, only what names the license.
+    ("artistic", "artistic", r"(?:(?:perl|the) artistic licen[sc]e|artistic licen[sc]e (?:version |v ?)?[12] 0)"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("boost", "boost", r"boost software licen[sc]e"),
@@ -94,7 +96,7 @@ NAMES = [
     ("cecill", "cecill", r"cecill(?: [12] [01])?"),
     ("busl", "business source", r"business source licen[sc]e"),
     ("sspl", "server side public", r"server side public licen[sc]e"),
-    ("elastic", "elastic", r"elastic licen[sc]e"),
+    ("elastic", "elastic", r"(?:the elastic licen[sc]e|elastic licen[sc]e (?:(?:version |v ?)?2 0|agreement))"),
     ("upl", "universal permissive", r"universal permissive licen[sc]e"),
     ("mulanpsl", "mulan", r"mulan permissive software licen[sc]e"),
     ("public-domain", "public domain", r"public domain"),

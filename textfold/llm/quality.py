@@ -32,8 +32,6 @@ TRAINING_DOCUMENTS = 20_000
 PENALTY = 0.002
 # Documents that a site must have for its own share to weigh as much as the level above.
 SITE_WEIGHT = 50.0
-# A site moves a document's log odds by this much at most, so its own evidence decides.
-_MOST_SHIFT = 2.0
 
 _REPEATED = (0.02, 0.1, 0.25, 0.5)
 _CLASS = np.arange(256, dtype=np.uint64)
@@ -139,8 +137,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: Column | None = None, pat
 
     Returns ``doc_id``, ``host``, ``path``, ``poor``, ``toxic`` (chances from 0 to 1) and ``keep``.
     ``host`` and ``path`` default to the columns ``source`` and ``lang``: a source's section in one language.
-    A null host or path is a site of its own, a null text is empty, and repeated rows are
-    scored alike. Without usable labels every document is kept.
+    A null host or path is a site of its own, a null text is empty and judged by its site alone, and
+    repeated rows are scored alike. Without usable labels every document is kept.
     """
     placed = docs.select("doc_id", "text", (F.col("source") if host is None else host).cast("string").alias("host"),
                          (F.col("lang") if path is None else path).cast("string").alias("path"))
@@ -161,11 +159,10 @@ def classify(docs: DataFrame, labels: DataFrame, host: Column | None = None, pat
         top = float((whole[f"all_{t}"] or 0.0) / max(whole["all_n"] or 0, 1))
         at_host = (F.col(f"host_{t}") + site_weight * top) / (F.col("host_n") + site_weight)
         at_path = (F.col(t) + site_weight * at_host) / (F.col("n") + site_weight)
-        shift = log_odds(at_path) - log_odds(F.lit(top))
-        sites = sites.withColumn(f"shift_{t}", F.greatest(F.least(shift, F.lit(_MOST_SHIFT)), F.lit(-_MOST_SHIFT)))
+        sites = sites.withColumn(f"shift_{t}", log_odds(at_path) - log_odds(F.lit(top)))
     sites = sites.select(F.col("host").alias("h"), F.col("path").alias("p"), *(f"shift_{t}" for t in TRAITS))
     scored = own.join(sites, own["host"].eqNullSafe(sites["h"]) & own["path"].eqNullSafe(sites["p"]))
-    chances = [_chance(F.col(t) + float(prior[i]) + F.when(F.col(t) != 0, F.col(f"shift_{t}")).otherwise(0.0)).alias(t)
+    chances = [_chance(F.col(t) + float(prior[i]) + F.col(f"shift_{t}")).alias(t)
                for i, t in enumerate(TRAITS)]
     return scored.select("doc_id", "host", "path", *chances).withColumn("keep", (F.col("poor") < 0.5) & (F.col("toxic") < 0.5))
 
