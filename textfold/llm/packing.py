@@ -143,7 +143,8 @@ def pack(docs: DataFrame, tokenizer_json: str, window_tokens: int = SEQUENCE_TOK
     tokens, the piece's ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, and its
     ``sequence_id`` and ``offset`` there. ``shares`` gives each source's part of every
     sequence (by default its part of the corpus, so all queues last to the end; sources
-    that are not named come last), kept within ``slice_tokens`` for each source. A null text is empty and still gives its closing token; null sources form
+    that are not named come last), kept within ``slice_tokens`` for each source: larger slices cut fewer documents, smaller
+    ones keep the mixture closer. A null text is empty and still gives its closing token; null sources form
     one queue; repeated rows are packed as often as they come; other columns are not read.
     An empty table gives no rows.
     """
