@@ -27,6 +27,18 @@ def spark():
     yield s
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Small tables are joined as large ones are, so that a test sees how keys are dealt."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 def duck(dir_: str):
     import duckdb
     con = duckdb.connect()

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from textfold.operators import sequences as seq
 from textfold.operators.joins import salted_join
@@ -126,3 +127,13 @@ def test_copies_of_a_row_travel_as_one(spark):
         assert {r[0]: r[1] for r in job(many).groupBy("discourse_id").count().collect()} == {"1": 250_001, "2": 1}
     assert [r.discourse_id for r in audit.top_duplicates(many, 4).collect()] == ["1"] * 4
     assert [r.discourse_id for r in audit.top_duplicates(rows, 4).collect()] == ["1", "2"]
+
+
+def test_passages_of_one_essay_are_split_over_tasks(spark, shuffled_joins):
+    # Made-up essay that many passages belong to.
+    rows = spark.range(9000).selectExpr("cast(id as string) discourse_id", "'e' essay_id", "'some words' discourse_text",
+                                        "'T' discourse_type", "'Adequate' discourse_effectiveness")
+    essay = spark.createDataFrame([("e", "train", "one two three")], "essay_id string, split string, essay_text string")
+    for samples in (seq.framed_samples(rows, essay)[0], seq.prepare_samples(rows, essay)[0], seq.attach_essay(rows, essay)[0]):
+        per_task = [r[1] for r in samples.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 9000 and max(per_task) < 7000
