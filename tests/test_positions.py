@@ -4,6 +4,7 @@ import re
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from textfold.operators.positions import passage_positions
 from textfold.plans import sample_jobs
@@ -48,3 +49,15 @@ def test_awkward_passages(spark):
     got = {r.discourse_id: (r.n_matches, r.start_char, r.end_char, r.in_view) for r in found.collect()}
     assert got == {str(i): plain_position("T", t, essay, 9) for i, t in enumerate(texts)}
     assert found.count() == len(texts)
+
+
+def test_many_passages_of_one_long_essay(spark, shuffled_joins):
+    # Made-up essay of 6,000 words with many passages: they are split over tasks, and each finds its place.
+    essay = " \n".join(f"w{i}." for i in range(6000))
+    rows = spark.range(5000).selectExpr("cast(id as string) discourse_id", "'e' essay_id", "concat('w', id, '. w', id + 1, '.') discourse_text",
+                                        "'T' discourse_type")
+    found = passage_positions(rows, spark.createDataFrame([("e", "train", essay)], "essay_id string, split string, essay_text string"))
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in per_task) == 5000 and len(per_task) > 1
+    got = {r.discourse_id: (r.n_matches, r.start_char, r.end_char, r.in_view) for r in found.collect()}
+    assert all(got[str(i)] == plain_position("T", f"w{i}. w{i + 1}.", essay) for i in range(0, 5000, 97))
