@@ -72,3 +72,16 @@ def test_each_csv_file_is_parsed_once(spark, tmp_path):
     (tmp_path / "p.csv").write_text("discourse_id,Ineffective,Adequate,Effective\na,1,2,3\n")
     plan = files.read_submission(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
+
+
+def test_essay_files_are_listed_by_tasks(spark, tmp_path):
+    # Made-up names with signs that mean something in addresses.
+    names = ["a b", "c+d", "e%20f", "1E70", "\u00e9"]
+    for split in ("train", "test"):
+        (tmp_path / split).mkdir()
+        for name in names:
+            (tmp_path / split / f"{name}.txt").write_text(name)
+    (tmp_path / "train" / "notes.md").write_text("no essay")
+    found = files.read_essays(spark, str(tmp_path))
+    assert not found.inputFiles()  # the driver knows of no file
+    assert sorted(map(tuple, found.collect())) == sorted((n, s, n) for n in names for s in ("train", "test"))

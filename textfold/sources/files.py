@@ -7,10 +7,13 @@ doubled quotes and outer spaces intact. Only an empty unquoted field is null.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -31,6 +34,12 @@ CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "quoteAll": "false",
              "nullValue": "", "emptyValue": '""', "encoding": "UTF-8", "lineSep": "\n"}
 
 
+# File names and bytes that a reading task holds at once, and how many such tasks each core gets in turn.
+_NAMES_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 16 << 20
+_READERS_PER_CORE = 4
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """``columns`` as strings, bound by the header of the ``file`` that each row is in.
 
@@ -74,26 +83,81 @@ def _file_names(df: DataFrame) -> DataFrame:
     return paths.select(F.substring_index("path", "/", -1).alias("name"))
 
 
+def _mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """The plain path of a folder in a file system that all machines have mounted, or None for other stores."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _read_mounted(spark: SparkSession, folder: str) -> DataFrame:
+    """``name, content`` of the text files in a mounted folder.
+
+    One task lists the names and many read the files, so the driver holds nothing for any of them.
+    As in Spark's own readers, names that begin with a dot or an underscore are left out.
+    """
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    if entry.name.endswith(".txt") and entry.name[0] not in "._" and entry.is_file():
+                        found.append(entry.name)
+                    if len(found) == _NAMES_AT_ONCE:
+                        yield pa.record_batch([pa.array(found, pa.string())], names=["name"])
+                        found = []
+            yield pa.record_batch([pa.array(found, pa.string())], names=["name"])
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(read: list[tuple[str, bytes]]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array([n for n, _ in read], pa.string()), pa.array([c for _, c in read], pa.binary())],
+                                   names=["name", "content"])
+
+        for batch in batches:
+            read, size = [], 0
+            for name in batch.column(0).to_pylist():
+                with open(os.path.join(folder, name), "rb") as fh:
+                    read.append((name, fh.read()))
+                size += len(read[-1][1])
+                if size > _BYTES_AT_ONCE:
+                    yield batch_of(read)
+                    read, size = [], 0
+            yield batch_of(read)
+
+    tasks = _READERS_PER_CORE * spark.sparkContext.defaultParallelism
+    listed = spark.range(0, 1, 1, 1).mapInArrow(names, "name string")
+    return listed.repartition(tasks).mapInArrow(contents, "name string, content binary")
+
+
 def read_essays(spark: SparkSession, root: str, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
     """One row per ``<root>/<split>/<essay_id>.txt``: id, folder and the whole text.
 
     CR LF and lone CR become LF, as in text-mode reading; all else is kept. Ids
     come from file names and stay text. A zero-byte file gives a row with an empty
-    text.
+    text. Folders in a mounted file system are listed and read by tasks. Other stores are read through
+    Spark, whose driver then holds a few hundred bytes or more for every file.
     """
     frames = []
     for split in splits:
-        df = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(f"{root.rstrip('/')}/{split}")
-        frames.append(df.select(F.regexp_extract("path", r"([^/]+)\.txt$", 1).alias("essay_id"), F.lit(split).alias("split"),
-                                normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("essay_text")))
+        path = f"{root.rstrip('/')}/{split}"
+        folder = _mounted_folder(spark, path)
+        if folder is not None:
+            frames.append(_essay_rows(_read_mounted(spark, folder), F.col("name"), split))
+            continue
+        df = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
+        frames.append(_essay_rows(df, F.substring_index("path", "/", -1), split))
         # File names are percent-encoded here; a plus sign stands for itself.
         empty = _file_names(df).join(df.select(F.col("_metadata.file_name").alias("name")), "name", "left_anti")
         name = F.url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))
-        frames.append(empty.select(F.regexp_extract(name, r"(.*)\.txt$", 1).alias("essay_id"), F.lit(split).alias("split"),
-                                   F.lit("").alias("essay_text")))
+        frames.append(_essay_rows(empty.withColumn("content", F.lit(b"")), name, split))
     return reduce(DataFrame.unionByName, frames)
 
 
+def _essay_rows(df: DataFrame, name: Column, split: str) -> DataFrame:
+    return df.select(F.regexp_extract(name, r"(?s)(.*)\.txt$", 1).alias("essay_id"), F.lit(split).alias("split"),
+                     normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("essay_text"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write with a header and no index, replacing ``path``."""
     out = df.coalesce(1) if single_file else df
