@@ -147,3 +147,18 @@ def test_large_vocabulary_gives_the_same_pools(spark, monkeypatch):
     for key, vector in small.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(vector, large[key], strict=True))
     assert vec.encode_tokens(framed, words, "essay_id").count() == n_positions
+
+
+@pytest.mark.parametrize("scored", [False, True])
+def test_sums_of_recurring_ids(monkeypatch, scored):
+    # Made-up rows with unknown ids, an empty row and two equal ones.
+    draw = np.random.default_rng(1)
+    vocabulary = vec.Vocabulary(np.arange(0, 100, 2), draw.normal(size=(50, 8)))
+    rows = [draw.integers(0, 110, n) for n in (300, 0, 1, 40, 7)]
+    rows.append(rows[0])
+    scores = draw.normal(size=50) if scored else None
+    counted = vec._weighted(rows, vocabulary, scores)
+    monkeypatch.setattr(vec, "_COUNTED_IDS", 0)
+    for one, other in zip(counted, vec._weighted(rows, vocabulary, scores)):
+        np.testing.assert_allclose(one, other, rtol=1e-12, atol=1e-12)
+    assert (counted[0][0] == counted[0][5]).all()

@@ -24,6 +24,8 @@ from textfold.operators.joins import salted_join
 MAX_VOCAB_BYTES = 512 << 20
 # Vectors that one task holds when a larger vocabulary is cut into parts.
 PART_BYTES = 128 << 20
+# Vocabulary rows up to which a sum of weights is held for each of them and each pooled row.
+_COUNTED_IDS = 4096
 
 
 def vector_dim(token_vectors: DataFrame, col: str = "vector") -> int:
@@ -126,7 +128,14 @@ def _weighted(rows: list, vocabulary: Vocabulary, scores: np.ndarray | None) ->
         top[full] = np.maximum.reduceat(score, firsts)
         weight = np.exp(score - np.repeat(np.where(np.isinf(top[full]), 0.0, top[full]), lens[full]))
         mass[full] = np.add.reduceat(weight, firsts)
-    out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0)
+    if len(ids) > _COUNTED_IDS:
+        out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0)
+        return out, mass, top
+    # Ids recur within a row, so their weights are summed first and each vector is taken once.
+    cells = np.repeat(np.arange(len(full)) * len(ids), lens[full]) + at
+    summed = np.bincount(cells, weights=weight, minlength=len(full) * len(ids)).reshape(len(full), -1)
+    # Unlike a matrix product, this adds up in the same order for every row, so equal rows stay equal.
+    out[full] = np.einsum("rv,dv->rd", summed, np.ascontiguousarray(vectors.T, dtype=np.float64))
     return out, mass, top
 
 
