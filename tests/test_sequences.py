@@ -1,10 +1,14 @@
 """Framing, padding, ranks and the salted join on small rows built here."""
 
+import hashlib
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from textfold.functions import text
 from textfold.operators import sequences as seq
 from textfold.operators.joins import salted_join
 from textfold.operators.ranking import global_rank
@@ -137,3 +141,15 @@ def test_passages_of_one_essay_are_split_over_tasks(spark, shuffled_joins):
     for samples in (seq.framed_samples(rows, essay)[0], seq.prepare_samples(rows, essay)[0], seq.attach_essay(rows, essay)[0]):
         per_task = [r[1] for r in samples.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 9000 and max(per_task) < 7000
+
+
+def test_recurring_words_are_hashed_once(monkeypatch):
+    hashed = []
+    md5 = hashlib.md5
+    monkeypatch.setattr(hashlib, "md5", lambda word: hashed.append(word) or md5(word))
+    # Made-up texts; a no-break space is part of its word.
+    texts = ["one two\tone", None, "", "two\r\n one x \x0b", " one "]
+    got = text._tokenizer().func(pa.array([None if t is None else t.encode() for t in texts], pa.binary())).to_pylist()
+    want = [None if t is None else [3 + int(md5(w.encode()).hexdigest()[:8], 16) % 497 for w in re.split("[ \t\r\n]+", t) if w]
+            for t in texts]
+    assert got == want and sorted(hashed) == sorted({b"one", b"two", "one x".encode(), b"\x0b"})

@@ -1,11 +1,15 @@
 """Text expressions: the portable hash, word splitting and the hashed word tokenizer.
 
-All of them are built-in Spark expressions, so they run in the JVM and need no
-Python worker.
+All but the tokenizer are built-in Spark expressions, so they run in the JVM and need no
+Python worker. The tokenizer runs in Arrow batches, where a recurring word is hashed once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ PAD_ID, CLS_ID, SEP_ID = 0, 1, 2
 # Word ids are 3 + h(word) mod 497, so every id is below 500.
 FIRST_WORD_ID, WORD_BUCKETS = 3, 497
 VOCAB_SIZE = FIRST_WORD_ID + WORD_BUCKETS
+# Words whose ids are remembered at a time.
+_REMEMBERED_WORDS = 500_000
 
 
 def _c(col: str | Column) -> Column:
@@ -40,13 +46,33 @@ def words(col: str | Column) -> Column:
     return F.filter(F.split(_c(col), WORD_SEPARATOR), lambda w: w != F.lit(""))
 
 
-def word_id(word: Column) -> Column:
-    return (F.lit(FIRST_WORD_ID) + F.pmod(portable_hash(word), F.lit(WORD_BUCKETS))).cast("int")
+def _tokenizer():
+    first, buckets, most = FIRST_WORD_ID, WORD_BUCKETS, _REMEMBERED_WORDS
+    pieces = re.compile(WORD_SEPARATOR.replace("[", "[^", 1).encode())
+
+    class Known(dict):
+        def __missing__(self, word: bytes) -> int:
+            if len(self) >= most:
+                self.clear()
+            found = self[word] = first + int(hashlib.md5(word).hexdigest()[:8], 16) % buckets
+            return found
+
+    def tokenize(texts: pa.Array) -> pa.Array:
+        known, ids, ends = Known(), [], [0]
+        for text in texts.to_pylist():
+            if text is not None:
+                ids.extend(map(known.__getitem__, pieces.findall(text)))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
+
+    # Named here, as annotations of this module are text that a worker could not look up.
+    tokenize.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(tokenize, "array<int>")
 
 
 def hashed_tokens(col: str | Column) -> Column:
-    """Token ids of the hashed word tokenizer: ``3 + h(word) mod 497`` per word."""
-    return F.transform(words(col), word_id)
+    """Token ids of the hashed word tokenizer: ``3 + h(word) mod 497`` per word, ``h`` as in ``portable_hash``."""
+    return _tokenizer()(_c(col).cast("binary"))
 
 
 def first_segment(type_col: str | Column = "discourse_type",

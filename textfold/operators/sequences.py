@@ -112,16 +112,17 @@ def tokenized_essays(essays: DataFrame, split: str, max_len: int = MAX_LEN) -> D
 
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
                     keep: int | None, rows_per_split: int, checked: bool = False) -> tuple[DataFrame, DataFrame]:
-    rows = passage_rows(passages, labelled, checked)
+    # The passages are tokenized before the join too, so that no essay's ids travel to the tokenizer and back.
+    rows = passage_rows(passages, labelled, checked).withColumn("_first_ids", hashed_tokens(first_segment()))
     tokens = essays if "_essay_ids" in essays.columns else _essay_tokens(essays, split, keep)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
                          rows_per_split, salt_by=["discourse_id"], key_source=passages)
-    usable = joined.filter(F.col("_has_essay") & F.col("discourse_text").isNotNull())
-    quarantined = joined.filter(F.col("_has_essay").isNull() | F.col("discourse_text").isNull()).select(
+    # The ids are null where the text is, and the text itself need not travel.
+    usable = joined.filter(F.col("_has_essay") & F.col("_first_ids").isNotNull())
+    quarantined = joined.filter(F.col("_has_essay").isNull() | F.col("_first_ids").isNull()).select(
         "discourse_id", "essay_id",
-        F.when(F.col("discourse_text").isNull(), F.lit("null_text"))
+        F.when(F.col("_first_ids").isNull(), F.lit("null_text"))
         .otherwise(F.lit("missing_essay")).alias("reason"))
-    usable = usable.withColumn("_first_ids", hashed_tokens(first_segment()))
     return usable, quarantined
 
 
