@@ -5,8 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from textfold.functions import vectors as fv
+from textfold.operators import sequences as seq
 from textfold.operators import vectors as vec
 from textfold.plans import vector_jobs
 from textfold.sources.tables import table
@@ -162,3 +165,25 @@ def test_sums_of_recurring_ids(monkeypatch, scored):
     for one, other in zip(counted, vec._weighted(rows, vocabulary, scores)):
         np.testing.assert_allclose(one, other, rtol=1e-12, atol=1e-12)
     assert (counted[0][0] == counted[0][5]).all()
+
+
+def test_essays_are_summed_once_for_their_passages(spark):
+    # Made-up essays, one longer than the frame; passages of several lengths, without text and without essay.
+    essays = spark.createDataFrame([("long", "train", "a b c d e " * 300), ("short", "train", "f g h"), ("empty", "train", "")],
+                                   "essay_id string, split string, essay_text string")
+    rows = [(f"{e}{n}", e, None if n is None else "w x " * n, "T", "Adequate")
+            for e in ("long", "short", "empty", "none") for n in (0, 1, 1, 7, 600, None)]
+    passages = spark.createDataFrame(rows, "discourse_id string, essay_id string, discourse_text string, "
+                                           "discourse_type string, discourse_effectiveness string")
+    vocab = spark.createDataFrame([(i, np.random.default_rng(i).normal(size=4).tolist()) for i in range(0, 500, 3)],
+                                  "token_id int, vector array<double>")
+    sums = vec.prefix_sums(spark, vec.vocabulary_matrix(vocab))
+    apart = seq.framed_samples(passages, essays, essay_sums=sums)[0]
+    whole = seq.framed_samples(passages, essays)[0]
+    sizes = {r[0]: r[1:] for r in whole.select("discourse_id", F.size("ids"), "n_tokens").collect()}
+    assert len(sizes) == 12
+    assert sizes == {r[0]: r[1:] for r in apart.select("discourse_id", F.size("ids") + F.col("essay_kept"), "n_tokens").collect()}
+    got = {r.discourse_id: r.features for r in vector_jobs.sample_features(passages, essays, vocab)[0].collect()}
+    want = {r.discourse_id: r.pooled for r in vec.mean_pool(whole, vocab).collect()}
+    assert got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)

@@ -8,11 +8,13 @@ keep the untruncated count beside them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, label_index
-from textfold.functions.text import CLS_ID, PAD_ID, SEP_ID, first_segment, hashed_tokens
+from textfold.functions.text import CLS_ID, PAD_ID, SEP_ID, first_segment, hashed_tokens, words
 from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, broadcast_if_small, salted_join
 from textfold.operators.ranking import global_rank
 from textfold.operators.rows import distinct_by_id, spread
@@ -110,11 +112,31 @@ def tokenized_essays(essays: DataFrame, split: str, max_len: int = MAX_LEN) -> D
     return materialize(_essay_tokens(essays, split, max_len - 2))
 
 
+def _room(n_first: Column, keep: int) -> Column:
+    """Positions of the frame that a first part of ``n_first`` ids leaves to the essay."""
+    return F.greatest(F.lit(keep) - n_first, F.lit(0))
+
+
+def _summed_essays(passages: DataFrame, tokens: DataFrame, keep: int, essay_sums: Callable) -> DataFrame:
+    """Tokenized essays with sums in place of their ids: ``_sums``, one for each length in ``_cuts``.
+
+    The lengths are those to which the frames of the essay's passages cut it, so an essay that fits has one.
+    """
+    rooms = (passages.filter(F.col("discourse_text").isNotNull()).groupBy("essay_id")
+             .agg(F.collect_set(_room(F.size(words(first_segment())), keep)).alias("_rooms")))
+    cuts = F.array_sort(F.array_distinct(F.transform("_rooms", lambda room: F.least(room, F.size("_essay_ids")))))
+    return (tokens.join(rooms, "essay_id").withColumn("_cuts", cuts)
+            .select("essay_id", "_essay_n", "_cuts", essay_sums("_essay_ids", "_cuts").alias("_sums")))
+
+
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
-                    keep: int | None, rows_per_split: int, checked: bool = False) -> tuple[DataFrame, DataFrame]:
+                    keep: int | None, rows_per_split: int, checked: bool = False,
+                    essay_sums: Callable | None = None) -> tuple[DataFrame, DataFrame]:
     # The passages are tokenized before the join too, so that no essay's ids travel to the tokenizer and back.
     rows = passage_rows(passages, labelled, checked).withColumn("_first_ids", hashed_tokens(first_segment()))
     tokens = essays if "_essay_ids" in essays.columns else _essay_tokens(essays, split, keep)
+    if essay_sums is not None:
+        tokens = _summed_essays(passages, tokens, keep, essay_sums)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
                          rows_per_split, salt_by=["discourse_id"], key_source=passages)
     # The ids are null where the text is, and the text itself need not travel.
@@ -195,20 +217,30 @@ def frame_sequence(samples: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
 
 def framed_samples(passages: DataFrame, essays: DataFrame, split: str = "train",
                    labelled: bool = True, max_len: int = MAX_LEN,
-                   rows_per_split: int = PASSAGES_PER_SPLIT, checked: bool = False) -> tuple[DataFrame, DataFrame]:
+                   rows_per_split: int = PASSAGES_PER_SPLIT, checked: bool = False,
+                   essay_sums: Callable | None = None, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Framed samples without building the untruncated ids.
 
     Essay ids are cut to ``max_len - 2`` before the join, so the hot essay's long id
     list is not copied to every passage. Returns ``(framed, quarantined)`` with
     ``discourse_id, ids, label, n_tokens`` where ``n_tokens`` is the untruncated count.
-    ``checked`` as in ``passage_rows``.
+    ``checked`` as in ``passage_rows``; ``carry`` names columns of the passages to keep beside these.
+
+    With ``essay_sums`` (see ``vectors.prefix_sums``) the essay's ids are not copied to its passages at all:
+    ``ids`` then lack them, ``essay_sum`` is the sum of their vectors and ``essay_kept`` their number.
     """
     if max_len < 2:
         raise ValueError("max_len must be at least 2")
     usable, quarantined = _joined_samples(passages, essays, split, labelled, max_len - 2,
-                                          rows_per_split, checked)
+                                          rows_per_split, checked, essay_sums)
+    if essay_sums is not None:
+        kept = F.least(_room(F.size("_first_ids"), max_len - 2), F.col("_essay_n"))
+        return usable.withColumn("essay_kept", kept).select(
+            "discourse_id", *carry, frame_ids("_first_ids", max_len).alias("ids"),
+            F.get("_sums", (F.array_position("_cuts", F.col("essay_kept")) - 1).cast("int")).alias("essay_sum"), "essay_kept",
+            "label", (F.size("_first_ids") + F.col("_essay_n")).cast("int").alias("n_tokens")), quarantined
     framed = usable.select(
-        "discourse_id", frame_ids(F.concat("_first_ids", "_essay_ids"), max_len).alias("ids"),
+        "discourse_id", *carry, frame_ids(F.concat("_first_ids", "_essay_ids"), max_len).alias("ids"),
         "label", (F.size("_first_ids") + F.col("_essay_n")).cast("int").alias("n_tokens"))
     return framed, quarantined
 

@@ -105,19 +105,31 @@ def small_vocabulary(token_vectors: DataFrame) -> Vocabulary | None:
     return vocabulary_matrix(token_vectors) if _is_small(token_vectors) else None
 
 
-def _weighted(rows: list, vocabulary: Vocabulary, scores: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lists(rows: pa.Array | list) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the lists in ``rows``, and all their elements one after the other."""
+    rows = pa.array(rows) if isinstance(rows, list) else rows
+    return rows.value_lengths().to_numpy(zero_copy_only=False), rows.flatten().to_numpy(zero_copy_only=False)
+
+
+def _as_lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as Arrow lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
+
+
+def _weighted(rows: pa.Array | list, vocabulary: Vocabulary, scores: np.ndarray | None,
+              counted: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's weighted sum of vectors, the sum of its weights, and the score that they are relative to.
 
     Without ``scores`` every id weighs 1, and one without a vector counts as a zero vector. With a
     score per vocabulary row the weights are ``exp(score - top)``, and ids without a vector are left out.
+    ``counted`` suits rows in which ids recur.
     """
     ids, vectors = vocabulary
-    lens = np.array([len(x) for x in rows])
+    lens, flat = _lists(rows)
     out, mass, top = np.zeros((len(rows), vectors.shape[1])), np.zeros(len(rows)), np.full(len(rows), -np.inf)
     full = np.flatnonzero(lens)
     if not len(full):
         return out, mass, top
-    flat = np.concatenate([np.asarray(rows[i], dtype=np.int64) for i in full])
     firsts = np.cumsum(lens[full]) - lens[full]
     at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
     known = ids[at] == flat
@@ -128,7 +140,7 @@ def _weighted(rows: list, vocabulary: Vocabulary, scores: np.ndarray | None) ->
         top[full] = np.maximum.reduceat(score, firsts)
         weight = np.exp(score - np.repeat(np.where(np.isinf(top[full]), 0.0, top[full]), lens[full]))
         mass[full] = np.add.reduceat(weight, firsts)
-    if len(ids) > _COUNTED_IDS:
+    if not counted or len(ids) > _COUNTED_IDS:
         out[full] = np.add.reduceat(vectors[at] * weight[:, None], firsts, axis=0)
         return out, mass, top
     # Ids recur within a row, so their weights are summed first and each vector is taken once.
@@ -143,18 +155,63 @@ def _pool_udf(spark, vocabulary: Vocabulary, scores: np.ndarray | None = None):
     """Arrow-batched pooling of each row's looked-up vectors, weighted as in ``_weighted``."""
     bc = spark.sparkContext.broadcast((vocabulary.ids, vocabulary.vectors, scores))
 
-    def part(rows: list) -> np.ndarray:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def pool(rows: pa.Array) -> pa.Array:
         ids, vectors, own = bc.value
-        out, mass, _ = _weighted(rows, Vocabulary(ids, vectors), own)
-        return out / np.where(mass == 0, 1.0, mass)[:, None]
+        pooled = np.zeros((len(rows), vectors.shape[1]))
+        for i in range(0, len(rows), 128):
+            out, mass, _ = _weighted(rows.slice(i, 128), Vocabulary(ids, vectors), own)
+            pooled[i:i + 128] = out / np.where(mass == 0, 1.0, mass)[:, None]
+        return _as_lists(pooled)
+
+    return pool
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def pool(ids: pd.Series) -> pd.Series:
-        return pd.Series([v for i in range(0, len(ids), 128) for v in part(ids.iloc[i:i + 128].tolist())])
+
+def _pool_rest_udf(spark, vocabulary: Vocabulary):
+    """Pooling of rows whose other positions are summed already: their ids, that sum and its positions."""
+    bc = spark.sparkContext.broadcast(tuple(vocabulary))
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def pool(rows: pa.Array, summed: pa.Array, positions: pa.Array) -> pa.Array:
+        vocabulary = Vocabulary(*bc.value)
+        total = _lists(summed)[1].reshape(len(rows), -1).copy()
+        mass = positions.to_numpy(zero_copy_only=False).astype(np.float64)
+        for i in range(0, len(rows), 128):
+            out, own, _ = _weighted(rows.slice(i, 128), vocabulary, None, counted=False)
+            total[i:i + 128] += out
+            mass[i:i + 128] += own
+        return _as_lists(total / np.where(mass == 0, 1.0, mass)[:, None])
 
     return pool
 
 
+def prefix_sums(spark, vocabulary: Vocabulary):
+    """A function of two columns, ids and ascending lengths: the sum of the first vectors for each length.
+
+    Many rows that begin with the same long ids can so share one pass over them. A sum does not
+    depend on the other lengths asked for. Ids without a vector count as zero vectors.
+    """
+    bc = spark.sparkContext.broadcast(tuple(vocabulary))
+
+    @F.arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def sums(rows: pa.Array, lengths: pa.Array) -> pa.Array:
+        ids, vectors = bc.value
+        # The last row stands for ids without a vector.
+        padded = np.vstack([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float64)
+        (lens, flat), (asked, cuts) = _lists(rows), _lists(lengths)
+        at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
+        at = np.where(ids[at] == flat, at, len(ids))
+        ends, cut_ends = np.cumsum(lens), np.cumsum(asked)
+        found = np.zeros((len(cuts), vectors.shape[1]))
+        for end, n, cut_end, m in zip(ends, lens, cut_ends, asked):
+            own = cuts[cut_end - m:cut_end]
+            running = np.cumsum(padded[at[end - n:end]], axis=0)
+            found[cut_end - m:cut_end][own > 0] = running[own[own > 0] - 1]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], cut_ends]), pa.int32()), _as_lists(found))
+
+    return sums
+
+
 def _pool_by_parts(df: DataFrame, vocab: DataFrame, keys: Sequence[str], ids_col: str, out: str,
                    part_bytes: int) -> DataFrame:
     """Pooling with a vocabulary too large for one task: ``token_id, vector`` and maybe ``_score``.
@@ -184,10 +241,9 @@ def _pool_by_parts(df: DataFrame, vocab: DataFrame, keys: Sequence[str], ids_col
         # A part may lack vectors; its ids are then looked up in vain.
         vocabulary = _as_vocabulary(own) if len(own) else Vocabulary(np.array([-1]), np.zeros((1, dim)))
         scores = (own["_score"].to_numpy() if len(own) else np.array([-np.inf])) if scored else None
-        found = [_weighted(rows["_ids"].slice(i, 128).to_pylist(), vocabulary, scores) for i in range(0, len(rows), 128)]
+        found = [_weighted(rows["_ids"].slice(i, 128).combine_chunks(), vocabulary, scores) for i in range(0, len(rows), 128)]
         sums, mass, top = (np.concatenate(x) if found else np.zeros(0) for x in (zip(*found) if found else ((), (), ())))
-        offsets = pa.array(np.arange(len(rows) + 1) * dim, pa.int32())
-        return pa.table([*(rows[k] for k in keys), pa.ListArray.from_arrays(offsets, pa.array(sums.ravel())), pa.array(mass),
+        return pa.table([*(rows[k] for k in keys), _as_lists(sums.reshape(len(rows), dim)), pa.array(mass),
                          pa.array(top, mask=np.isinf(top))], names=[*keys, "sums", "mass", "top"])
 
     types = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
@@ -207,7 +263,8 @@ def _pool_by_parts(df: DataFrame, vocab: DataFrame, keys: Sequence[str], ids_col
 
 def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str] = ("discourse_id",),
               ids_col: str = "ids", out: str = "pooled", method: str = "lookup",
-              matrix: Vocabulary | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
+              matrix: Vocabulary | None = None, part_bytes: int = PART_BYTES,
+              summed: tuple[str, str] | None = None) -> DataFrame:
     """Masked mean of the token vectors over all framed positions (mask 1 everywhere).
 
     ``pooled[d] = sum_t v[id_t][d] / max(length, 1e-9)``; pad positions are not part
@@ -217,8 +274,13 @@ def mean_pool(df: DataFrame, token_vectors: DataFrame | None, keys: Sequence[str
     vocabulary: a row-local map with no shuffle. A vocabulary too large for that is cut into parts
     (``method="parts"`` does so at any size), and ``keys`` must then be unique. ``method="explode"`` does
     the same with built-in functions alone. A ``matrix`` from ``vocabulary_matrix`` can be passed in
-    to reuse it across many calls.
+    to reuse it across many calls; ``summed`` then may name two columns for further positions of each row,
+    the sum of their vectors (from ``prefix_sums``) and their number.
     """
+    if summed is not None:
+        if matrix is None or method != "lookup":
+            raise ValueError("summed positions need a matrix and the lookup method")
+        return df.select(*keys, _pool_rest_udf(df.sparkSession, matrix)(F.col(ids_col), *summed).alias(out))
     if method == "lookup" and matrix is None:
         matrix = small_vocabulary(token_vectors)
     if method == "lookup" and matrix is not None:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from textfold.operators import folds, models
 from textfold.operators import sequences as seq
-from textfold.operators import vectors as vec
 from textfold.operators.checkpoints import DELTA, PATIENCE
 from textfold.operators.rows import distinct_by_id
 from textfold.operators.scores import average_folds
-from textfold.plans.sample_jobs import MAX_LEN, bag_of_tokens, unlabelled_bag_of_tokens, usable_passages
+from textfold.plans.sample_jobs import bag_of_tokens, unlabelled_bag_of_tokens, usable_passages
 from textfold.plans.score_jobs import read_fold_predictions
+from textfold.plans.vector_jobs import sample_features
 from textfold.session import materialize
 from textfold.sources import files
 from textfold.sources.tables import essays, table, test_passages, train_passages
@@ -38,8 +38,7 @@ MAX_ITER = 100
 
 def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame) -> DataFrame:
     """``discourse_id, label, features`` for every usable labelled passage."""
-    framed, _ = seq.framed_samples(passages, essay_table, "train", True, MAX_LEN)
-    return vec.mean_pool(framed, vectors, keys=("discourse_id", "label"), out="features")
+    return sample_features(passages, essay_table, vectors)[0]
 
 
 def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
@@ -48,8 +47,7 @@ def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: Da
 
     ``checked`` passages come from ``usable_passages``, which has quarantined the others.
     """
-    framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN, checked=checked)
-    return vec.mean_pool(framed, vectors, keys=("discourse_id",), out="features"), quarantined
+    return sample_features(passages, essay_table, vectors, False, checked=checked)
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:

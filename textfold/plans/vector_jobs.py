@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from textfold.operators import vectors as vec
 from textfold.operators.rows import spread
 from textfold.plans.sample_jobs import MAX_LEN, train_framed
 from textfold.sources import files
-from textfold.sources.tables import essays, table, test_passages
+from textfold.sources.tables import essays, table, test_passages, train_passages
 
 PROBS = ["p_ineffective", "p_adequate", "p_effective"]
 CLASS_COLUMNS = ["Ineffective", "Adequate", "Effective"]
@@ -56,19 +58,31 @@ def linear_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.linear_logits(pooled, head_weights(spark, data_dir)).select("essay_id", "split", "logits")
 
 
-def features(framed: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``discourse_id, label, features``: the mean framed token vector of each sample."""
-    return vec.mean_pool(framed, vectors, keys=("discourse_id", "label"), out="features")
+def sample_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame, labelled: bool = True,
+                    carry: Sequence[str] = (), out: str = "features", checked: bool = False,
+                    matrix: vec.Vocabulary | None = None) -> tuple[DataFrame, DataFrame]:
+    """``discourse_id``, ``label`` if there is one, and the mean framed token vector of each sample.
+
+    Each essay's vectors are summed once for all its passages, unless the vocabulary is too large for
+    every task. Also returns the quarantined passages. ``carry`` and ``checked`` as in ``framed_samples``.
+    """
+    matrix = matrix or vec.small_vocabulary(vectors)
+    sums = matrix and vec.prefix_sums(passages.sparkSession, matrix)
+    framed, quarantined = seq.framed_samples(passages, essay_table, "train" if labelled else "test", labelled, MAX_LEN,
+                                             checked=checked, essay_sums=sums, carry=carry)
+    keys = ("discourse_id", *(["label"] if labelled else []), *carry)
+    return vec.mean_pool(framed, vectors, keys=keys, out=out, matrix=matrix,
+                         summed=("essay_sum", "essay_kept") if sums else None), quarantined
 
 
-def pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_features(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """A fixed-length feature vector per labelled passage, the classifier's input."""
-    framed, _ = train_framed(spark, data_dir)
-    return features(framed, token_vectors(spark, data_dir))
+    return sample_features(train_passages(spark, data_dir), essays(spark, data_dir), token_vectors(spark, data_dir),
+                           carry=carry)[0]
 
 
-def _head_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = pooled_features(spark, data_dir)
+def _head_scores(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    feats = pooled_features(spark, data_dir, carry)
     logits = vec.linear_logits(feats, head_weights(spark, data_dir), vec="features")
     return vec.class_probabilities(logits)
 
@@ -102,8 +116,7 @@ def score_passages(passages: DataFrame, essay_table: DataFrame, vectors: DataFra
     Framing, mean pooling of the framed token vectors, head logits and softmax;
     ``matrix`` is the vocabulary matrix when the caller already holds it.
     """
-    framed, quarantined = seq.framed_samples(passages, essay_table, "test", False, MAX_LEN)
-    pooled = vec.mean_pool(framed, vectors, keys=("discourse_id",), matrix=matrix)
+    pooled, quarantined = sample_features(passages, essay_table, vectors, False, out="pooled", matrix=matrix)
     probs = vec.class_probabilities(vec.linear_logits(pooled, head))
     scores = probs.select("discourse_id", *(F.col("probs")[i].alias(c) for i, c in enumerate(CLASS_COLUMNS)))
     return scores, quarantined
