@@ -169,3 +169,19 @@ def test_early_stopping_makes_no_iteration_twice(spark, monkeypatch):
     # Pausing leads to the same optimum as one long run.
     paused = models.fit_in_steps(data, 60, 7).stages[-1].coefficientMatrix.toArray()
     assert abs(paused - plain_fit(data, 200).stages[-1].coefficientMatrix.toArray()).max() < 0.02
+
+
+def test_fits_of_all_folds_share_cached_samples(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    passages, essays, vectors = (table(spark, d, t) for t in ("train_discourses", "essays", "token_vectors"))
+    monkeypatch.setattr(model_jobs, "_folded_features", lambda *_: made_up_features(spark))
+    cached = []
+    plain_fit = models.fit
+
+    def seen(train, *args, **kw):
+        cached.append("InMemoryRelation" in train._jdf.queryExecution().withCachedData().toString())
+        return plain_fit(train, *args, **kw)
+
+    monkeypatch.setattr(models, "fit", seen)
+    model_jobs.cross_validate(spark, passages, essays, vectors, tempfile.mkdtemp(prefix="tf-cv-"), max_iter=10)
+    assert len(cached) == 10 and all(cached)

@@ -36,9 +36,10 @@ EVAL_EVERY = 10
 MAX_ITER = 100
 
 
-def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``discourse_id, label, features`` for every usable labelled passage."""
-    return sample_features(passages, essay_table, vectors)[0]
+def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
+                      checked: bool = False) -> DataFrame:
+    """``discourse_id, label, features`` for every usable labelled passage; ``checked`` ones are distinct already."""
+    return sample_features(passages, essay_table, vectors, checked=checked)[0]
 
 
 def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
@@ -89,8 +90,9 @@ def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 def _folded_features(spark: SparkSession, passages: DataFrame, essay_table: DataFrame,
                      vectors: DataFrame) -> DataFrame:
-    fold_of = folds.group_kfold(materialize(distinct_by_id(passages).select("discourse_id", "essay_id")), K).select("discourse_id", "kfold")
-    feats = labelled_features(passages, essay_table, vectors)
+    distinct = materialize(distinct_by_id(passages))
+    fold_of = folds.group_kfold(distinct.select("discourse_id", "essay_id"), K).select("discourse_id", "kfold")
+    feats = labelled_features(distinct, essay_table, vectors, checked=True)
     return materialize(feats.join(fold_of, "discourse_id"))
 
 
@@ -189,7 +191,8 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
     run_id = uuid.uuid4().hex
     files.add_to_report(seq.left_out(passages, essay_table, "train"), output, "left_out", run_id)
     folded = _folded_features(spark, passages, essay_table, vectors)
-    data = models.dense_features(folded)
+    # Every fit and evaluation reads the samples again, so they are kept as vectors near the tasks.
+    data = models.dense_features(folded).select("kfold", "label", "fv", "label_idx").persist()
     results = []
     for f in range(k):
         train, valid = data.filter(F.col("kfold") != f), data.filter(F.col("kfold") == f)
@@ -206,6 +209,7 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
             history.coalesce(1).write.mode("append").parquet(os.path.join(output, "history"))
         loss = models.mean_log_loss(models.probabilities(PipelineModel.load(path), valid, ("label",)))
         results.append((f, train.count(), valid.count(), loss))
+    data.unpersist()
     found = spark.createDataFrame(results, "fold int, n_train long, n_valid long, valid_log_loss double")
     files.add_to_report(found, output, "fold_losses", run_id)
     return found
