@@ -187,3 +187,8 @@ def test_essays_are_summed_once_for_their_passages(spark):
     want = {r.discourse_id: r.pooled for r in vec.mean_pool(whole, vocab).collect()}
     assert got.keys() == want.keys()
     assert all(np.allclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)
+
+
+def test_types_travel_with_the_losses(spark):
+    plan = vector_jobs.cross_entropy(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1

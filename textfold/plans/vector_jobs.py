@@ -96,11 +96,9 @@ def head_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-entropy of the head's logits against the labels, per passage type."""
-    scored = _head_scores(spark, data_dir).select(
-        "discourse_id", vec.cross_entropy("logits", "label").alias("loss"))
-    types = seq.passage_rows(table(spark, data_dir, "train_discourses"), True).select(
-        "discourse_id", "discourse_type")
-    return (scored.join(types, "discourse_id").groupBy("discourse_type")
+    scored = _head_scores(spark, data_dir, ["discourse_type"]).select(
+        "discourse_type", vec.cross_entropy("logits", "label").alias("loss"))
+    return (scored.groupBy("discourse_type")
             .agg(F.count(F.lit(1)).alias("n_samples"), F.avg("loss").alias("mean_loss")))
 
 
