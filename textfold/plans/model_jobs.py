@@ -99,7 +99,7 @@ def _folded_features(spark: SparkSession, passages: DataFrame, essay_table: Data
 def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[int, float]]]:
     """Score every sample with the model trained without its fold; per-fold log loss beside."""
     parts, losses = [], []
-    data = models.dense_features(folded)
+    data = models.dense_features(folded).drop("features").persist()
     for f in range(k):
         model = models.fit(data.filter(F.col("kfold") != f), MAX_ITER)
         scored = models.probabilities(model, data.filter(F.col("kfold") == f),
@@ -107,6 +107,7 @@ def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[in
         scored = materialize(scored)
         losses.append((f, models.mean_log_loss(scored)))
         parts.append(scored)
+    data.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
