@@ -153,3 +153,18 @@ def test_recurring_words_are_hashed_once(monkeypatch):
     want = [None if t is None else [3 + int(md5(w.encode()).hexdigest()[:8], 16) % 497 for w in re.split("[ \t\r\n]+", t) if w]
             for t in texts]
     assert got == want and sorted(hashed) == sorted({b"one", b"two", "one x".encode(), b"\x0b"})
+
+
+def test_no_text_is_tokenized_twice(spark, shuffled_joins):
+    # Made-up passages, one without a text and one without an essay.
+    schema = "discourse_id string, essay_id string, discourse_text string, discourse_type string, discourse_effectiveness string"
+    rows = spark.createDataFrame([("1", "e", "x y", "T", "Adequate"), ("2", "e", None, "T", "Effective"),
+                                  ("3", "none", "z", "T", "Adequate")], schema)
+    essay = spark.createDataFrame([("e", "train", "one two three")], "essay_id string, split string, essay_text string")
+    framed, quarantined = seq.framed_samples(rows, essay)
+    # Once for the passages and once for the essays.
+    assert framed._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+    stored = seq.framed_samples(seq.tokenized_passages(rows), essay)
+    assert stored[0].collect() == framed.collect() and framed.count() == 1
+    want = {("2", "null_text"), ("3", "missing_essay")}
+    assert want == {(r[0], r[2]) for r in quarantined.collect()} == {(r[0], r[2]) for r in stored[1].collect()}

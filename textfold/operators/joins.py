@@ -4,7 +4,7 @@
 aggregation, spreads each of their rows over several salt values and copies the
 small side's row for that key once per salt, so no task receives all rows of a
 hot key. Keys below the threshold keep salt 0 and join as usual. Every key above it
-is split; Spark broadcasts their list only while it is small.
+is split. Their list is broadcast, so that neither side is shuffled to learn its salts.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     """
     keys = list(keys)
     source = (key_source if key_source is not None else big).select(*keys)
-    heavy = heavy_keys(source, keys, rows_per_split)
+    # One row for each ``rows_per_split`` rows at most, so it is short beside the rows themselves.
+    heavy = F.broadcast(heavy_keys(source, keys, rows_per_split))
     spread = [F.col(c) for c in (salt_by or big.columns)]
     left = (big.join(heavy, keys, "left")
             .withColumn(_SALT, F.when(F.col(_SPLITS).isNull(), F.lit(0))

@@ -112,18 +112,32 @@ def tokenized_essays(essays: DataFrame, split: str, max_len: int = MAX_LEN) -> D
     return materialize(_essay_tokens(essays, split, max_len - 2))
 
 
+def tokenized_passages(passages: DataFrame, checked: bool = False) -> DataFrame:
+    """Distinct passages stored with the token ids of type and text in place of the text, to pass to ``framed_samples``.
+
+    ``checked`` as in ``passage_rows``.
+    """
+    rows = passages if checked else distinct_by_id(passages)
+    return materialize(rows.withColumn("_first_ids", hashed_tokens(first_segment())).drop("discourse_text"))
+
+
 def _room(n_first: Column, keep: int) -> Column:
     """Positions of the frame that a first part of ``n_first`` ids leaves to the essay."""
     return F.greatest(F.lit(keep) - n_first, F.lit(0))
 
 
+def _has_text(passages: DataFrame) -> Column:
+    return (F.col("_first_ids") if "_first_ids" in passages.columns else first_segment()).isNotNull()
+
+
 def _summed_essays(passages: DataFrame, tokens: DataFrame, keep: int, essay_sums: Callable) -> DataFrame:
     """Tokenized essays with sums in place of their ids: ``_sums``, one for each length in ``_cuts``.
 
     The lengths are those to which the frames of the essay's passages cut it, so an essay that fits has one.
     """
-    rooms = (passages.filter(F.col("discourse_text").isNotNull()).groupBy("essay_id")
-             .agg(F.collect_set(_room(F.size(words(first_segment())), keep)).alias("_rooms")))
+    first = F.col("_first_ids") if "_first_ids" in passages.columns else words(first_segment())
+    rooms = (passages.filter(_has_text(passages)).groupBy("essay_id")
+             .agg(F.collect_set(_room(F.size(first), keep)).alias("_rooms")))
     cuts = F.array_sort(F.array_distinct(F.transform("_rooms", lambda room: F.least(room, F.size("_essay_ids")))))
     return (tokens.join(rooms, "essay_id").withColumn("_cuts", cuts)
             .select("essay_id", "_essay_n", "_cuts", essay_sums("_essay_ids", "_cuts").alias("_sums")))
@@ -132,18 +146,21 @@ def _summed_essays(passages: DataFrame, tokens: DataFrame, keep: int, essay_sums
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
                     keep: int | None, rows_per_split: int, checked: bool = False,
                     essay_sums: Callable | None = None) -> tuple[DataFrame, DataFrame]:
-    # The passages are tokenized before the join too, so that no essay's ids travel to the tokenizer and back.
-    rows = passage_rows(passages, labelled, checked).withColumn("_first_ids", hashed_tokens(first_segment()))
+    tokenized = "_first_ids" in passages.columns
+    # What is filtered on is told from the text: Spark filters before the join, and would tokenize once more for that.
+    rows = passage_rows(passages, labelled, checked or tokenized).withColumn("_has_text", _has_text(passages))
+    if not tokenized:
+        # The passages are tokenized before the join too, so that no essay's ids travel to the tokenizer and back.
+        rows = rows.withColumn("_first_ids", hashed_tokens(first_segment()))
     tokens = essays if "_essay_ids" in essays.columns else _essay_tokens(essays, split, keep)
     if essay_sums is not None:
         tokens = _summed_essays(passages, tokens, keep, essay_sums)
     joined = salted_join(rows, tokens.withColumn("_has_essay", F.lit(True)), ["essay_id"], "left",
                          rows_per_split, salt_by=["discourse_id"], key_source=passages)
-    # The ids are null where the text is, and the text itself need not travel.
-    usable = joined.filter(F.col("_has_essay") & F.col("_first_ids").isNotNull())
-    quarantined = joined.filter(F.col("_has_essay").isNull() | F.col("_first_ids").isNull()).select(
+    usable = joined.filter(F.col("_has_essay") & F.col("_has_text"))
+    quarantined = joined.filter(F.col("_has_essay").isNull() | ~F.col("_has_text")).select(
         "discourse_id", "essay_id",
-        F.when(F.col("_first_ids").isNull(), F.lit("null_text"))
+        F.when(~F.col("_has_text"), F.lit("null_text"))
         .otherwise(F.lit("missing_essay")).alias("reason"))
     return usable, quarantined
 
@@ -225,6 +242,7 @@ def framed_samples(passages: DataFrame, essays: DataFrame, split: str = "train",
     list is not copied to every passage. Returns ``(framed, quarantined)`` with
     ``discourse_id, ids, label, n_tokens`` where ``n_tokens`` is the untruncated count.
     ``checked`` as in ``passage_rows``; ``carry`` names columns of the passages to keep beside these.
+    Both tables may come tokenized, from ``tokenized_passages`` and ``tokenized_essays``.
 
     With ``essay_sums`` (see ``vectors.prefix_sums``) the essay's ids are not copied to its passages at all:
     ``ids`` then lack them, ``essay_sum`` is the sum of their vectors and ``essay_kept`` their number.

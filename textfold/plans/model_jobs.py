@@ -39,7 +39,7 @@ MAX_ITER = 100
 def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
                       checked: bool = False) -> DataFrame:
     """``discourse_id, label, features`` for every usable labelled passage; ``checked`` ones are distinct already."""
-    return sample_features(passages, essay_table, vectors, checked=checked)[0]
+    return sample_features(seq.tokenized_passages(passages, checked), essay_table, vectors)[0]
 
 
 def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
