@@ -185,3 +185,20 @@ def test_fits_of_all_folds_share_cached_samples(spark, monkeypatch):
     monkeypatch.setattr(models, "fit", seen)
     model_jobs.cross_validate(spark, passages, essays, vectors, tempfile.mkdtemp(prefix="tf-cv-"), max_iter=10)
     assert len(cached) == 10 and all(cached)
+
+
+def test_samples_of_the_folds_are_dealt_evenly(spark, monkeypatch):
+    assert [model_jobs.even_tasks(n, 12) for n in (0, 25_000, 120_000, 6_000_000, 6_000_001)] == [1, 2, 12, 12, 24]
+    # Made-up essays of three passages each.
+    passages = spark.range(900).selectExpr(
+        "cast(id as string) discourse_id", "cast(id div 3 as string) essay_id", "concat('word', id % 50) discourse_text",
+        "'T' discourse_type", "'Adequate' discourse_effectiveness")
+    essays = spark.range(300).selectExpr("cast(id as string) essay_id", "'train' split", "concat('one two', id % 7) essay_text")
+    vectors = spark.range(500).selectExpr("cast(id as int) token_id", "array(id % 7, id % 11) vector").selectExpr(
+        "token_id", "cast(vector as array<double>) vector")
+    monkeypatch.setattr(model_jobs, "LEAST_PER_TASK", 1)
+    parts = model_jobs._folded_features(spark, passages, essays, vectors).select("kfold").rdd.glom().collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and sum(map(len, parts)) == 900
+    for part in parts:
+        found = [r.kfold for r in part]
+        assert found and found == sorted(found)

@@ -34,6 +34,8 @@ CLASS_COLUMNS = ["Ineffective", "Adequate", "Effective"]
 # Held-out evaluations happen every EVAL_EVERY solver iterations.
 EVAL_EVERY = 10
 MAX_ITER = 100
+# Samples up to which one task reads all, and most samples of a task.
+LEAST_PER_TASK, MOST_PER_TASK = 10_000, 500_000
 
 
 def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
@@ -88,12 +90,20 @@ def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = N
     return models.probabilities(model, models.dense_features(feats), ("discourse_id",))
 
 
+def even_tasks(samples: int, cores: int) -> int:
+    """Into how many tasks samples are dealt that many passes read: few for few samples, else whole rounds of all cores."""
+    if samples < cores * LEAST_PER_TASK:
+        return max(1, samples // LEAST_PER_TASK)
+    return cores * -(-samples // (cores * MOST_PER_TASK))
+
+
 def _folded_features(spark: SparkSession, passages: DataFrame, essay_table: DataFrame,
                      vectors: DataFrame) -> DataFrame:
-    distinct = materialize(distinct_by_id(passages))
-    fold_of = folds.group_kfold(distinct.select("discourse_id", "essay_id"), K).select("discourse_id", "kfold")
-    feats = labelled_features(distinct, essay_table, vectors, checked=True)
-    return materialize(feats.join(fold_of, "discourse_id"))
+    """Features with their fold, dealt evenly over the cores and sorted by fold, as every fit reads some folds only."""
+    tokenized = seq.tokenized_passages(passages)
+    feats = sample_features(folds.group_kfold(tokenized, K), essay_table, vectors, carry=["kfold"])[0]
+    tasks = even_tasks(passages.count(), spark.sparkContext.defaultParallelism)
+    return materialize(feats.repartition(tasks, "discourse_id").sortWithinPartitions("kfold"))
 
 
 def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[int, float]]]:
@@ -101,7 +111,7 @@ def out_of_fold(folded: DataFrame, k: int = K) -> tuple[DataFrame, list[tuple[in
     parts, losses = [], []
     data = models.dense_features(folded).drop("features").persist()
     for f in range(k):
-        model = models.fit(data.filter(F.col("kfold") != f), MAX_ITER)
+        model = models.fit(data.filter(F.col("kfold").isin([g for g in range(k) if g != f])), MAX_ITER)
         scored = models.probabilities(model, data.filter(F.col("kfold") == f),
                                       ("discourse_id", "kfold", "label"))
         scored = materialize(scored)
@@ -196,12 +206,14 @@ def cross_validate(spark: SparkSession, passages: DataFrame, essay_table: DataFr
     data = models.dense_features(folded).select("kfold", "label", "fv", "label_idx").persist()
     results = []
     for f in range(k):
-        train, valid = data.filter(F.col("kfold") != f), data.filter(F.col("kfold") == f)
+        # Folds are named, not excluded: Spark then passes over cached batches that hold none of them.
+        others = [g for g in range(k) if g != f]
+        train, valid = data.filter(F.col("kfold").isin(others)), data.filter(F.col("kfold") == f)
         path = saved_model(spark, output, f)
         if path is None:
-            inner = F.col("kfold") == (f + 1) % k
-            tried = models.fit_early_stopping(train.filter(~inner), train.filter(inner), eval_every, max_iter,
-                                              PATIENCE, DELTA)
+            inner = (f + 1) % k
+            tried = models.fit_early_stopping(data.filter(F.col("kfold").isin([g for g in others if g != inner])),
+                                              data.filter(F.col("kfold") == inner), eval_every, max_iter, PATIENCE, DELTA)
             name = f"model_f{f}-{run_id}"
             path = os.path.join(output, name)
             models.fit_in_steps(train, tried.best_step or max_iter, eval_every).write().save(path)
