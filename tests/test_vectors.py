@@ -192,3 +192,37 @@ def test_essays_are_summed_once_for_their_passages(spark):
 def test_types_travel_with_the_losses(spark):
     plan = vector_jobs.cross_entropy(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 1
+
+
+@pytest.mark.parametrize("checked", [False, True])
+def test_stored_sums_give_the_same_features(spark, shuffled_joins, checked):
+    # Made-up essays, one longer than the frame; passages of several lengths, without text and without essay.
+    essays = spark.createDataFrame([("long", "train", "a b c d e " * 300), ("short", "train", "f g h"), ("empty", "train", "")],
+                                   "essay_id string, split string, essay_text string")
+    rows = [(f"{e}{n}", e, None if n is None else "w x " * n, "T", "Adequate")
+            for e in ("long", "short", "empty", "none") for n in (0, 1, 7, 300, 600, None)]
+    passages = spark.createDataFrame(rows, "discourse_id string, essay_id string, discourse_text string, "
+                                           "discourse_type string, discourse_effectiveness string")
+    vocab = spark.createDataFrame([(i, np.random.default_rng(i).normal(size=4).tolist()) for i in range(0, 500, 3)],
+                                  "token_id int, vector array<double>")
+    stored, matrix = vector_jobs.stored_passages(passages, vocab, checked)
+    assert "discourse_text" not in stored.columns and stored.count() == len(rows)
+    found, quarantined = vector_jobs.sample_features(stored, essays, vocab, matrix=matrix)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Essays are tokenized and summed; no passage travels to Python again, and no list is searched for its sum.
+    assert plan.count("ArrowEvalPython") == 2 and "array_position" not in plan
+    got = {r.discourse_id: r.features for r in found.collect()}
+    want = {r.discourse_id: r.pooled for r in vec.mean_pool(seq.framed_samples(passages, essays)[0], vocab).collect()}
+    assert len(want) == 15 and got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)
+    assert {r.discourse_id for r in quarantined.collect()} == {r[0] for r in rows} - want.keys()
+
+
+def test_stored_passages_refuse_different_rows_with_one_id(spark):
+    schema = "discourse_id string, essay_id string, discourse_text string, discourse_type string, discourse_effectiveness string"
+    vocab = _toy_vocab(spark)
+    # Texts with the same words still differ.
+    rows = [("1", "e", "x y", "T", "Adequate"), ("1", "e", "x y", "T", "Adequate"), ("1", "e", "x  y", "T", "Adequate")]
+    assert vector_jobs.stored_passages(spark.createDataFrame(rows[:2], schema), vocab)[0].count() == 1
+    with pytest.raises(Exception, match="different rows share the id 1"):
+        vector_jobs.stored_passages(spark.createDataFrame(rows, schema), vocab)

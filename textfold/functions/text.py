@@ -7,9 +7,10 @@ Python worker. The tokenizer runs in Arrow batches, where a recurring word is ha
 from __future__ import annotations
 
 import hashlib
-import re
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +21,6 @@ PAD_ID, CLS_ID, SEP_ID = 0, 1, 2
 # Word ids are 3 + h(word) mod 497, so every id is below 500.
 FIRST_WORD_ID, WORD_BUCKETS = 3, 497
 VOCAB_SIZE = FIRST_WORD_ID + WORD_BUCKETS
-# Words whose ids are remembered at a time.
-_REMEMBERED_WORDS = 500_000
 
 
 def _c(col: str | Column) -> Column:
@@ -47,23 +46,23 @@ def words(col: str | Column) -> Column:
 
 
 def _tokenizer():
-    first, buckets, most = FIRST_WORD_ID, WORD_BUCKETS, _REMEMBERED_WORDS
-    pieces = re.compile(WORD_SEPARATOR.replace("[", "[^", 1).encode())
-
-    class Known(dict):
-        def __missing__(self, word: bytes) -> int:
-            if len(self) >= most:
-                self.clear()
-            found = self[word] = first + int(hashlib.md5(word).hexdigest()[:8], 16) % buckets
-            return found
+    first, buckets = FIRST_WORD_ID, WORD_BUCKETS
 
     def tokenize(texts: pa.Array) -> pa.Array:
-        known, ids, ends = Known(), [], [0]
-        for text in texts.to_pylist():
-            if text is not None:
-                ids.extend(map(known.__getitem__, pieces.findall(text)))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
+        spaced = texts
+        for separator in ("\t", "\r", "\n"):
+            spaced = pc.replace_substring(spaced, separator, " ")
+        pieces = pc.split_pattern(spaced, " ")
+        found = pieces.flatten().dictionary_encode()
+        # Two separators in a row have an empty piece between them, which is no word.
+        known = np.array([first + int(hashlib.md5(word).hexdigest()[:8], 16) % buckets if word else -1
+                          for word in found.dictionary.to_pylist()], np.int32)
+        ids = known[found.indices.to_numpy()]
+        is_word = ids >= 0
+        words_before = np.concatenate([[0], np.cumsum(is_word)])
+        piece_ends = np.cumsum(pc.fill_null(pieces.value_lengths(), 0).to_numpy(zero_copy_only=False))
+        ends = words_before[np.concatenate([[0], piece_ends]).astype(np.int64)]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[is_word]), mask=texts.is_null())
 
     # Named here, as annotations of this module are text that a worker could not look up.
     tokenize.__annotations__ = {"texts": pa.Array, "return": pa.Array}

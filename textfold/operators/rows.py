@@ -21,6 +21,12 @@ def distinct_by_id(df: DataFrame, id_col: str = "discourse_id") -> DataFrame:
             .drop("_tf_rows_per_id"))
 
 
+def fail_on_shared_ids(distinct: DataFrame, id_col: str = "discourse_id") -> None:
+    """Fail if two rows have one id. Only the ids are shuffled, so this suits stored rows."""
+    shared = distinct.groupBy(id_col).agg(F.count(F.lit(1)).alias("_tf_rows_per_id")).filter("_tf_rows_per_id > 1")
+    shared.select(F.raise_error(F.concat(F.lit("different rows share the id "), F.col(id_col)))).collect()
+
+
 COPIES = "_tf_copies"
 # Copies that one array stands for while rows are repeated.
 _COPIES_AT_ONCE = 100_000

@@ -17,7 +17,7 @@ from textfold.functions.labels import LABELS, PLACEHOLDER_LABEL, label_index
 from textfold.functions.text import CLS_ID, PAD_ID, SEP_ID, first_segment, hashed_tokens, words
 from textfold.operators.joins import DEFAULT_ROWS_PER_SPLIT, broadcast_if_small, salted_join
 from textfold.operators.ranking import global_rank
-from textfold.operators.rows import distinct_by_id, spread
+from textfold.operators.rows import distinct_by_id, fail_on_shared_ids, spread
 from textfold.session import materialize
 
 MAX_LEN = 1024
@@ -112,13 +112,20 @@ def tokenized_essays(essays: DataFrame, split: str, max_len: int = MAX_LEN) -> D
     return materialize(_essay_tokens(essays, split, max_len - 2))
 
 
-def tokenized_passages(passages: DataFrame, checked: bool = False) -> DataFrame:
+def tokenized_passages(passages: DataFrame, checked: bool = False, first_sums: Callable | None = None) -> DataFrame:
     """Distinct passages stored with the token ids of type and text in place of the text, to pass to ``framed_samples``.
 
-    ``checked`` as in ``passage_rows``.
+    With ``first_sums`` (see ``vectors.framed_sums``) the ids are not stored either, but their number and the
+    sum of their vectors. ``checked`` as in ``passage_rows``.
     """
-    rows = passages if checked else distinct_by_id(passages)
-    return materialize(rows.withColumn("_first_ids", hashed_tokens(first_segment())).drop("discourse_text"))
+    ids = hashed_tokens(first_segment())
+    first = ids.alias("_first_ids") if first_sums is None else first_sums(ids).alias("_first")
+    # Ids are compared after storing, so that the texts are not shuffled once more for that.
+    rows = passages if checked else passages.dropDuplicates()
+    stored = materialize(rows.select(*(c for c in passages.columns if c != "discourse_text"), first))
+    if not checked:
+        fail_on_shared_ids(stored)
+    return stored
 
 
 def _room(n_first: Column, keep: int) -> Column:
@@ -126,27 +133,40 @@ def _room(n_first: Column, keep: int) -> Column:
     return F.greatest(F.lit(keep) - n_first, F.lit(0))
 
 
+def _tokenized(passages: DataFrame) -> str | None:
+    """The column that ``tokenized_passages`` has put in place of the text, if it did."""
+    return next((c for c in ("_first_ids", "_first") if c in passages.columns), None)
+
+
 def _has_text(passages: DataFrame) -> Column:
-    return (F.col("_first_ids") if "_first_ids" in passages.columns else first_segment()).isNotNull()
+    stored = _tokenized(passages)
+    return (F.col(stored) if stored else first_segment()).isNotNull()
+
+
+def _first_size(passages: DataFrame) -> Column:
+    """Number of token ids of type and text."""
+    stored = _tokenized(passages)
+    if stored == "_first":
+        return F.col("_first.n")
+    return F.size(F.col(stored) if stored else words(first_segment()))
 
 
 def _summed_essays(passages: DataFrame, tokens: DataFrame, keep: int, essay_sums: Callable) -> DataFrame:
-    """Tokenized essays with sums in place of their ids: ``_sums``, one for each length in ``_cuts``.
+    """Tokenized essays with sums in place of their ids: ``_sums``, the first of them for the length ``_shortest``.
 
-    The lengths are those to which the frames of the essay's passages cut it, so an essay that fits has one.
+    There is one for each length to which the frames of the essay's passages cut it, so an essay that fits has one.
     """
-    first = F.col("_first_ids") if "_first_ids" in passages.columns else words(first_segment())
     rooms = (passages.filter(_has_text(passages)).groupBy("essay_id")
-             .agg(F.collect_set(_room(F.size(first), keep)).alias("_rooms")))
+             .agg(F.collect_set(_room(_first_size(passages), keep)).alias("_rooms")))
     cuts = F.array_sort(F.array_distinct(F.transform("_rooms", lambda room: F.least(room, F.size("_essay_ids")))))
     return (tokens.join(rooms, "essay_id").withColumn("_cuts", cuts)
-            .select("essay_id", "_essay_n", "_cuts", essay_sums("_essay_ids", "_cuts").alias("_sums")))
+            .select("essay_id", "_essay_n", F.get("_cuts", F.lit(0)).alias("_shortest"), essay_sums("_essay_ids", "_cuts").alias("_sums")))
 
 
 def _joined_samples(passages: DataFrame, essays: DataFrame, split: str, labelled: bool,
                     keep: int | None, rows_per_split: int, checked: bool = False,
                     essay_sums: Callable | None = None) -> tuple[DataFrame, DataFrame]:
-    tokenized = "_first_ids" in passages.columns
+    tokenized = _tokenized(passages) is not None
     # What is filtered on is told from the text: Spark filters before the join, and would tokenize once more for that.
     rows = passage_rows(passages, labelled, checked or tokenized).withColumn("_has_text", _has_text(passages))
     if not tokenized:
@@ -245,18 +265,24 @@ def framed_samples(passages: DataFrame, essays: DataFrame, split: str = "train",
     Both tables may come tokenized, from ``tokenized_passages`` and ``tokenized_essays``.
 
     With ``essay_sums`` (see ``vectors.prefix_sums``) the essay's ids are not copied to its passages at all:
-    ``ids`` then lack them, ``essay_sum`` is the sum of their vectors and ``essay_kept`` their number.
+    ``ids`` then lack them, ``essay_sum`` is the sum of their vectors and ``essay_kept`` their number. Passages
+    stored with sums have ``first_sum`` and ``first_kept`` in place of ``ids``, for the whole frame but the essay.
     """
     if max_len < 2:
         raise ValueError("max_len must be at least 2")
     usable, quarantined = _joined_samples(passages, essays, split, labelled, max_len - 2,
                                           rows_per_split, checked, essay_sums)
     if essay_sums is not None:
-        kept = F.least(_room(F.size("_first_ids"), max_len - 2), F.col("_essay_n"))
+        n_first = _first_size(usable)
+        kept = F.least(_room(n_first, max_len - 2), F.col("_essay_n"))
+        if _tokenized(usable) == "_first":
+            first = [F.col("_first.total").alias("first_sum"), (F.least(n_first, F.lit(max_len - 2)) + 2).alias("first_kept")]
+        else:
+            first = [frame_ids("_first_ids", max_len).alias("ids")]
         return usable.withColumn("essay_kept", kept).select(
-            "discourse_id", *carry, frame_ids("_first_ids", max_len).alias("ids"),
-            F.get("_sums", (F.array_position("_cuts", F.col("essay_kept")) - 1).cast("int")).alias("essay_sum"), "essay_kept",
-            "label", (F.size("_first_ids") + F.col("_essay_n")).cast("int").alias("n_tokens")), quarantined
+            "discourse_id", *carry, *first,
+            F.get("_sums", F.col("essay_kept") - F.col("_shortest")).alias("essay_sum"), "essay_kept",
+            "label", (n_first + F.col("_essay_n")).cast("int").alias("n_tokens")), quarantined
     framed = usable.select(
         "discourse_id", *carry, frame_ids(F.concat("_first_ids", "_essay_ids"), max_len).alias("ids"),
         "label", (F.size("_first_ids") + F.col("_essay_n")).cast("int").alias("n_tokens"))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,9 +186,48 @@ def _pool_rest_udf(spark, vocabulary: Vocabulary):
     return pool
 
 
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with a last row of zeros, which stands for ids without a vector."""
+    return np.vstack([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float64)
+
+
+def _places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The row in ``_padded`` vectors of each wanted id."""
+    at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return np.where(ids[at] == wanted, at, len(ids))
+
+
+def framed_sums(spark, vocabulary: Vocabulary, keep: int, frame: Sequence[int]):
+    """A function of a column of ids: their number ``n`` and a sum of vectors, ``total``.
+
+    The sum is over the first ``keep`` ids and those in ``frame``. Ids without a vector count as zero vectors.
+    """
+    bc = spark.sparkContext.broadcast(tuple(vocabulary))
+    around = np.array(frame)
+
+    @F.arrow_udf("struct<n: int, total: array<double>>")
+    def sums(rows: pa.Array) -> pa.Array:
+        ids, vectors = bc.value
+        padded = _padded(vectors)
+        n = pc.fill_null(rows.value_lengths(), 0).to_numpy(zero_copy_only=False)
+        kept, at = np.minimum(n, keep), _places(ids, pc.list_slice(rows, 0, keep).flatten().to_numpy(zero_copy_only=False))
+        total = np.tile(padded[_places(ids, around)].sum(axis=0), (len(rows), 1))
+        full = np.flatnonzero(kept)
+        ends = np.cumsum(kept[full])
+        starts = ends - kept[full]
+        for i in range(0, len(full), 128):
+            some = slice(i, i + 128)
+            looked_up = padded[at[starts[i]:ends[some][-1]]]
+            total[full[some]] += np.add.reduceat(looked_up, starts[some] - starts[i], axis=0)
+        return pa.StructArray.from_arrays([pa.array(n, pa.int32()), _as_lists(total)], ["n", "total"], mask=rows.is_null())
+
+    return sums
+
+
 def prefix_sums(spark, vocabulary: Vocabulary):
     """A function of two columns, ids and ascending lengths: the sum of the first vectors for each length.
 
+    The sums stand as far apart as their lengths, with nulls between them, so that the one for a length is found without a search.
     Many rows that begin with the same long ids can so share one pass over them. A sum does not
     depend on the other lengths asked for. Ids without a vector count as zero vectors.
     """
@@ -196,18 +236,22 @@ def prefix_sums(spark, vocabulary: Vocabulary):
     @F.arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
     def sums(rows: pa.Array, lengths: pa.Array) -> pa.Array:
         ids, vectors = bc.value
-        # The last row stands for ids without a vector.
-        padded = np.vstack([vectors, np.zeros((1, vectors.shape[1]))]).astype(np.float64)
+        padded = _padded(vectors)
         (lens, flat), (asked, cuts) = _lists(rows), _lists(lengths)
-        at = np.minimum(np.searchsorted(ids, flat), len(ids) - 1)
-        at = np.where(ids[at] == flat, at, len(ids))
+        at = _places(ids, flat)
         ends, cut_ends = np.cumsum(lens), np.cumsum(asked)
-        found = np.zeros((len(cuts), vectors.shape[1]))
+        found, places, spans = np.zeros((len(cuts), vectors.shape[1])), np.zeros(len(cuts), np.int64), [0]
         for end, n, cut_end, m in zip(ends, lens, cut_ends, asked):
             own = cuts[cut_end - m:cut_end]
             running = np.cumsum(padded[at[end - n:end]], axis=0)
             found[cut_end - m:cut_end][own > 0] = running[own[own > 0] - 1]
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], cut_ends]), pa.int32()), _as_lists(found))
+            places[cut_end - m:cut_end] = spans[-1] + own - own[:1]
+            spans.append(spans[-1] + (own[-1] - own[0] + 1 if m else 0))
+        widths = np.zeros(spans[-1], np.int64)
+        widths[places] = vectors.shape[1]
+        spaced = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(widths)]), pa.int32()), pa.array(found.ravel()),
+                                          mask=pa.array(widths == 0))
+        return pa.ListArray.from_arrays(pa.array(spans, pa.int32()), spaced)
 
     return sums
 

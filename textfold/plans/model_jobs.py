@@ -23,7 +23,7 @@ from textfold.operators.rows import distinct_by_id
 from textfold.operators.scores import average_folds
 from textfold.plans.sample_jobs import bag_of_tokens, unlabelled_bag_of_tokens, usable_passages
 from textfold.plans.score_jobs import read_fold_predictions
-from textfold.plans.vector_jobs import sample_features
+from textfold.plans.vector_jobs import sample_features, stored_passages
 from textfold.session import materialize
 from textfold.sources import files
 from textfold.sources.tables import essays, table, test_passages, train_passages
@@ -41,7 +41,8 @@ LEAST_PER_TASK, MOST_PER_TASK = 10_000, 500_000
 def labelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
                       checked: bool = False) -> DataFrame:
     """``discourse_id, label, features`` for every usable labelled passage; ``checked`` ones are distinct already."""
-    return sample_features(seq.tokenized_passages(passages, checked), essay_table, vectors)[0]
+    stored, matrix = stored_passages(passages, vectors, checked)
+    return sample_features(stored, essay_table, vectors, matrix=matrix)[0]
 
 
 def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame,
@@ -50,7 +51,8 @@ def unlabelled_features(passages: DataFrame, essay_table: DataFrame, vectors: Da
 
     ``checked`` passages come from ``usable_passages``, which has quarantined the others.
     """
-    return sample_features(passages, essay_table, vectors, False, checked=checked)
+    stored, matrix = stored_passages(passages, vectors, checked)
+    return sample_features(stored, essay_table, vectors, False, matrix=matrix)
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save(feats: DataFrame, path: str) -> PipelineModel:
-    model = models.fit(models.dense_features(feats), MAX_ITER)
+    """Fit a classifier on ``dense_features`` and save it."""
+    model = models.fit(feats, MAX_ITER)
     model.write().overwrite().save(path)
     return model
 
@@ -67,9 +70,10 @@ def train_and_save(feats: DataFrame, path: str) -> PipelineModel:
 def train_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the softmax classifier on all labelled passages, save it and score the training rows."""
     path = model_path or os.path.join(models.workspace(spark, "classifier"), "model")
-    feats = materialize(_train_features(spark, data_dir))
+    # Stored as vectors, as the solver and the scoring read them again.
+    feats = materialize(models.dense_features(_train_features(spark, data_dir)).drop("features"))
     model = train_and_save(feats, path)
-    return models.probabilities(model, models.dense_features(feats), ("discourse_id", "label"))
+    return models.probabilities(model, feats, ("discourse_id", "label"))
 
 
 def predict_proba(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -100,8 +104,8 @@ def even_tasks(samples: int, cores: int) -> int:
 def _folded_features(spark: SparkSession, passages: DataFrame, essay_table: DataFrame,
                      vectors: DataFrame) -> DataFrame:
     """Features with their fold, dealt evenly over the cores and sorted by fold, as every fit reads some folds only."""
-    tokenized = seq.tokenized_passages(passages)
-    feats = sample_features(folds.group_kfold(tokenized, K), essay_table, vectors, carry=["kfold"])[0]
+    stored, matrix = stored_passages(passages, vectors)
+    feats = sample_features(folds.group_kfold(stored, K), essay_table, vectors, carry=["kfold"], matrix=matrix)[0]
     tasks = even_tasks(passages.count(), spark.sparkContext.defaultParallelism)
     return materialize(feats.repartition(tasks, "discourse_id").sortWithinPartitions("kfold"))
 

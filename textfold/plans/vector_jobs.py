@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textfold.functions.text import hashed_tokens
+from textfold.functions.text import CLS_ID, SEP_ID, hashed_tokens
 from textfold.functions.vectors import argmax
 from textfold.operators import sequences as seq
 from textfold.operators import vectors as vec
@@ -58,6 +58,18 @@ def linear_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return vec.linear_logits(pooled, head_weights(spark, data_dir)).select("essay_id", "split", "logits")
 
 
+def stored_passages(passages: DataFrame, vectors: DataFrame, checked: bool = False
+                    ) -> tuple[DataFrame, vec.Vocabulary | None]:
+    """Distinct passages stored for ``sample_features``, and the ``matrix`` to pass with them.
+
+    Their texts are tokenized and summed in one pass, unless the vocabulary is too large for every task;
+    then only their token ids are stored. ``checked`` as in ``tokenized_passages``.
+    """
+    matrix = vec.small_vocabulary(vectors)
+    sums = matrix and vec.framed_sums(passages.sparkSession, matrix, MAX_LEN - 2, (CLS_ID, SEP_ID))
+    return seq.tokenized_passages(passages, checked, sums), matrix
+
+
 def sample_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFrame, labelled: bool = True,
                     carry: Sequence[str] = (), out: str = "features", checked: bool = False,
                     matrix: vec.Vocabulary | None = None) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +83,11 @@ def sample_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFr
     framed, quarantined = seq.framed_samples(passages, essay_table, "train" if labelled else "test", labelled, MAX_LEN,
                                              checked=checked, essay_sums=sums, carry=carry)
     keys = ("discourse_id", *(["label"] if labelled else []), *carry)
+    if "first_sum" in framed.columns:
+        n = F.col("first_kept") + F.col("essay_kept")
+        # Written out for each component, as Spark compiles this; a lambda is interpreted for each number.
+        mean = F.array(*((F.col("first_sum")[d] + F.col("essay_sum")[d]) / n for d in range(matrix.vectors.shape[1])))
+        return framed.select(*keys, mean.alias(out)), quarantined
     return vec.mean_pool(framed, vectors, keys=keys, out=out, matrix=matrix,
                          summed=("essay_sum", "essay_kept") if sums else None), quarantined
 
