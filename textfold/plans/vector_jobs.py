@@ -84,10 +84,10 @@ def sample_features(passages: DataFrame, essay_table: DataFrame, vectors: DataFr
                                              checked=checked, essay_sums=sums, carry=carry)
     keys = ("discourse_id", *(["label"] if labelled else []), *carry)
     if "first_sum" in framed.columns:
-        n = F.col("first_kept") + F.col("essay_kept")
-        # Written out for each component, as Spark compiles this; a lambda is interpreted for each number.
-        mean = F.array(*((F.col("first_sum")[d] + F.col("essay_sum")[d]) / n for d in range(matrix.vectors.shape[1])))
-        return framed.select(*keys, mean.alias(out)), quarantined
+        # Bound to a struct, so that the number of positions is worked out once for a sample and not for each component.
+        sample = F.struct("first_sum", "essay_sum", (F.col("first_kept") + F.col("essay_kept")).cast("double").alias("n"))
+        mean = F.transform(F.array(sample), lambda s: F.zip_with(s["first_sum"], s["essay_sum"], lambda a, b: (a + b) / s["n"]))
+        return framed.select(*keys, mean[0].alias(out)), quarantined
     return vec.mean_pool(framed, vectors, keys=keys, out=out, matrix=matrix,
                          summed=("essay_sum", "essay_kept") if sums else None), quarantined
 
